@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvent.functions import codes as K
-from solvent.operators import classify, development, exposure, valuation
-from solvent.operators.rows import one_row_per
+from solvent.operators import classify, development, exposure, treaty, valuation
+from solvent.operators.rows import drop_copies
 from solvent.sources.tables import InputTables
 
 LOOKUPS = ("country_group", "product_info", "reinsurer_alias", "reinsurer_grade")
@@ -24,7 +24,7 @@ def _tables(spark: SparkSession, data_dir: str) -> InputTables:
 
 def _premium_rows(df: DataFrame, columns: list[str]) -> DataFrame:
     """Project, then keep one row per RCV_SEQ (rows equal in RCV_SEQ are copies)."""
-    return one_row_per(df.select(*columns), ["RCV_SEQ"])
+    return drop_copies(df.select(*columns))
 
 
 def classified_frame(t: InputTables) -> DataFrame:
@@ -289,3 +289,74 @@ def default_adjustment_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_adjustment_table_motor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Claims and premium default loss rates of ceded motor business."""
     return _default_table(spark, data_dir, K.MOTOR)
+
+
+# ------------------------------------------------------------------ treaties
+
+def _general_lines(t: InputTables) -> DataFrame:
+    return treaty.with_linear_terms(treaty.treaty_lines(t["treaty_position"], K.GENERAL), t["commission_terms"])
+
+
+def _motor_lines(t: InputTables) -> DataFrame:
+    return treaty.treaty_lines(t["treaty_position"], K.MOTOR)
+
+
+def commission_banded(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Banded sliding-scale commission rate of each motor treaty line."""
+    rated = treaty.commission_banded(_motor_lines(_tables(spark, data_dir)))
+    return rated.select("RRNR_TTY_CD", "BOZ_CD", "UY", "LOSS_RATIO", "COMM_RATE")
+
+
+def commission_linear(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Capped and floored linear commission rate of each general treaty line."""
+    rated = treaty.commission_linear(_general_lines(_tables(spark, data_dir)))
+    return rated.select("RRNR_TTY_CD", "BOZ_CD", "TTY_CD_GRP", "TTY_YR", "LOSS_RATIO", "COMM_RATE")
+
+
+SHOCK_COLUMNS = [
+    "OGL_EXP_LOSS_BASE", "OGL_EXP_LOSS_SHOCKED", "OGL_EXP_LOSS_DIFF", "RET_EXP_LOSS_BASE",
+    "RET_EXP_LOSS_SHOCKED", "RET_EXP_LOSS_DIFF", "COMM_BASE", "COMM_SHOCKED",
+]
+
+
+def treaty_shock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base and shocked losses and linear commissions of each general treaty line."""
+    shocked = treaty.shock(_general_lines(_tables(spark, data_dir)), treaty.linear_rate_of)
+    return shocked.select(
+        "RRNR_TTY_CD", "BOZ_CD", "TTY_YR", "TTY_CD_GRP", "LOSS_RATIO", "RSK_COEF",
+        F.col("CMSN_MULT_RT").alias("SLOPE"), F.col("BSE_LSRT").alias("A"), F.col("CMSN_ADD_RT").alias("B"),
+        F.col("TOP_CMSN_RT").alias("MAX"), F.col("LWT_CMSN_RT").alias("MIN"), *SHOCK_COLUMNS,
+    )
+
+
+def treaty_shock_motor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Base and shocked losses and banded commissions of each motor treaty line."""
+    shocked = treaty.shock(_motor_lines(_tables(spark, data_dir)), treaty.banded_rate_of)
+    return shocked.select(
+        "RRNR_TTY_CD", "BOZ_CD", "UY", F.lit(K.MOTOR_TREATY_GROUP).alias("TTY_CD_GRP"), "LOSS_RATIO", "RSK_COEF",
+        *SHOCK_COLUMNS,
+    )
+
+
+def retained_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross and retained risk of each general treaty line over the loss-ratio grid."""
+    lines = _general_lines(_tables(spark, data_dir))
+    risk = treaty.retained_risk(lines, treaty.linear_rate_of, treaty.linear_rate_available(), ["TTY_CD_GRP"])
+    return risk.select("RRNR_TTY_CD", "BOZ_CD", "TTY_CD_GRP", "OGL_RISK", "RET_RISK", "FLAG")
+
+
+def retained_risk_motor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gross and retained risk of each motor treaty line with banded commission."""
+    lines = _motor_lines(_tables(spark, data_dir))
+    risk = treaty.retained_risk(lines, treaty.banded_rate_of, treaty.banded_rate_available(), ["UY"])
+    return risk.select("RRNR_TTY_CD", "BOZ_CD", "UY", "OGL_RISK", "RET_RISK", "FLAG")
+
+
+def treaty_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 1,000 loss-ratio scenarios of every general treaty line."""
+    return treaty.scenarios(_general_lines(_tables(spark, data_dir)), treaty.linear_rate_of)
+
+
+def treaty_scenarios_motor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 1,000 loss-ratio scenarios of every motor treaty line."""
+    return treaty.scenarios(_motor_lines(_tables(spark, data_dir)), treaty.banded_rate_of)
