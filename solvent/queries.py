@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvent.functions import codes as K
-from solvent.operators import classify, development, exposure, treaty, valuation
+from solvent.operators import classify, development, exposure, quality, treaty, valuation
 from solvent.operators.rows import drop_copies
+from solvent.plans import closing_run, exposure_jobs, quality_job, treaty_jobs, upsert, valuation_job
+from solvent.session import run_folder
 from solvent.sources.tables import InputTables
-
-LOOKUPS = ("country_group", "product_info", "reinsurer_alias", "reinsurer_grade")
+from solvent.streaming import exposure_stream
 
 
 def _tables(spark: SparkSession, data_dir: str) -> InputTables:
@@ -360,3 +361,87 @@ def treaty_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 def treaty_scenarios_motor(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1,000 loss-ratio scenarios of every motor treaty line."""
     return treaty.scenarios(_motor_lines(_tables(spark, data_dir)), treaty.banded_rate_of)
+
+
+# ------------------------------------------------------------------ data quality
+
+def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup, curve and development keys held by more than one row."""
+    t = _tables(spark, data_dir)
+    return quality.duplicate_keys({name: t[name] for name in quality.LOOKUP_KEYS})
+
+
+def repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fact rows delivered more than once, and whether the copies are identical."""
+    t = _tables(spark, data_dir)
+    return quality.repeated_rows({name: t[name] for name in quality.FACT_KEYS})
+
+
+def unmapped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Premium and treaty rows that a classification rule could not map."""
+    t = _tables(spark, data_dir)
+    premium = quality.unmapped_premium_rows(
+        t["unearned_premium"], t["country_group"], t["product_info"], t["reinsurer_alias"], t["reinsurer_grade"]
+    )
+    return premium.unionByName(quality.unmapped_treaty_rows(t["treaty_position"]))
+
+
+def curve_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spot-curve months and default-curve years that valuation needs but lacks."""
+    t = _tables(spark, data_dir)
+    patterns = development.pattern_rows(development.segment_patterns(t["claim_development"]))
+    return quality.curve_gaps(patterns, t["spot_curve"], t["forward_pd"])
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every check's findings in one table, written to a fresh run folder."""
+    return quality_job.run_quality_report(spark, data_dir, run_folder(spark, "quality_report"), strict=False)
+
+
+# ------------------------------------------------------------------ jobs
+
+def classify_exposure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The general exposure job, publishing into a fresh run folder."""
+    return exposure_jobs.classify_exposure_job(spark, data_dir, run_folder(spark, "classify_exposure_job"))
+
+
+def classify_motor_exposure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The motor exposure job, publishing into a fresh run folder."""
+    return exposure_jobs.classify_motor_exposure_job(
+        spark, data_dir, run_folder(spark, "classify_motor_exposure_job")
+    )
+
+
+def classified_exposure_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incremental load of the whole premium table by load-stamp batches."""
+    target = f"{run_folder(spark, 'classified_exposure_upsert')}/classified_exposure"
+    return upsert.upsert_classified_exposure(spark, data_dir, target)
+
+
+def exposure_stream_classify(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Premium extracts classified as a stream into the classified table."""
+    run = run_folder(spark, "exposure_stream_classify")
+    return exposure_stream.run_until_caught_up(
+        spark, data_dir, data_dir, f"{run}/classified_exposure", f"{run}/_stream_checkpoint",
+        file_pattern="unearned_premium*.parquet",
+    )
+
+
+def treaty_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The general treaty job, publishing into a fresh run folder."""
+    return treaty_jobs.treaty_risk_job(spark, data_dir, run_folder(spark, "treaty_risk_job"))
+
+
+def treaty_risk_motor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The motor treaty job, publishing into a fresh run folder."""
+    return treaty_jobs.treaty_risk_motor_job(spark, data_dir, run_folder(spark, "treaty_risk_motor_job"))
+
+
+def valuation_factor_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The curve job, publishing into a fresh run folder."""
+    return valuation_job.valuation_factor_job(spark, data_dir, run_folder(spark, "valuation_factor_job"))
+
+
+def valuation_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A whole closing run, publishing into a fresh run folder."""
+    return closing_run.valuation_run(spark, data_dir, run_folder(spark, "valuation_run"))
