@@ -40,9 +40,8 @@ def shared_root(spark: SparkSession) -> str:
     storage every node sees. The folder is the cluster's setting; it is never
     chosen here.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None
-    )
+    context = spark.sparkContext
+    root = context.getConf().get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder to write to")
     return root.rstrip("/")
