@@ -178,12 +178,14 @@ def _grid_rows(lines: DataFrame, keep: Column, count: int) -> DataFrame:
 
 
 def retained_risk(lines: DataFrame, rate_of: RateFn, rate_available: Column, carry: list[str],
-                  count: int = K.SCENARIO_COUNT) -> DataFrame:
+                  count: int = K.SCENARIO_COUNT, no_rate_risk: float | None = 0.0) -> DataFrame:
     """OGL_RISK, RET_RISK and FLAG per line over the loss-ratio grid.
 
     Lines whose distribution is undefined (CV 0 or NULL, LOSS_RATIO <= 0 or NULL)
-    get 0.0 for both. Otherwise RET_RISK is NULL when gp or CP is 0, and 0.0 when
-    the line has no usable commission rate. FLAG marks all of these.
+    get 0.0 for both. Otherwise RET_RISK is NULL when gp or CP is 0, and
+    `no_rate_risk` when the line has no usable commission rate: 0.0 for linear
+    terms that are wholly missing, NULL for a motor year without bands. FLAG marks
+    all of these.
     `rate_available` tells whether the line has a usable rate; `carry` names line
     columns to keep in the output besides the line key.
 
@@ -220,7 +222,7 @@ def retained_risk(lines: DataFrame, rate_of: RateFn, rate_available: Column, car
     ret = (
         F.when(~usable_c, zero)
         .when(zero_c, F.lit(None).cast("double"))
-        .when(~rate_c, zero)
+        .when(~rate_c, F.lit(no_rate_risk).cast("double"))
         .otherwise(F.col("__RET"))
     )
     return joined.select(
@@ -238,6 +240,22 @@ def banded_rate_available() -> Column:
     return F.col("UY").isin(*banded_years())
 
 
+def linear_retained_risk(lines: DataFrame, carry: list[str], count: int = K.SCENARIO_COUNT) -> DataFrame:
+    """Retained risk of general lines (terms on the row) under linear sliding commission.
+
+    Lines without any usable term get RET_RISK 0.0, flagged.
+    """
+    return retained_risk(lines, linear_rate_of, linear_rate_available(), carry, count, no_rate_risk=0.0)
+
+
+def banded_retained_risk(lines: DataFrame, carry: list[str], count: int = K.SCENARIO_COUNT) -> DataFrame:
+    """Retained risk of motor lines under the banded sliding commission of their year.
+
+    Lines whose underwriting year has no bands get RET_RISK NULL, flagged.
+    """
+    return retained_risk(lines, banded_rate_of, banded_rate_available(), carry, count, no_rate_risk=None)
+
+
 def scenarios(lines: DataFrame, rate_of: RateFn, count: int = K.SCENARIO_COUNT) -> DataFrame:
     """One row per line and SCEN_NO 1..count for lines with CV > 0 and LOSS_RATIO > 0.
 

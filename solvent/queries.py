@@ -342,14 +342,14 @@ def treaty_shock_motor(spark: SparkSession, data_dir: str) -> DataFrame:
 def retained_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross and retained risk of each general treaty line over the loss-ratio grid."""
     lines = _general_lines(_tables(spark, data_dir))
-    risk = treaty.retained_risk(lines, treaty.linear_rate_of, treaty.linear_rate_available(), ["TTY_CD_GRP"])
+    risk = treaty.linear_retained_risk(lines, ["TTY_CD_GRP"])
     return risk.select("RRNR_TTY_CD", "BOZ_CD", "TTY_CD_GRP", "OGL_RISK", "RET_RISK", "FLAG")
 
 
 def retained_risk_motor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross and retained risk of each motor treaty line with banded commission."""
     lines = _motor_lines(_tables(spark, data_dir))
-    risk = treaty.retained_risk(lines, treaty.banded_rate_of, treaty.banded_rate_available(), ["UY"])
+    risk = treaty.banded_retained_risk(lines, ["UY"])
     return risk.select("RRNR_TTY_CD", "BOZ_CD", "UY", "OGL_RISK", "RET_RISK", "FLAG")
 
 

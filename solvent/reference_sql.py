@@ -391,7 +391,7 @@ so AS (SELECT sc.*, CASE WHEN RN_ELP_PRM_TTY <> 0 THEN NL - RN_ELP_PRM_TTY * ({r
        FROM sc)"""
 
 
-def _risk(lines: str, rate: str, carry: str, no_rate: str) -> str:
+def _risk(lines: str, rate: str, carry: str, no_rate: str, no_rate_risk: str) -> str:
     return f"""WITH {TREATY_CTE},
 {_scenario_cte(lines, rate)},
 means AS (SELECT RRNR_TTY_CD, BOZ_CD, avg(G) AS GB, avg(O) AS OB FROM so GROUP BY RRNR_TTY_CD, BOZ_CD),
@@ -402,7 +402,7 @@ SELECT l.RRNR_TTY_CD, l.BOZ_CD, {carry},
        CASE WHEN COALESCE(l.CV <> 0 AND l.LOSS_RATIO > 0, false) THEN risk.OGL ELSE 0e0 END AS OGL_RISK,
        CASE WHEN NOT COALESCE(l.CV <> 0 AND l.LOSS_RATIO > 0, false) THEN 0e0
             WHEN l.OGL_ELP_PRM_1YR = 0 OR l.RN_ELP_PRM_TTY = 0 THEN NULL
-            WHEN {no_rate} THEN 0e0 ELSE risk.RET END AS RET_RISK,
+            WHEN {no_rate} THEN {no_rate_risk} ELSE risk.RET END AS RET_RISK,
        (NOT COALESCE(l.CV <> 0 AND l.LOSS_RATIO > 0, false) OR l.OGL_ELP_PRM_1YR = 0 OR l.RN_ELP_PRM_TTY = 0
         OR {no_rate}) AS FLAG
 FROM {lines} l LEFT JOIN risk ON l.RRNR_TTY_CD = risk.RRNR_TTY_CD AND l.BOZ_CD = risk.BOZ_CD"""
@@ -413,8 +413,8 @@ _BANDED_AT = _banded("@X")
 _NO_LINEAR = f"({_linear('0e0', 'l.')}) IS NULL"
 _NO_BANDS = "l.UY NOT IN ('2020', '2019', '2018', '2017', '2016', '2015', '2014')"
 
-RETAINED_RISK_SQL = _risk("general_lines", _LINEAR_AT, "l.TTY_CD_GRP", _NO_LINEAR)
-RETAINED_RISK_MOTOR_SQL = _risk("motor_lines", _BANDED_AT, "l.UY", _NO_BANDS)
+RETAINED_RISK_SQL = _risk("general_lines", _LINEAR_AT, "l.TTY_CD_GRP", _NO_LINEAR, "0e0")
+RETAINED_RISK_MOTOR_SQL = _risk("motor_lines", _BANDED_AT, "l.UY", _NO_BANDS, "CAST(NULL AS DOUBLE)")
 
 
 def _scenarios(lines: str, rate: str) -> str:

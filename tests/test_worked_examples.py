@@ -241,7 +241,7 @@ def test_retained_risk_banded_example_and_special_cases(spark):
     )
     got = {
         r["UY"]: r
-        for r in treaty.retained_risk(lines, treaty.banded_rate_of, treaty.banded_rate_available(), ["UY"]).collect()
+        for r in treaty.banded_retained_risk(lines, ["UY"]).collect()
     }
     assert got["2020"]["OGL_RISK"] == pytest.approx(54.997757, abs=5e-7)
     assert got["2020"]["RET_RISK"] == pytest.approx(36.910297, abs=5e-7)
