@@ -6,14 +6,15 @@ amounts BASE_1..BASE_7 by development year, the square already completed.
 
 Plan, for any number of closings and segments:
 
-1. `accident_years`: exact repeats count once; one row per (segment, AY) with the
-   number of distinct versions of that row. Two partial aggregations, so a segment
-   or year repeated many times is reduced map-side before any shuffle.
-2. `segment_shape`: per segment, years and rows against the horizon n (7 for motor
-   and general groups 25 and 26, else 5). Again a partial aggregation.
-3. Only segments with exactly n single-version years go on. Their rows are
-   partitioned by segment, so the position window (a = 0 for the latest year) and
-   the per-segment sums run without a further shuffle, on at most n rows per group.
+1. `accident_years`: rows are hash-partitioned by segment once; exact repeats
+   are dropped within that partitioning, and windows over the segment give each
+   row its position (a = 0 for the latest year) and the segment's counts of
+   distinct rows and years against the horizon n (7 for motor and general groups
+   25 and 26, else 5).
+2. `segment_patterns`: only segments with exactly n distinct years go on. Each row
+   unpivots into the cells the pattern reads; grouping by (segment, period) and
+   the windows over a segment's periods reuse the segment partitioning, so the
+   whole derivation costs that one shuffle, on at most n rows per segment.
 
 Future period k = 1..n-1 collects the increments of the k-th diagonal after the
 latest one: S_k = sum over positions a of (C[a, a+k+1] - C[a, a+k]).
@@ -39,123 +40,129 @@ def horizon(line_kind: Column, segment: Column) -> Column:
     return F.when(long, F.lit(K.LONG_HORIZON)).otherwise(F.lit(K.SHORT_HORIZON)).cast("int")
 
 
-def accident_years(development: DataFrame) -> DataFrame:
-    """One row per (segment, AY): VERSIONS distinct rows, and the cells of the row.
+def _distinct_rows(development: DataFrame) -> DataFrame:
+    """Exact repeats dropped, rows hash-partitioned by segment.
 
-    Cells are only meaningful where VERSIONS is 1; a year listed with different
-    cells makes its segment invalid.
+    Partitioning by the segment first lets the de-duplication, every per-segment
+    window and every later grouping that contains the segment key run without
+    another shuffle.
     """
     require_columns(development, "claim_development")
-    distinct_rows = development.select(*SEGMENT, "AY", *BASE_COLUMNS).distinct()
-    return distinct_rows.groupBy(*SEGMENT, "AY").agg(
-        F.count(F.lit(1)).alias("VERSIONS"), *[F.first(c).alias(c) for c in BASE_COLUMNS]
+    rows = development.select(*SEGMENT, "AY", *BASE_COLUMNS)
+    return rows.repartition(*SEGMENT).distinct()
+
+
+def accident_years(development: DataFrame) -> DataFrame:
+    """Distinct development rows with their segment's shape.
+
+    Columns: SEGMENT keys, AY, BASE_1..BASE_7, ROW_COUNT (distinct rows of the
+    segment), YEAR_COUNT (distinct AY of the segment), EXPECTED (the horizon n) and
+    A (position of the row's AY counted from the latest, 0 = latest).
+    """
+    rows = _distinct_rows(development)
+    segment = Window.partitionBy(*SEGMENT)
+    latest_first = segment.orderBy(F.col("AY").desc())
+    ranked = rows.withColumn("__YEAR_RANK", F.dense_rank().over(latest_first))
+    return ranked.select(
+        *SEGMENT, "AY", *BASE_COLUMNS,
+        F.count(F.lit(1)).over(segment).alias("ROW_COUNT"),
+        F.max("__YEAR_RANK").over(segment).cast("long").alias("YEAR_COUNT"),
+        horizon(F.col("LINE_KIND"), F.col("SEG_CD")).alias("EXPECTED"),
+        (F.col("__YEAR_RANK") - 1).cast("int").alias("A"),
     )
 
 
-def segment_shape(years: DataFrame) -> DataFrame:
-    """Per segment: ROW_COUNT (distinct rows), YEAR_COUNT (distinct AY), EXPECTED (n)."""
-    return years.groupBy(*SEGMENT).agg(
-        F.sum("VERSIONS").cast("long").alias("ROW_COUNT"),
-        F.count(F.lit(1)).alias("YEAR_COUNT"),
-    ).withColumn("EXPECTED", horizon(F.col("LINE_KIND"), F.col("SEG_CD")))
+def _sound_shape() -> Column:
+    return (F.col("ROW_COUNT") == F.col("EXPECTED")) & (F.col("YEAR_COUNT") == F.col("EXPECTED"))
 
 
 def invalid_segments(years: DataFrame) -> DataFrame:
-    """Segments whose rows or years differ from the horizon."""
-    shape = segment_shape(years)
-    return shape.where((F.col("ROW_COUNT") != F.col("EXPECTED")) | (F.col("YEAR_COUNT") != F.col("EXPECTED")))
+    """Segments whose distinct rows or distinct years differ from the horizon."""
+    bad = years.where(~_sound_shape())
+    return bad.groupBy(*SEGMENT).agg(
+        F.first("ROW_COUNT").alias("ROW_COUNT"), F.first("YEAR_COUNT").alias("YEAR_COUNT"),
+        F.first("EXPECTED").alias("EXPECTED"),
+    )
 
 
 def valid_years(years: DataFrame) -> DataFrame:
-    """Accident-year rows of valid segments only, with horizon N and position A."""
-    shape = segment_shape(years)
-    valid = shape.where((F.col("ROW_COUNT") == F.col("EXPECTED")) & (F.col("YEAR_COUNT") == F.col("EXPECTED")))
-    rows = years.join(valid.select(*SEGMENT, F.col("EXPECTED").alias("N")), SEGMENT, "inner")
-    by_segment = Window.partitionBy(*SEGMENT).orderBy(F.col("AY").desc())
-    return rows.withColumn("A", (F.row_number().over(by_segment) - 1).cast("int"))
+    """Accident-year rows of segments with exactly n distinct years, with N and A."""
+    return years.where(_sound_shape()).withColumnRenamed("EXPECTED", "N").drop("ROW_COUNT", "YEAR_COUNT")
 
 
 def _cell(d: int) -> Column:
     return F.col(f"BASE_{d}")
 
 
-def _diagonal_increment(k: int) -> Column:
-    """C[a, a+k+1] - C[a, a+k] of this row when that cell pair is read, else NULL."""
-    expr: Column | None = None
-    for a in range(0, MAX_HORIZON - k):
-        cond = (F.col("A") == a) & (F.col("N") >= a + k + 1)
-        value = _cell(a + k + 1) - _cell(a + k)
-        expr = F.when(cond, value) if expr is None else expr.when(cond, value)
-    return expr
-
+def _read_cells(rows: DataFrame) -> DataFrame:
+    """One row per cell read: development years d = a+1..n of the year at position a.
 
-def _diagonal_read(k: int) -> Column:
-    """True when this row contributes to diagonal k."""
-    return (F.col("A") + F.lit(k + 1)) <= F.col("N")
-
-
-def _null_cell_read() -> Column:
-    """True when a cell BASE_(a+1)..BASE_n of this row is NULL."""
-    expr: Column | None = None
-    for d in range(1, MAX_HORIZON + 1):
-        term = (F.lit(d) >= F.col("A") + 1) & (F.lit(d) <= F.col("N")) & _cell(d).isNull()
-        expr = term if expr is None else expr | term
-    return expr
+    PERIOD k = d - a - 1 (0 for the latest diagonal itself); INC is the increment
+    C[a, d] - C[a, d-1] for k >= 1; CELL_NULL marks a NULL cell.
+    """
+    entries = [
+        F.struct(
+            F.lit(d).alias("DEV"), _cell(d).isNull().alias("CELL_NULL"),
+            (_cell(d) - _cell(d - 1) if d > 1 else F.lit(None).cast("double")).alias("INC"),
+        )
+        for d in range(1, MAX_HORIZON + 1)
+    ]
+    cells = rows.select(*SEGMENT, "N", "A", F.inline(F.array(*entries)))
+    cells = cells.where((F.col("DEV") >= F.col("A") + 1) & (F.col("DEV") <= F.col("N")))
+    return cells.withColumn("PERIOD", (F.col("DEV") - F.col("A") - 1).cast("int"))
 
 
 def segment_patterns(development: DataFrame) -> DataFrame:
-    """One wide row per valid segment: diagonals, floored sums and both patterns.
+    """One row per valid segment and future PERIOD k = 1..n-1.
 
-    Columns: SEGMENT keys, N, NULL_CELL, NO_DEVELOPMENT, DEGENERATE, and for
-    k = 1..6: S_k (diagonal sum, NULL if a cell read is NULL), P_k (max(S_k, 0)),
-    RSV_k and PRM_k (claims and premium weights), RSV_REM_k and PRM_REM_k (weight
-    still to be paid from period k on). Columns beyond n-1 are NULL.
+    Columns: SEGMENT keys, N, PERIOD, DIAG_SUM (S_k, NULL if a cell read is NULL),
+    PAID (max(S_k, 0)), RSV and PRM (claims and premium weights), RSV_REM and
+    PRM_REM (weight still to be paid from period k on), NULL_CELL and DEGENERATE
+    (a cell read is NULL, or no positive development: weights are then NULL).
+
+    Plan: one shuffle by segment; the grouping by (segment, period) and the
+    windows over the segment's periods reuse that partitioning.
     """
-    rows = valid_years(accident_years(development))
-    aggs = [F.max("N").alias("N"), F.max(_null_cell_read()).alias("NULL_CELL")]
-    for k in range(1, MAX_PERIODS + 1):
-        inc = _diagonal_increment(k)
-        missing = F.sum(F.when(_diagonal_read(k) & inc.isNull(), 1).otherwise(0))
-        aggs.append(F.when(missing == 0, F.sum(inc)).alias(f"S_{k}"))
-    seg = rows.groupBy(*SEGMENT).agg(*aggs)
-
-    in_range = {k: F.lit(k) <= F.col("N") - 1 for k in range(1, MAX_PERIODS + 1)}
-    for k in range(1, MAX_PERIODS + 1):
-        s = F.col(f"S_{k}")
-        seg = seg.withColumn(f"P_{k}", F.when(in_range[k] & s.isNotNull(), F.greatest(s, F.lit(0.0))))
-    total: Column = F.lit(0.0)
-    for k in range(1, MAX_PERIODS + 1):
-        total = total + F.when(in_range[k], F.col(f"P_{k}")).otherwise(F.lit(0.0))
-    seg = seg.withColumn("P_TOTAL", total)
-    seg = seg.withColumn("NO_DEVELOPMENT", ~F.col("NULL_CELL") & (F.col("P_TOTAL") == 0))
-    seg = seg.withColumn("DEGENERATE", F.col("NULL_CELL") | F.coalesce(F.col("P_TOTAL") == 0, F.lit(True)))
-
-    sound = ~F.col("DEGENERATE")
-    for k in range(1, MAX_PERIODS + 1):
-        seg = seg.withColumn(f"RSV_{k}", F.when(sound & in_range[k], F.col(f"P_{k}") / F.col("P_TOTAL")))
+    cells = _read_cells(valid_years(accident_years(development)))
+    by_period = cells.groupBy(*SEGMENT, "PERIOD").agg(
+        F.max("N").alias("N"),
+        F.max("CELL_NULL").alias("__ANY_NULL"),
+        (F.count(F.lit(1)) - F.count("INC")).alias("__NULL_INC"),
+        F.sum("INC").alias("__SUM"),
+    )
+    segment = Window.partitionBy(*SEGMENT)
+    ordered = segment.orderBy("PERIOD")
+    diag = F.when(F.col("__NULL_INC") == 0, F.col("__SUM"))
+    seg = by_period.select(
+        *SEGMENT, "N", "PERIOD",
+        F.max("__ANY_NULL").over(segment).alias("NULL_CELL"),
+        diag.alias("DIAG_SUM"),
+    ).where(F.col("PERIOD") >= 1)
+    seg = seg.withColumn("PAID", F.when(F.col("DIAG_SUM").isNotNull(), F.greatest("DIAG_SUM", F.lit(0.0))))
+    seg = seg.withColumn("__TOTAL", F.sum("PAID").over(segment))
+    seg = seg.withColumn(
+        "DEGENERATE", F.col("NULL_CELL") | F.coalesce(F.col("__TOTAL") == 0, F.lit(True))
+    )
+    seg = seg.withColumn("RSV", F.when(~F.col("DEGENERATE"), F.col("PAID") / F.col("__TOTAL")))
     # Premium basis: A_k = w_1 + ... + w_k + share * w_(k+1) for k < m, A_m = 1.
-    cumulative: Column = F.lit(0.0)
-    previous: Column = F.lit(0.0)
-    for k in range(1, MAX_PERIODS + 1):
-        cumulative = cumulative + F.coalesce(F.col(f"RSV_{k}"), F.lit(0.0))
-        next_w = F.coalesce(F.col(f"RSV_{k + 1}"), F.lit(0.0)) if k < MAX_PERIODS else F.lit(0.0)
-        a_k = F.when(F.lit(k) == F.col("N") - 1, F.lit(1.0)).otherwise(
-            cumulative + F.lit(K.PREMIUM_NEXT_YEAR_SHARE) * next_w
-        )
-        seg = seg.withColumn(f"__A_{k}", a_k)
-        seg = seg.withColumn(f"PRM_{k}", F.when(sound & in_range[k], F.col(f"__A_{k}") - previous))
-        previous = F.col(f"__A_{k}")
-    # Weight remaining from period k to the last period, summed from the end.
-    for basis in (K.CLAIMS_BASIS, K.PREMIUM_BASIS):
-        remaining: Column = F.lit(0.0)
-        for k in range(MAX_PERIODS, 0, -1):
-            w = F.col(f"{basis}_{k}")
-            remaining = F.when(in_range[k], remaining + w).otherwise(remaining)
-            seg = seg.withColumn(f"{basis}_REM_{k}", F.when(sound & in_range[k], remaining))
-    return seg.drop(*[f"__A_{k}" for k in range(1, MAX_PERIODS + 1)])
+    running = F.sum("RSV").over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    next_w = F.lead("RSV", 1).over(ordered)
+    last = F.col("PERIOD") == F.col("N") - 1
+    seg = seg.withColumn(
+        "__A", F.when(last, F.lit(1.0)).otherwise(running + F.lit(K.PREMIUM_NEXT_YEAR_SHARE) * next_w)
+    )
+    seg = seg.withColumn(
+        "PRM", F.when(~F.col("DEGENERATE"), F.col("__A") - F.lag("__A", 1, 0.0).over(ordered))
+    )
+    remaining = ordered.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    seg = seg.withColumns({
+        "RSV_REM": F.sum("RSV").over(remaining),
+        "PRM_REM": F.sum("PRM").over(remaining),
+    })
+    return seg.drop("__TOTAL", "__A")
 
 
-def _cash_flow_time(basis: str, k: int) -> float:
+def _cash_flow_time(basis: str, k: int | Column) -> float | Column:
     offset = K.CLAIMS_TIME_OFFSET if basis == K.CLAIMS_BASIS else K.PREMIUM_TIME_OFFSET
     return (k - 1) + offset
 
@@ -167,16 +174,17 @@ def pattern_rows(patterns: DataFrame) -> DataFrame:
     this period on), MAT_TERM (month of the cash flow, 12 * CF_T rounded half to
     even) and DEGENERATE.
     """
-    entries = []
-    for basis in (K.CLAIMS_BASIS, K.PREMIUM_BASIS):
-        for k in range(1, MAX_PERIODS + 1):
-            t = _cash_flow_time(basis, k)
-            entries.append(F.struct(
-                F.lit(basis).alias("BASIS"), F.lit(k).alias("PERIOD"), F.lit(t).alias("CF_T"),
-                F.col(f"{basis}_{k}").alias("CF_RATE"), F.col(f"{basis}_REM_{k}").alias("REMAINING"),
-            ))
-    long = patterns.select(*SEGMENT, "N", "DEGENERATE", F.inline(F.array(*entries)))
-    long = long.where(F.col("PERIOD") <= F.col("N") - 1)
+    entries = [
+        F.struct(
+            F.lit(basis).alias("BASIS"),
+            _cash_flow_time(basis, F.col("PERIOD").cast("double")).alias("CF_T"),
+            F.col(basis).alias("CF_RATE"),
+            F.col(f"{basis}_REM").alias("REMAINING"),
+        )
+        for basis in (K.CLAIMS_BASIS, K.PREMIUM_BASIS)
+    ]
+    long = patterns.select(*SEGMENT, "N", "PERIOD", "DEGENERATE", F.inline(F.array(*entries)))
+    long = long.select(*SEGMENT, "N", "BASIS", "PERIOD", "CF_T", "CF_RATE", "REMAINING", "DEGENERATE")
     return long.withColumn("MAT_TERM", F.bround(F.col("CF_T") * 12, 0).cast("int"))
 
 
@@ -195,18 +203,14 @@ def _half_even_month(t: float) -> int:
 
 def diagonal_rows(patterns: DataFrame) -> DataFrame:
     """One row per valid segment and PERIOD 1..n-1 with DIAG_SUM and PAID."""
-    entries = [
-        F.struct(F.lit(k).alias("PERIOD"), F.col(f"S_{k}").alias("DIAG_SUM"), F.col(f"P_{k}").alias("PAID"))
-        for k in range(1, MAX_PERIODS + 1)
-    ]
-    long = patterns.select(*SEGMENT, "N", F.inline(F.array(*entries)))
-    return long.where(F.col("PERIOD") <= F.col("N") - 1).drop("N")
+    return patterns.select(*SEGMENT, "PERIOD", "DIAG_SUM", "PAID")
 
 
 def degenerate_segments(patterns: DataFrame) -> DataFrame:
     """Valid segments whose pattern cannot be formed, with REASON."""
-    reason = F.when(F.col("NULL_CELL"), F.lit("NULL_CELL")).when(F.col("DEGENERATE"), F.lit("NO_DEVELOPMENT"))
-    return patterns.where(F.col("DEGENERATE")).select(*SEGMENT, reason.alias("REASON"))
+    reason = F.when(F.col("NULL_CELL"), F.lit("NULL_CELL")).otherwise(F.lit("NO_DEVELOPMENT"))
+    bad = patterns.where(F.col("DEGENERATE") & (F.col("PERIOD") == 1))
+    return bad.select(*SEGMENT, reason.alias("REASON"))
 
 
 def development_long(development: DataFrame) -> DataFrame:
@@ -214,7 +218,9 @@ def development_long(development: DataFrame) -> DataFrame:
 
     A (segment, AY) listed with different cells is left out entirely.
     """
-    years = accident_years(development).where(F.col("VERSIONS") == 1)
+    rows = _distinct_rows(development)
+    versions = F.count(F.lit(1)).over(Window.partitionBy(*SEGMENT, "AY"))
+    years = rows.withColumn("__VERSIONS", versions).where(F.col("__VERSIONS") == 1)
     entries = []
     for d in range(1, MAX_HORIZON + 1):
         previous = _cell(d - 1) if d > 1 else F.lit(0.0)
