@@ -6,15 +6,16 @@ amounts BASE_1..BASE_7 by development year, the square already completed.
 
 Plan, for any number of closings and segments:
 
-1. `accident_years`: rows are hash-partitioned by segment once; exact repeats
-   are dropped within that partitioning, and windows over the segment give each
-   row its position (a = 0 for the latest year) and the segment's counts of
-   distinct rows and years against the horizon n (7 for motor and general groups
-   25 and 26, else 5).
-2. `segment_patterns`: only segments with exactly n distinct years go on. Each row
-   unpivots into the cells the pattern reads; grouping by (segment, period) and
-   the windows over a segment's periods reuse the segment partitioning, so the
-   whole derivation costs that one shuffle, on at most n rows per segment.
+1. `accident_years`: exact repeats count once; one row per (segment, AY) with the
+   number of distinct versions of that row. Partial aggregations, so a segment or
+   year repeated many times is reduced map-side before any shuffle.
+2. `segment_shape`: per segment, distinct rows and years against the horizon n
+   (7 for motor and general groups 25 and 26, else 5), again partially aggregated.
+3. `segment_patterns`: only segments with exactly n single-version years go on,
+   partitioned by segment for the position window (a = 0 for the latest year).
+   Each row unpivots into the cells the pattern reads; grouping by (segment,
+   period) and the windows over a segment's periods reuse that partitioning, on
+   at most n rows per segment.
 
 Future period k = 1..n-1 collects the increments of the k-th diagonal after the
 latest one: S_k = sum over positions a of (C[a, a+k+1] - C[a, a+k]).
@@ -40,36 +41,26 @@ def horizon(line_kind: Column, segment: Column) -> Column:
     return F.when(long, F.lit(K.LONG_HORIZON)).otherwise(F.lit(K.SHORT_HORIZON)).cast("int")
 
 
-def _distinct_rows(development: DataFrame) -> DataFrame:
-    """Exact repeats dropped, rows hash-partitioned by segment.
+def accident_years(development: DataFrame) -> DataFrame:
+    """One row per (segment, AY): VERSIONS distinct rows, and the cells of the row.
 
-    Partitioning by the segment first lets the de-duplication, every per-segment
-    window and every later grouping that contains the segment key run without
-    another shuffle.
+    Cells are only meaningful where VERSIONS is 1; a year listed with different
+    cells makes its segment invalid. Both steps are partial aggregations, so rows
+    repeated many times collapse map-side before any shuffle.
     """
     require_columns(development, "claim_development")
-    rows = development.select(*SEGMENT, "AY", *BASE_COLUMNS)
-    return rows.repartition(*SEGMENT).distinct()
+    distinct_rows = development.select(*SEGMENT, "AY", *BASE_COLUMNS).distinct()
+    return distinct_rows.groupBy(*SEGMENT, "AY").agg(
+        F.count(F.lit(1)).alias("VERSIONS"), *[F.first(c).alias(c) for c in BASE_COLUMNS]
+    )
 
 
-def accident_years(development: DataFrame) -> DataFrame:
-    """Distinct development rows with their segment's shape.
-
-    Columns: SEGMENT keys, AY, BASE_1..BASE_7, ROW_COUNT (distinct rows of the
-    segment), YEAR_COUNT (distinct AY of the segment), EXPECTED (the horizon n) and
-    A (position of the row's AY counted from the latest, 0 = latest).
-    """
-    rows = _distinct_rows(development)
-    segment = Window.partitionBy(*SEGMENT)
-    latest_first = segment.orderBy(F.col("AY").desc())
-    ranked = rows.withColumn("__YEAR_RANK", F.dense_rank().over(latest_first))
-    return ranked.select(
-        *SEGMENT, "AY", *BASE_COLUMNS,
-        F.count(F.lit(1)).over(segment).alias("ROW_COUNT"),
-        F.max("__YEAR_RANK").over(segment).cast("long").alias("YEAR_COUNT"),
-        horizon(F.col("LINE_KIND"), F.col("SEG_CD")).alias("EXPECTED"),
-        (F.col("__YEAR_RANK") - 1).cast("int").alias("A"),
-    )
+def segment_shape(years: DataFrame) -> DataFrame:
+    """Per segment: ROW_COUNT (distinct rows), YEAR_COUNT (distinct AY), EXPECTED (n)."""
+    return years.groupBy(*SEGMENT).agg(
+        F.sum("VERSIONS").cast("long").alias("ROW_COUNT"),
+        F.count(F.lit(1)).alias("YEAR_COUNT"),
+    ).withColumn("EXPECTED", horizon(F.col("LINE_KIND"), F.col("SEG_CD")))
 
 
 def _sound_shape() -> Column:
@@ -78,16 +69,19 @@ def _sound_shape() -> Column:
 
 def invalid_segments(years: DataFrame) -> DataFrame:
     """Segments whose distinct rows or distinct years differ from the horizon."""
-    bad = years.where(~_sound_shape())
-    return bad.groupBy(*SEGMENT).agg(
-        F.first("ROW_COUNT").alias("ROW_COUNT"), F.first("YEAR_COUNT").alias("YEAR_COUNT"),
-        F.first("EXPECTED").alias("EXPECTED"),
-    )
+    return segment_shape(years).where(~_sound_shape())
 
 
 def valid_years(years: DataFrame) -> DataFrame:
-    """Accident-year rows of segments with exactly n distinct years, with N and A."""
-    return years.where(_sound_shape()).withColumnRenamed("EXPECTED", "N").drop("ROW_COUNT", "YEAR_COUNT")
+    """Accident-year rows of sound segments only, with horizon N and position A.
+
+    Only segments with exactly n single-version years reach the window, so each
+    window partition holds at most n rows whatever the input's repeats.
+    """
+    valid = segment_shape(years).where(_sound_shape()).select(*SEGMENT, F.col("EXPECTED").alias("N"))
+    rows = years.join(valid, SEGMENT, "inner").drop("VERSIONS")
+    latest_first = Window.partitionBy(*SEGMENT).orderBy(F.col("AY").desc())
+    return rows.withColumn("A", (F.row_number().over(latest_first) - 1).cast("int"))
 
 
 def _cell(d: int) -> Column:
@@ -120,8 +114,8 @@ def segment_patterns(development: DataFrame) -> DataFrame:
     PRM_REM (weight still to be paid from period k on), NULL_CELL and DEGENERATE
     (a cell read is NULL, or no positive development: weights are then NULL).
 
-    Plan: one shuffle by segment; the grouping by (segment, period) and the
-    windows over the segment's periods reuse that partitioning.
+    Plan: after the shape check, one partitioning by segment serves the position
+    window, the grouping by (segment, period) and the windows over its periods.
     """
     cells = _read_cells(valid_years(accident_years(development)))
     by_period = cells.groupBy(*SEGMENT, "PERIOD").agg(
@@ -218,9 +212,7 @@ def development_long(development: DataFrame) -> DataFrame:
 
     A (segment, AY) listed with different cells is left out entirely.
     """
-    rows = _distinct_rows(development)
-    versions = F.count(F.lit(1)).over(Window.partitionBy(*SEGMENT, "AY"))
-    years = rows.withColumn("__VERSIONS", versions).where(F.col("__VERSIONS") == 1)
+    years = accident_years(development).where(F.col("VERSIONS") == 1)
     entries = []
     for d in range(1, MAX_HORIZON + 1):
         previous = _cell(d - 1) if d > 1 else F.lit(0.0)
