@@ -490,6 +490,32 @@ SELECT 'forward_pd', g.GRADE, CAST(y.YEAR AS VARCHAR)
 FROM grades g CROSS JOIN needed_years y
 WHERE NOT EXISTS (SELECT 1 FROM forward_pd f WHERE f.GRADE = g.GRADE AND f.YEAR = y.YEAR)"""
 
+# ------------------------------------------------------------------ jobs
+
+TREATY_RISK_JOB_SQL = f"""WITH shock AS ({TREATY_SHOCK_SQL}),
+risk AS ({RETAINED_RISK_SQL})
+SELECT s.RRNR_TTY_CD, s.BOZ_CD, s.TTY_CD_GRP, s.TTY_YR, s.COMM_BASE, s.COMM_SHOCKED, s.OGL_EXP_LOSS_DIFF,
+       s.RET_EXP_LOSS_DIFF, r.OGL_RISK, r.RET_RISK, r.FLAG
+FROM shock s JOIN risk r ON s.RRNR_TTY_CD = r.RRNR_TTY_CD AND s.BOZ_CD = r.BOZ_CD
+WHERE s.TTY_CD_GRP <> '#'"""
+
+TREATY_RISK_MOTOR_JOB_SQL = f"""WITH shock AS ({TREATY_SHOCK_MOTOR_SQL}),
+risk AS ({RETAINED_RISK_MOTOR_SQL})
+SELECT s.RRNR_TTY_CD, s.BOZ_CD, s.UY, s.COMM_BASE, s.COMM_SHOCKED, s.OGL_EXP_LOSS_DIFF, s.RET_EXP_LOSS_DIFF,
+       r.OGL_RISK, r.RET_RISK, r.FLAG
+FROM shock s JOIN risk r ON s.RRNR_TTY_CD = r.RRNR_TTY_CD AND s.BOZ_CD = r.BOZ_CD
+WHERE s.UY IN ('2020', '2019', '2018', '2017', '2016', '2015', '2014')"""
+
+# Every check's findings in one table, for inputs that hold every column the jobs read.
+QUALITY_REPORT_SQL = f"""SELECT 'duplicate_keys' AS CHECK_NAME, TABLE_NAME AS SUBJECT, KEY_VALUE AS DETAIL
+FROM ({DUPLICATE_KEYS_SQL}) d
+UNION ALL SELECT 'unmapped_rows', TABLE_NAME, ROW_ID || '|' || CODE_NAME FROM ({UNMAPPED_ROWS_SQL}) u
+UNION ALL SELECT 'development_shape', 'claim_development', CLS_YM || '|' || LINE_KIND || '|' || SEG_CD
+FROM ({DEVELOPMENT_SHAPE_SQL}) s
+UNION ALL SELECT 'degenerate_patterns', 'claim_development', CLS_YM || '|' || LINE_KIND || '|' || SEG_CD
+FROM ({DEGENERATE_PATTERNS_SQL}) g
+UNION ALL SELECT 'curve_gaps', CURVE, KEY_1 || '|' || KEY_2 FROM ({CURVE_GAPS_SQL}) c"""
+
 # Reports and the reference SQL that states each one's rows.
 REFERENCE_SQL: dict[str, str] = {
     "business_type": BUSINESS_TYPE_SQL,
@@ -528,6 +554,9 @@ REFERENCE_SQL: dict[str, str] = {
     "treaty_shock": TREATY_SHOCK_SQL,
     "treaty_shock_motor": TREATY_SHOCK_MOTOR_SQL,
     "retained_risk": RETAINED_RISK_SQL,
+    "treaty_risk_job": TREATY_RISK_JOB_SQL,
+    "treaty_risk_motor_job": TREATY_RISK_MOTOR_JOB_SQL,
+    "quality_report": QUALITY_REPORT_SQL,
     "retained_risk_motor": RETAINED_RISK_MOTOR_SQL,
     "treaty_scenarios": TREATY_SCENARIOS_SQL,
     "treaty_scenarios_motor": TREATY_SCENARIOS_MOTOR_SQL,
