@@ -47,17 +47,18 @@ RateFn = Callable[[Column], Column]
 def treaty_lines(treaty_position: DataFrame, line_kind: str) -> DataFrame:
     """One row per (RRNR_TTY_CD, BOZ_CD) of the given line kind; NaN ratios as NULL.
 
-    Rows equal in the line key are copies, so one is kept. The shuffle this takes
-    hash-partitions lines by their key, which the later per-line work keeps.
+    Rows equal in the line key are copies, so one is kept. Copies collapse in the
+    de-duplication's map-side partial aggregation, so a line delivered many times
+    costs one row per task in the shuffle. The distinct lines are then
+    hash-partitioned by their key, which the later per-line work keeps.
     """
     require_columns(treaty_position, "treaty_position")
     selected = treaty_position.where(F.col("LINE_KIND") == line_kind)
     # Each line expands to 1,000 scenario rows downstream, far more work than its
     # size suggests; a fixed hash partitioning on the line key keeps adaptive
-    # execution from coalescing all lines into one task, and already satisfies the
-    # de-duplication's distribution, so it is the only shuffle.
+    # execution from coalescing all lines into one task.
     partitions = int(treaty_position.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lines = drop_copies(selected.repartition(partitions, *LINE_KEY))
+    lines = drop_copies(selected).repartition(partitions, *LINE_KEY)
     return lines.withColumns({c: nan_to_null(c) for c in RATIO_COLUMNS})
 
 
