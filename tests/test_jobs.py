@@ -11,6 +11,7 @@ from solvent import queries
 from solvent.functions.commission import banded_years
 from solvent.operators import classify
 from solvent.plans import exposure_jobs, quality_job, treaty_jobs, upsert
+from solvent.plans.closing_run import valuation_run
 from solvent.session import run_folder
 from solvent.sources.tables import InputTables
 from solvent.streaming import exposure_stream
@@ -115,3 +116,32 @@ def test_stream_restart_gives_the_same_table(spark, odd):
     )
     assert _rows(restarted, ["RCV_SEQ"]) == rows
     assert rows == _rows(queries.classified_exposure(spark, odd), ["RCV_SEQ"])
+
+
+def test_closing_run_publishes_what_each_report_returns(spark, odd):
+    out = run_folder(spark, "test_closing_run")
+    counts = {r["OUTPUT"]: r["ROW_COUNT"] for r in valuation_run(spark, odd, out).collect()}
+    assert counts["classified_exposure"] == queries.classify_exposure_job(spark, odd).count()
+    assert counts["classified_motor_exposure"] == queries.classify_motor_exposure_job(spark, odd).count()
+    assert counts["discount_table"] == queries.discount_table(spark, odd).count()
+    assert counts["default_adjustment_table_motor"] == queries.default_adjustment_table_motor(spark, odd).count()
+    assert counts["valuation_factors"] == queries.valuation_factor_job(spark, odd).count()
+    assert counts["treaty_risk"] == queries.treaty_risk_job(spark, odd).count()
+    assert counts["treaty_risk_motor"] == queries.treaty_risk_motor_job(spark, odd).count()
+    assert counts["quality_report"] == queries.quality_report(spark, odd).count()
+
+
+@pytest.mark.parametrize("name", ["classified_exposure", "discount_table", "retained_risk_motor", "unmapped_rows"])
+def test_partitioning_has_no_effect(spark, odd, name):
+    results = []
+    for partitions in ("1", "13"):
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
+        try:
+            rows = getattr(queries, name)(spark, odd).collect()
+            # Sums may add in another order: compare doubles to 9 decimals.
+            results.append(sorted(
+                tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in rows
+            ))
+        finally:
+            spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert results[0] == results[1]
