@@ -52,3 +52,26 @@ def reinsurer_dimension(premium: DataFrame, reinsurer_alias: DataFrame, reinsure
     )
     graded = classify.credit_grades(codes, reinsurer_alias, reinsurer_grade)
     return graded.select("T02_RN_RINSC_CD", "RINSC_CD", "CRD_GRD", "KICS_CRD_GRD", "USED")
+
+
+def ceded_default_loss(graded_ceded: DataFrame, default_table: DataFrame) -> DataFrame:
+    """Expected default loss on the ceded premium reserve, per rate scenario.
+
+    `graded_ceded` holds one row per ceded premium row with its reporting product
+    group PDGR_CD, credit grade CRD_GRD and UPRM_AMT; `default_table` is the
+    general default adjustment table. Rows are summed by closing, product group and
+    grade first (a partial aggregation, so only one row per group meets the rates),
+    and each group takes the premium-basis loss rate of its group and grade in
+    every scenario of the same closing: DEFAULT_LOSS = UPRM_AMT * LOSS_ADJ_RATE_PRM.
+    Only closings the table values are reported; a group there without a rate
+    (such as a product group without default adjustment, or '#') keeps one row
+    with NULL scenario, rate and loss.
+    """
+    groups = premium_totals(graded_ceded, ["CLS_YM", "PDGR_CD", "CRD_GRD"], ["UPRM_AMT"])
+    valued = groups.join(default_table.select("CLS_YM").distinct(), "CLS_YM", "left_semi")
+    rates = default_table.select("CLS_YM", "PDGR_CD", "CRD_GRD", "KICS_SCEN_NO", "LOSS_ADJ_RATE_PRM")
+    joined = valued.join(rates, ["CLS_YM", "PDGR_CD", "CRD_GRD"], "left")
+    return joined.select(
+        "CLS_YM", "PDGR_CD", "CRD_GRD", "KICS_SCEN_NO", "ROW_COUNT", "UPRM_AMT", "LOSS_ADJ_RATE_PRM",
+        (F.col("UPRM_AMT") * F.col("LOSS_ADJ_RATE_PRM")).alias("DEFAULT_LOSS"),
+    )

@@ -292,6 +292,16 @@ def default_adjustment_table_motor(spark: SparkSession, data_dir: str) -> DataFr
     return _default_table(spark, data_dir, K.MOTOR)
 
 
+def ceded_default_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default loss on the ceded premium reserve by closing, product group, grade and scenario."""
+    t = _tables(spark, data_dir)
+    ceded = t["unearned_premium"].where(F.col("T02_RN_RINSC_CD").isNotNull())
+    grouped = classify.product_group(ceded, t["product_info"])
+    graded = classify.credit_grade(grouped, t["reinsurer_alias"], t["reinsurer_grade"])
+    rows = _premium_rows(graded, ["RCV_SEQ", "CLS_YM", "PDGR_CD", "CRD_GRD", "UPRM_AMT"])
+    return exposure.ceded_default_loss(rows, default_adjustment_table(spark, data_dir))
+
+
 # ------------------------------------------------------------------ treaties
 
 def _general_lines(t: InputTables) -> DataFrame:

@@ -259,3 +259,28 @@ def test_scenario_grid_matches_risk(spark, terms):
     gross = [r["GROSS_LOSS"] for r in rows]
     mean = sum(gross) / len(gross)
     assert sum(max(g - mean, 0.0) for g in gross) / len(gross) == pytest.approx(54.997757, abs=5e-7)
+
+
+def test_ceded_default_loss_sums_before_applying_rates(spark):
+    from solvent.operators import exposure
+
+    # Made-up ceded rows and rates: two rows of one group, one group without a rate,
+    # and a closing the rate table does not value.
+    ceded = spark.createDataFrame(
+        [(1, "202012", "23", "A", 100.0), (2, "202012", "23", "A", -40.0), (3, "202012", "30", "A", 50.0),
+         (4, "202011", "23", "A", 70.0)],
+        "RCV_SEQ long, CLS_YM string, PDGR_CD string, CRD_GRD string, UPRM_AMT double",
+    )
+    rates = spark.createDataFrame(
+        [("202012", 1, "03", "23", "A", 0.1, 0.02), ("202012", 2, "03", "23", "A", 0.1, 0.05)],
+        "CLS_YM string, KICS_SCEN_NO int, RRNR_DVCD string, PDGR_CD string, CRD_GRD string, "
+        "LOSS_ADJ_RATE_RSV double, LOSS_ADJ_RATE_PRM double",
+    )
+    got = sorted(
+        (r["PDGR_CD"], r["KICS_SCEN_NO"] or 0, r["ROW_COUNT"], r["UPRM_AMT"], r["DEFAULT_LOSS"])
+        for r in exposure.ceded_default_loss(ceded, rates).collect()
+    )
+    assert got[0][:4] == ("23", 1, 2, 60.0) and got[0][4] == pytest.approx(1.2)
+    assert got[1][:4] == ("23", 2, 2, 60.0) and got[1][4] == pytest.approx(3.0)
+    assert got[2] == ("30", 0, 1, 50.0, None)
+    assert len(got) == 3
