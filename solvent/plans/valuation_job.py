@@ -9,24 +9,26 @@ from pyspark.sql import functions as F
 
 from solvent.functions import codes as K
 from solvent.operators import development, quality, valuation
-from solvent.plans.writing import publish_by_month, write_replacing
+from solvent.plans.writing import ensure_checkpoint_dir, publish_by_month, write_replacing
 from solvent.sources.tables import InputTables
 
 LONG_COLUMNS = ["CLS_YM", "KICS_SCEN_NO", "LINE_KIND", "SEG_CD", "CRD_GRD", "MEASURE", "VALUE"]
 
 
-def factor_tables(t: InputTables) -> dict[str, DataFrame]:
+def factor_tables(t: InputTables, patterns: DataFrame | None = None) -> dict[str, DataFrame]:
     """The four wide factor tables, keyed by their published names.
 
-    Each line kind's patterns are built once per table; development, curve and
-    grade grids are small, and every aggregation keys on the segment.
+    `patterns` are the pattern rows of every segment (built from the development
+    table when not given); each table filters them by line kind. Curve and grade
+    grids are small, and every aggregation keys on the segment.
     """
-    dev = t["claim_development"]
+    if patterns is None:
+        patterns = development.pattern_rows(development.segment_patterns(t["claim_development"]))
     out = {}
     for kind, suffix in ((K.GENERAL, ""), (K.MOTOR, "_motor")):
-        patterns = development.pattern_rows(development.segment_patterns(dev.where(F.col("LINE_KIND") == kind)))
-        out[f"discount_table{suffix}"] = valuation.discount_table(patterns, t["spot_curve"])
-        ceded = patterns if kind == K.MOTOR else patterns.where(F.col("SEG_CD").isin(*K.DEFAULT_ADJUSTMENT_GROUPS))
+        rows = patterns.where(F.col("LINE_KIND") == kind)
+        out[f"discount_table{suffix}"] = valuation.discount_table(rows, t["spot_curve"])
+        ceded = rows if kind == K.MOTOR else rows.where(F.col("SEG_CD").isin(*K.DEFAULT_ADJUSTMENT_GROUPS))
         out[f"default_adjustment_table{suffix}"] = valuation.default_adjustment_table(
             ceded, t["spot_curve"], t["forward_pd"]
         )
@@ -58,17 +60,21 @@ def valuation_factor_job(spark: SparkSession, data_dir: str, output_dir: str) ->
     written to `valuation_checks`. Factor tables are partitioned by closing month,
     so rerunning a closing replaces its tables. Returns the long table.
     """
+    ensure_checkpoint_dir(spark)
     t = InputTables(spark, data_dir)
     out = output_dir.rstrip("/")
     dev = t["claim_development"]
     shape = development.invalid_segments(development.accident_years(dev))
-    patterns = development.pattern_rows(development.segment_patterns(dev))
+    # Pattern rows (a few per segment) are materialised once in the shared
+    # checkpoint folder; the gap check and all four tables read them.
+    patterns = development.pattern_rows(development.segment_patterns(dev)).checkpoint()
     gaps = quality.curve_gaps(patterns, t["spot_curve"], t["forward_pd"])
     checks = quality.findings(
         "development_shape", F.lit("claim_development"), quality.segment_text(), shape
     ).unionByName(quality.findings("curve_gaps", F.col("CURVE"), F.concat_ws("|", "KEY_1", "KEY_2"), gaps))
     write_replacing(checks, f"{out}/valuation_checks")
-    published = {name: publish_by_month(table, f"{out}/{name}") for name, table in factor_tables(t).items()}
+    tables = factor_tables(t, patterns)
+    published = {name: publish_by_month(table, f"{out}/{name}") for name, table in tables.items()}
     return publish_by_month(long_factors(published).select(*LONG_COLUMNS), f"{out}/valuation_factors")
 
 
