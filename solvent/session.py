@@ -8,11 +8,18 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on. Adaptive execution re-plans joins and partition
 # counts from measured stage sizes, and splits skewed join partitions (one product
-# or country can hold a large share of all premium rows).
+# or country can hold a large share of all premium rows). Scan splits and the
+# post-shuffle partition target are sized for large premium extracts: 256 MB of
+# parquet per scan task and about 128 MB per shuffle partition after coalescing,
+# which fit executor memory while keeping the task count of a 100 TB scan near
+# 400,000. Set `spark.sql.shuffle.partitions` high on a cluster (several times the
+# core count); adaptive execution coalesces what is not needed.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
