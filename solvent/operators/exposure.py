@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from solvent.operators import classify
@@ -63,14 +63,18 @@ def ceded_default_loss(graded_ceded: DataFrame, default_table: DataFrame) -> Dat
     grade first (a partial aggregation, so only one row per group meets the rates),
     and each group takes the premium-basis loss rate of its group and grade in
     every scenario of the same closing: DEFAULT_LOSS = UPRM_AMT * LOSS_ADJ_RATE_PRM.
-    Only closings the table values are reported; a group there without a rate
+    Only closings where some group finds a rate are reported; a group there without a rate
     (such as a product group without default adjustment, or '#') keeps one row
     with NULL scenario, rate and loss.
     """
     groups = premium_totals(graded_ceded, ["CLS_YM", "PDGR_CD", "CRD_GRD"], ["UPRM_AMT"])
-    valued = groups.join(default_table.select("CLS_YM").distinct(), "CLS_YM", "left_semi")
     rates = default_table.select("CLS_YM", "PDGR_CD", "CRD_GRD", "KICS_SCEN_NO", "LOSS_ADJ_RATE_PRM")
-    joined = valued.join(rates, ["CLS_YM", "PDGR_CD", "CRD_GRD"], "left")
+    joined = groups.join(rates, ["CLS_YM", "PDGR_CD", "CRD_GRD"], "left")
+    # A closing is valued when any of its groups found a rate. The window runs over
+    # the joined group rows (closings x groups x grades x scenarios), which stay
+    # small, and spares a second evaluation of the rate table.
+    valued = F.max(F.col("KICS_SCEN_NO").isNotNull()).over(Window.partitionBy("CLS_YM"))
+    joined = joined.withColumn("__VALUED", valued).where(F.col("__VALUED"))
     return joined.select(
         "CLS_YM", "PDGR_CD", "CRD_GRD", "KICS_SCEN_NO", "ROW_COUNT", "UPRM_AMT", "LOSS_ADJ_RATE_PRM",
         (F.col("UPRM_AMT") * F.col("LOSS_ADJ_RATE_PRM")).alias("DEFAULT_LOSS"),

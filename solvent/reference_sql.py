@@ -493,11 +493,11 @@ WHERE NOT EXISTS (SELECT 1 FROM forward_pd f WHERE f.GRADE = g.GRADE AND f.YEAR
 CEDED_DEFAULT_LOSS_SQL = f"""WITH {CLASSIFIED_CTE},
 g AS (SELECT CLS_YM, PDGR_CD, CRD_GRD, count(*) AS ROW_COUNT, sum(UPRM_AMT) AS UPRM_AMT
       FROM classified WHERE T02_RN_RINSC_CD IS NOT NULL GROUP BY CLS_YM, PDGR_CD, CRD_GRD),
-r AS ({DEFAULT_ADJUSTMENT_TABLE_SQL})
-SELECT g.CLS_YM, g.PDGR_CD, g.CRD_GRD, r.KICS_SCEN_NO, g.ROW_COUNT, g.UPRM_AMT, r.LOSS_ADJ_RATE_PRM,
-       g.UPRM_AMT * r.LOSS_ADJ_RATE_PRM AS DEFAULT_LOSS
-FROM g LEFT JOIN r ON g.CLS_YM = r.CLS_YM AND g.PDGR_CD = r.PDGR_CD AND g.CRD_GRD = r.CRD_GRD
-WHERE g.CLS_YM IN (SELECT CLS_YM FROM r)"""
+r AS ({DEFAULT_ADJUSTMENT_TABLE_SQL}),
+j AS (SELECT g.CLS_YM, g.PDGR_CD, g.CRD_GRD, r.KICS_SCEN_NO, g.ROW_COUNT, g.UPRM_AMT, r.LOSS_ADJ_RATE_PRM,
+             g.UPRM_AMT * r.LOSS_ADJ_RATE_PRM AS DEFAULT_LOSS
+      FROM g LEFT JOIN r ON g.CLS_YM = r.CLS_YM AND g.PDGR_CD = r.PDGR_CD AND g.CRD_GRD = r.CRD_GRD)
+SELECT * FROM j WHERE CLS_YM IN (SELECT CLS_YM FROM j WHERE KICS_SCEN_NO IS NOT NULL)"""
 
 
 # ------------------------------------------------------------------ jobs
