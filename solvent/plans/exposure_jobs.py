@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from solvent.operators import classify, quality
 from solvent.operators.rows import drop_copies
-from solvent.plans.writing import ensure_checkpoint_dir, publish_by_month, write_by_month, write_replacing
+from solvent.plans.writing import publish_by_month, write_by_month, write_replacing
 from solvent.sources.tables import InputTables
 
 GENERAL_LOOKUPS = ("country_group", "product_info", "reinsurer_alias", "reinsurer_grade")
@@ -23,13 +23,14 @@ def _select_months(df: DataFrame, months: list[str] | None) -> DataFrame:
 
 
 def classified_premium(t: InputTables, months: list[str] | None = None) -> DataFrame:
-    """Distinct premium rows with every general code (and the raw inputs of the codes)."""
+    """Premium rows (repeats included) with every general code, the raw inputs of
+    the checked codes and FAILED_CODES."""
     premium = _select_months(t["unearned_premium"], months)
     classified = classify.classify_exposure(
         premium, t["country_group"], t["product_info"], t["reinsurer_alias"], t["reinsurer_grade"]
     )
     raw = sorted(set(classify.CODE_SOURCES.values()) - set(classify.CLASSIFIED_COLUMNS))
-    return drop_copies(classified.select(*classify.CLASSIFIED_COLUMNS, *raw))
+    return classified.select(*classify.CLASSIFIED_COLUMNS, *raw).withColumn("FAILED_CODES", failed_codes())
 
 
 def failed_codes() -> F.Column:
@@ -47,17 +48,18 @@ def classify_exposure_job(spark: SparkSession, data_dir: str, output_dir: str,
     together with the failed code names, and writes the remaining rows partitioned
     by closing month. Returns the published table.
     """
-    ensure_checkpoint_dir(spark)
     t = InputTables(spark, data_dir)
     out = output_dir.rstrip("/")
     lookups = {name: t[name] for name in GENERAL_LOOKUPS}
     write_replacing(quality.duplicate_keys(lookups), f"{out}/lookup_duplicates")
 
-    # Materialised once in the shared checkpoint folder: both outputs read it.
-    rows = classified_premium(t, months).withColumn("FAILED_CODES", failed_codes()).checkpoint()
-    passed = rows.where(F.col("FAILED_CODES") == "").select(*classify.CLASSIFIED_COLUMNS)
-    quarantined = rows.where(F.col("FAILED_CODES") != "")
+    # Two passes over the extracts, each filtering right after the map-side
+    # lookups and before its copy removal: the quarantine pass shuffles only the
+    # few failing rows, and no full intermediate copy of the table is written.
+    rows = classified_premium(t, months)
+    quarantined = drop_copies(rows.where(F.col("FAILED_CODES") != ""))
     write_by_month(quarantined, f"{out}/quarantine")
+    passed = drop_copies(rows.where(F.col("FAILED_CODES") == "").select(*classify.CLASSIFIED_COLUMNS))
     return publish_by_month(passed, f"{out}/classified_exposure")
 
 
