@@ -192,6 +192,8 @@ def test_banded_shock_example(spark, year, shocked):
         ("2020", 0.70, 0.24), ("2020", 0.7001, 0.2939), ("2020", 0.9955, -0.0005), ("2020", 0.9956, 0.0),
         ("2017", 1.25, -0.25), ("2017", 1.26, -0.056), ("2016", 1.45, -0.405), ("2015", 0.8, 0.18),
         ("2021", 0.7, None),
+        # A missing ratio fails every bound and takes the year's last value.
+        ("2020", None, 0.0), ("2014", None, 0.0),
     ],
 )
 def test_band_edges(spark, year, ratio, rate):
