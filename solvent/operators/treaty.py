@@ -160,11 +160,6 @@ def _ceded_ratio(x: Column) -> Column:
     )
 
 
-def _net_outgo(x: Column, rate_of: RateFn) -> Column:
-    cp_total = F.col("RN_ELP_PRM_TTY")
-    return F.when(cp_total != 0, _retained(x) - cp_total * rate_of(_ceded_ratio(x)))
-
-
 def _grid_rows(lines: DataFrame, keep: Column, count: int) -> DataFrame:
     """Lines with one row per grid point: __POS (0-based) and LOSS_RATIO_SCEN.
 
@@ -178,6 +173,18 @@ def _grid_rows(lines: DataFrame, keep: Column, count: int) -> DataFrame:
     return exploded.withColumn("LOSS_RATIO_SCEN", F.exp(F.col("__MU") + F.col("__SIGMA") * F.col("__Z")))
 
 
+def _outcomes(rows: DataFrame, rate_of: RateFn) -> DataFrame:
+    """Grid rows with __G (gross loss) and __O (net outgo); the ceded ratio is one
+    column, so each commission band compares a value instead of re-deriving it."""
+    xs = F.col("LOSS_RATIO_SCEN")
+    cp_total = F.col("RN_ELP_PRM_TTY")
+    with_ratio = rows.withColumn("__Y", _ceded_ratio(xs))
+    return with_ratio.withColumns({
+        "__G": _gross(xs),
+        "__O": F.when(cp_total != 0, _retained(xs) - cp_total * rate_of(F.col("__Y"))),
+    })
+
+
 def retained_risk(lines: DataFrame, rate_of: RateFn, rate_available: Column, carry: list[str],
                   count: int = K.SCENARIO_COUNT, no_rate_risk: float | None = 0.0) -> DataFrame:
     """OGL_RISK, RET_RISK and FLAG per line over the loss-ratio grid.
@@ -203,17 +210,16 @@ def retained_risk(lines: DataFrame, rate_of: RateFn, rate_available: Column, car
         "__USABLE": usable, "__ZERO_PREMIUM": zero_premium, "__RATE": rate_available,
     })
     usable_lines = flagged.where(F.col("__USABLE"))
-    xs = F.col("LOSS_RATIO_SCEN")
     # Pass 1: each line's mean gross loss and net outgo over the grid.
-    first = _grid_rows(usable_lines, F.lit(True), count).groupBy(*LINE_KEY).agg(
-        F.avg(_gross(xs)).alias("__GBAR"), F.avg(_net_outgo(xs, rate_of)).alias("__OBAR")
+    first = _outcomes(_grid_rows(usable_lines, F.lit(True), count), rate_of).groupBy(*LINE_KEY).agg(
+        F.avg("__G").alias("__GBAR"), F.avg("__O").alias("__OBAR")
     )
     centred = usable_lines.join(first, LINE_KEY, "inner")
     # Pass 2: the mean excess over those means, grid expanded again in place.
     zero = F.lit(0.0)
-    risks = _grid_rows(centred, F.lit(True), count).groupBy(*LINE_KEY).agg(
-        F.avg(F.greatest(_gross(xs) - F.col("__GBAR"), zero)).alias("__OGL"),
-        F.avg(F.greatest(_net_outgo(xs, rate_of) - F.col("__OBAR"), zero)).alias("__RET"),
+    risks = _outcomes(_grid_rows(centred, F.lit(True), count), rate_of).groupBy(*LINE_KEY).agg(
+        F.avg(F.greatest(F.col("__G") - F.col("__GBAR"), zero)).alias("__OGL"),
+        F.avg(F.greatest(F.col("__O") - F.col("__OBAR"), zero)).alias("__RET"),
     )
     joined = flagged.select(*LINE_KEY, *carry, "__USABLE", "__ZERO_PREMIUM", "__RATE").join(
         risks, LINE_KEY, "left"
@@ -265,14 +271,13 @@ def scenarios(lines: DataFrame, rate_of: RateFn, count: int = K.SCENARIO_COUNT)
     rate is NULL).
     """
     eligible = lines.where((F.col("CV") > 0) & (F.col("LOSS_RATIO") > 0))
-    rows = _grid_rows(eligible, F.lit(True), count)
-    xs = F.col("LOSS_RATIO_SCEN")
+    rows = _outcomes(_grid_rows(eligible, F.lit(True), count), rate_of)
     return rows.select(
         *LINE_KEY,
         (F.col("__POS") + 1).cast("int").alias("SCEN_NO"),
         "LOSS_RATIO_SCEN",
-        _gross(xs).alias("GROSS_LOSS"),
-        _retained(xs).alias("RET_LOSS"),
-        _ceded_ratio(xs).alias("CEDED_LR"),
-        _net_outgo(xs, rate_of).alias("NET_OUTGO"),
+        F.col("__G").alias("GROSS_LOSS"),
+        _retained(F.col("LOSS_RATIO_SCEN")).alias("RET_LOSS"),
+        F.col("__Y").alias("CEDED_LR"),
+        F.col("__O").alias("NET_OUTGO"),
     )
