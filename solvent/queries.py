@@ -404,32 +404,32 @@ def curve_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every check's findings in one table, written to a fresh run folder."""
+    """Findings of every data check in one (CHECK_NAME, SUBJECT, DETAIL) table, written to a fresh run folder."""
     return quality_job.run_quality_report(spark, data_dir, run_folder(spark, "quality_report"), strict=False)
 
 
 # ------------------------------------------------------------------ jobs
 
 def classify_exposure_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The general exposure job, publishing into a fresh run folder."""
+    """Classify premium extracts, quarantine unmapped rows and publish the table by month."""
     return exposure_jobs.classify_exposure_job(spark, data_dir, run_folder(spark, "classify_exposure_job"))
 
 
 def classify_motor_exposure_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The motor exposure job, publishing into a fresh run folder."""
+    """Assign motor lines to motor premium extracts and publish the table by month."""
     return exposure_jobs.classify_motor_exposure_job(
         spark, data_dir, run_folder(spark, "classify_motor_exposure_job")
     )
 
 
 def classified_exposure_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Incremental load of the whole premium table by load-stamp batches."""
+    """Merge premium rows batch by batch of load stamp into the classified table, resumably."""
     target = f"{run_folder(spark, 'classified_exposure_upsert')}/classified_exposure"
     return upsert.upsert_classified_exposure(spark, data_dir, target)
 
 
 def exposure_stream_classify(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Premium extracts classified as a stream into the classified table."""
+    """Classify premium extract files as a stream, merging each micro-batch by row number."""
     run = run_folder(spark, "exposure_stream_classify")
     return exposure_stream.run_until_caught_up(
         spark, data_dir, data_dir, f"{run}/classified_exposure", f"{run}/_stream_checkpoint",
@@ -438,20 +438,20 @@ def exposure_stream_classify(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def treaty_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The general treaty job, publishing into a fresh run folder."""
+    """Quarantine unmapped general treaty lines; publish shock and retained risk per line."""
     return treaty_jobs.treaty_risk_job(spark, data_dir, run_folder(spark, "treaty_risk_job"))
 
 
 def treaty_risk_motor_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The motor treaty job, publishing into a fresh run folder."""
+    """Quarantine motor lines without bands; publish shock and retained risk per line."""
     return treaty_jobs.treaty_risk_motor_job(spark, data_dir, run_folder(spark, "treaty_risk_motor_job"))
 
 
 def valuation_factor_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The curve job, publishing into a fresh run folder."""
+    """Publish the four factor tables and their long form; report invalid segments and curve gaps."""
     return valuation_job.valuation_factor_job(spark, data_dir, run_folder(spark, "valuation_factor_job"))
 
 
 def valuation_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A whole closing run, publishing into a fresh run folder."""
+    """Run every job of a closing (quality, exposure, factors, treaties); one row per published table."""
     return closing_run.valuation_run(spark, data_dir, run_folder(spark, "valuation_run"))
