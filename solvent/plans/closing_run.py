@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,16 +33,25 @@ def valuation_run(spark: SparkSession, data_dir: str, output_dir: str, strict: b
 
     The quality report runs first; with `strict` the run stops there when it has
     findings. Then exposures are classified, factor tables built and treaty risks
-    measured, each job publishing under `output_dir`. Returns one row per published
+    measured, concurrently, each job publishing under `output_dir`. Returns one row per published
     table: OUTPUT, PATH and ROW_COUNT, counted from the stored tables.
     """
     out = output_dir.rstrip("/")
     run_quality_report(spark, data_dir, f"{out}/quality", strict=strict)
-    classify_exposure_job(spark, data_dir, f"{out}/exposure")
-    classify_motor_exposure_job(spark, data_dir, f"{out}/motor_exposure")
-    valuation_factor_job(spark, data_dir, f"{out}/valuation")
-    treaty_risk_job(spark, data_dir, f"{out}/treaty")
-    treaty_risk_motor_job(spark, data_dir, f"{out}/treaty_motor")
+    # The five jobs read only the inputs and write to their own folders, so they
+    # are submitted together from driver threads and Spark interleaves their
+    # stages across the executors. A failure in any of them fails the run.
+    jobs = [
+        (classify_exposure_job, "exposure"),
+        (classify_motor_exposure_job, "motor_exposure"),
+        (valuation_factor_job, "valuation"),
+        (treaty_risk_job, "treaty"),
+        (treaty_risk_motor_job, "treaty_motor"),
+    ]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        running = [pool.submit(job, spark, data_dir, f"{out}/{folder}") for job, folder in jobs]
+        for future in running:
+            future.result()
     counts = [
         spark.read.parquet(f"{out}/{path}").groupBy().count().select(
             F.lit(name).alias("OUTPUT"), F.lit(f"{out}/{path}").alias("PATH"), F.col("count").alias("ROW_COUNT")
