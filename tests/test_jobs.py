@@ -13,7 +13,7 @@ from solvent.operators import classify
 from solvent.plans import exposure_jobs, quality_job, treaty_jobs, upsert
 from solvent.plans.closing_run import valuation_run
 from solvent.session import run_folder
-from solvent.sources.tables import InputTables
+from solvent.sources.tables import InputTables, MissingColumnsError
 from solvent.streaming import exposure_stream
 
 
@@ -145,3 +145,24 @@ def test_partitioning_has_no_effect(spark, odd, name):
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert results[0] == results[1]
+
+
+def test_quality_report_names_missing_columns_and_still_runs_other_checks(spark, odd):
+    from solvent.sources.schemas import SCHEMAS
+    from solvent.sources.tables import table_path
+
+    # A copy of the odd tables in which the product master lacks its group column.
+    folder = run_folder(spark, "test_missing_column_inputs")
+    for table in SCHEMAS:
+        df = spark.read.parquet(table_path(odd, table))
+        if table == "product_info":
+            df = df.drop("PDGR_CD")
+        df.write.parquet(table_path(folder, table))
+    report = quality_job.quality_findings(spark, folder)
+    rows = {tuple(r) for r in report.collect()}
+    assert ("missing_column", "product_info", "PDGR_CD") in rows
+    checks = {r[0] for r in rows}
+    # Checks that do not read the product master still report their findings.
+    assert {"duplicate_keys", "development_shape", "curve_gaps"} <= checks
+    with pytest.raises(MissingColumnsError):
+        InputTables(spark, folder)["product_info"]
