@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from solvent.llm.language_id import language_detector
 from solvent.llm.near_duplicates import near_duplicates
+from solvent.llm.quality_classifier import quality_scorer
+from solvent.llm.quality_rules import COUNTS, judge_quality
 from solvent.llm.repeated_passages import remove_repeated_passages
+from solvent.llm.sampling import fold
+from solvent.llm.toxicity import toxicity_scorer
 
 
 def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -23,3 +28,39 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies of each document, at 85 percent common shingles."""
     return near_duplicates(_documents(spark, folder), percent=85)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Counts of each document and whether the weighed quality rules keep it."""
+    return judge_quality(_documents(spark, folder)).select("doc_id", *(f"quality.{c}" for c in (*COUNTS, "good", "base_failed", "kept")))
+
+
+def _labels(spark: SparkSession, folder: str, column: str, folds: int, held_out: int) -> DataFrame:
+    """Labelled rows outside the held-out fold."""
+    return spark.read.parquet(f"{folder}/labels.parquet").where(fold("doc_id", folds) != held_out).select("doc_id", F.col(column).alias("label"))
+
+
+def _scored(docs: DataFrame, score: Column, folds: int, held_out: int) -> DataFrame:
+    scored = docs.select("doc_id", (fold("doc_id", folds) == held_out).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is of good quality, learnt from four fifths of the labels."""
+    docs = _documents(spark, folder)
+    return _scored(docs, quality_scorer(docs, _labels(spark, folder, "quality", 5, 0)), 5, 0)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each document is toxic, learnt from three quarters of the labels."""
+    docs = _documents(spark, folder)
+    return _scored(docs, toxicity_scorer(docs, _labels(spark, folder, "toxic", 4, 2)), 4, 2)
+
+
+def languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Language of each document, learnt from two thirds of the documents that name theirs."""
+    docs = _documents(spark, folder, "lang")
+    held_out = fold("doc_id", 3) == 1
+    found = language_detector(docs, docs.where(~held_out).select("doc_id", F.col("lang").alias("label")))
+    rows = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
+    return rows.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.ambiguous")
