@@ -79,9 +79,11 @@ def fit(texts: pa.Array, labels: np.ndarray, weights: np.ndarray, epochs: int =
     draw = np.random.default_rng(1)
     model = FactorisationMachine(0.0, np.zeros(N_FEATURES, np.float32), draw.normal(0, 0.02, (N_FEATURES, RANK)).astype(np.float32))
     seen_linear, seen_factors, seen_bias = np.full(N_FEATURES, 1e-3, np.float32), np.full((N_FEATURES, RANK), 1e-3, np.float32), 1e-3
-    batches, row = [], 0
+    batches = []
     for first, end, data, offsets in ta.chunks(texts, 1 << 18):
         batches.append((*_features(data, offsets), labels[first:end], weights[first:end]))
+    if not batches:
+        model.factors[:] = 0
     for _ in range(epochs):
         for b in draw.permutation(len(batches)):
             index, value, starts, label, weight = batches[b]

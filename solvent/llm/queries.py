@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from solvent.llm.language_id import language_detector
 from solvent.llm.near_duplicates import near_duplicates
+from solvent.llm.piece_tokens import piece_ids, piece_text, read_model
 from solvent.llm.quality_classifier import quality_scorer
 from solvent.llm.quality_rules import COUNTS, judge_quality
 from solvent.llm.repeated_passages import remove_repeated_passages
 from solvent.llm.sampling import fold
+from solvent.llm.shards import assign_shards
+from solvent.llm.source_mix import mix_sources
+from solvent.llm.top_products import top_products
 from solvent.llm.toxicity import toxicity_scorer
 
 
@@ -64,3 +68,30 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
     found = language_detector(docs, docs.where(~held_out).select("doc_id", F.col("lang").alias("label")))
     rows = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
     return rows.select("doc_id", "held_out", F.col("found.language").alias("lang_pred"), "found.score", "found.ambiguous")
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document, its source's size and target, and how many of its words the mixture takes."""
+    sizes, spans = mix_sources(_documents(spark, folder, "source"))
+    taken = spans.groupBy("key").agg(F.sum("words").alias("taken"))
+    columns = [F.col("key").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")]
+    return sizes.join(taken, "key", "left").select(*columns)
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard and slot of each document, with row counts at most one apart and equal texts together."""
+    placed = assign_shards(_documents(spark, folder), shards=16)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector with all others."""
+    return top_products(spark.read.parquet(f"{folder}/embeddings.parquet"), F.col("vec_id") % 50 == 0)
+
+
+def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of each document's token ids, and a digest of the text they decode to."""
+    model = read_model()
+    coded = _documents(spark, folder).select("doc_id", piece_ids(F.col("text"), model).alias("ids"))
+    digest = F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest.alias("ids_sha256"), F.sha2(piece_text(F.col("ids"), model), 256).alias("decoded_sha256"))
