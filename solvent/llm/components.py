@@ -20,20 +20,15 @@ def connected_components(links: DataFrame) -> DataFrame:
     on its smallest neighbour and then the smaller ones, so long chains halve. Tables between rounds
     are checkpointed; links of a node are only ever minimised or joined, never gathered.
     """
-    a, b = links.columns
-    links = links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("other")).where("node != other").distinct()
-    before = None
+    first, second = links.columns
+    links = links.select(F.greatest(first, second).alias("node"), F.least(first, second).alias("other")).where("node != other").distinct()
     while True:
+        links = links.checkpoint()
+        ends = links.select(F.col("node").alias("id"), F.lit(1).alias("hangs"), F.lit(0).alias("holds"))
+        ends = ends.union(links.select("other", F.lit(0), F.lit(1))).groupBy("id").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds"))
+        if ends.where("hangs + holds > 1 AND hangs > 0").isEmpty():
+            return links.withColumnRenamed("other", "component")  # every node hangs on one that hangs on none
         both = links.union(links.select("other", "node"))
         large = _to_smallest(both).where("other > node").select(F.col("other").alias("node"), F.col("least").alias("other"))
         small = _to_smallest(large.where("node != other").distinct())
-        links = (
-            small.select(F.explode(F.array("node", "other")).alias("node"), F.col("least").alias("other"))
-            .where("node != other")
-            .distinct()
-            .checkpoint()
-        )
-        now = links.agg(F.count("*"), F.sum(F.xxhash64("node", "other").cast("decimal(38,0)"))).first()
-        if now == before:
-            return links.withColumnRenamed("other", "component")
-        before = now
+        links = small.select(F.explode(F.array("node", "other")).alias("node"), F.col("least").alias("other")).where("node != other").distinct()

@@ -26,11 +26,15 @@ RULES = [
     ("n_symbols", "n_words", 0.02, 0.2),
     ("n_shouts", "n_words", 0.02, 0.3),
     ("n_upper", "n_letters", 0.1, 0.4),
-    ("n_repeat_words", "n_words", 0.1, 0.4),
-    ("n_dup_lines", "n_lines", 0.05, 0.4),
+    ("n_others", "word_chars", 0.08, 0.15),
+    ("n_repeat_words", "n_words", 0.1, 0.45),
     ("n_digits", "word_chars", 0.05, 0.25),
     ("word_chars", "n_words", 9.0, 14.0),
 ]
+# Bad texts are of several kinds, which different rules catch, so other votes than one for bad say little about a text.
+# Every rule is taken to catch a share of bad texts within these bounds, and to accuse good ones so many times less often.
+CAUGHT, LEAST_RATIO = (0.1, 0.2), 50.0
+
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _ANSWER = StructType([*(StructField(c, LongType()) for c in COUNTS), StructField("votes", IntegerType())])
 
@@ -71,6 +75,10 @@ def posteriors(counts: dict[int, int], rounds: int = 200, prior: float = 0.8) ->
             for side, share in enumerate((good, 1 - good)):
                 votes_for = np.bincount(patterns[:, r], weight * share, 3) + start[side]
                 chance[r, side] = votes_for / votes_for.sum()
+            caught = min(max(chance[r, 1, BAD], CAUGHT[0]), CAUGHT[1])
+            chance[r, 0, BAD] = min(chance[r, 0, BAD], caught / LEAST_RATIO)
+            other = chance[r, 0, [GOOD, ABSTAIN]] / chance[r, 0, [GOOD, ABSTAIN]].sum()
+            chance[r, 1, [GOOD, ABSTAIN]], chance[r, 1, BAD] = other * (1 - caught), caught
         prior = (weight @ good + 0.8) / (weight.sum() + 1)
         prior = min(max(prior, 0.01), 0.99)
     return dict(zip(number.tolist(), good.tolist()))
@@ -89,11 +97,8 @@ def judge_quality(docs: DataFrame, text: str = "text", least: float = 0.5) -> Da
     docs = docs.withColumn("quality", _signals(F.col(text).cast("string")))
     seen = docs.groupBy("quality.votes").count().collect()  # at most 3 ** len(RULES) rows
     good = posteriors({r["votes"]: r["count"] for r in seen})
-    rows = docs.sparkSession.createDataFrame(sorted(good.items()), "votes int, good double")
+    table = F.array(*(F.lit(good[n]) for n in range(3 ** len(RULES))))
     q = F.col("quality")
     failed = (q["n_words"] < 50) | (100 * q["n_repeat_words"] > 50 * q["n_words"])
-    return (
-        docs.join(F.broadcast(rows.withColumnRenamed("votes", "_pattern").withColumnRenamed("good", "_good")), q["votes"] == F.col("_pattern"))
-        .withColumn("quality", q.withField("good", F.col("_good")).withField("base_failed", failed).withField("kept", ~failed & (F.col("_good") >= least)))
-        .drop("_pattern", "_good")
-    )
+    chance = F.element_at(table, q["votes"] + 1)
+    return docs.withColumn("quality", q.withField("good", chance).withField("base_failed", failed).withField("kept", ~failed & (chance >= least)))

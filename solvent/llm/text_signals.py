@@ -44,7 +44,8 @@ def structure(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
 
     n_words, word_chars (characters inside words), n_symbols, n_lines and n_dup_lines (lines that hold a
     word, and those of them that equal an earlier one), n_repeat_words (words inside a run of three that
-    occurs twice or more in the text), n_new_words (distinct words), and characters by kind.
+    occurs twice or more in the text), n_new_words (distinct words), and characters by kind;
+    n_others are characters inside words that are no letters.
     """
     word = ~ta.IS_SPACE[data]
     starts, ends, counts = ta.spans(word, offsets)
@@ -72,7 +73,8 @@ def structure(data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
         "n_dup_lines": np.bincount(line_owner[again], minlength=len(counts)),
         "n_repeat_words": _per_row(inside[: len(hashes)], rows_at),
         "n_new_words": _per_row(~old, rows_at),
-        "n_letters": _per_row(_LETTERS[data], offsets),
+        "n_letters": _per_row(_LETTERS[data] & _FIRST_BYTES[data], offsets),
+        "n_others": _per_row(word & _FIRST_BYTES[data] & ~_LETTERS[data], offsets),
         "n_upper": _per_row(_UPPER[data], offsets),
         "n_digits": _per_row(_DIGITS[data], offsets),
         "n_stops": _per_row(_STOPS[data], offsets),
