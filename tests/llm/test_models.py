@@ -32,9 +32,10 @@ def test_quality_counts_as_by_hand(spark):
         assert not (q.kept and q.base_failed)
 
 
-def test_rules_outvote_one_that_errs():
-    good = posteriors({0: 800, 3**6: 100, 3**6 + 3**5 + 3**4: 100})  # one bad vote, three bad votes
-    assert good[0] > 0.9 and good[3**6 + 3**5 + 3**4] < 0.5
+def test_accused_texts_of_every_kind_are_told_apart():
+    one, other, both = 3**6, 3**2, 3**6 + 3**2  # votes for bad by one rule, by another, and by both
+    good = posteriors({0: 880, one: 50, other: 50, both: 20})
+    assert good[0] > 0.8 and good[one] < 0.5 and good[other] < 0.5 and good[both] < min(good[one], good[other])
 
 
 def test_classifiers_on_made_up_classes(spark):
