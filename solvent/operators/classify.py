@@ -279,6 +279,14 @@ CODE_SOURCES = {
 }
 
 
+def checked_codes(df: DataFrame, country_group: DataFrame, product_info: DataFrame) -> DataFrame:
+    """The codes whose '#' is an error, and the domestic flag; the product master is joined once."""
+    df = _with_master_group(domestic_foreign(business_type(df)), product_info)
+    df = df.withColumn("PDGR_CD", _product_group_rule(F.col("PDC_CD"), F.col(_MASTER)))
+    df = df.withColumn("BOZ_CD", _line_rule(F.col("PDC_CD"), F.col(_MASTER), F.col("DMFR_DVCD"))).drop(_MASTER)
+    return country_category(df, country_group)
+
+
 def classify_exposure(df: DataFrame, country_group: DataFrame, product_info: DataFrame,
                       reinsurer_alias: DataFrame, reinsurer_grade: DataFrame) -> DataFrame:
     """Every general reporting code of each premium row, in one pass.
@@ -287,12 +295,7 @@ def classify_exposure(df: DataFrame, country_group: DataFrame, product_info: Dat
     key; the product master is joined once and feeds both product group and line.
     Input columns pass through; unmapped codes stay '#'.
     """
-    df = proportional_flag(domestic_foreign(business_type(df)))
-    df = _with_master_group(df, product_info)
-    df = df.withColumn("PDGR_CD", _product_group_rule(F.col("PDC_CD"), F.col(_MASTER)))
-    df = df.withColumn("BOZ_CD", _line_rule(F.col("PDC_CD"), F.col(_MASTER), F.col("DMFR_DVCD"))).drop(_MASTER)
-    df = country_category(df, country_group)
-    df = reinsurer_code(df, reinsurer_alias)
+    df = reinsurer_code(proportional_flag(checked_codes(df, country_group, product_info)), reinsurer_alias)
     return _with_grades(df, reinsurer_alias, reinsurer_grade, ("CRD_GRD", "KICS_CRD_GRD"))
 
 

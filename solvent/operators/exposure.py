@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from solvent.functions import codes as K
 from solvent.operators import classify
+from solvent.operators.rows import drop_copies
 
 SUMMARY_CODES = ["CLS_YM", "RRNR_DVCD", "DMFR_DVCD", "P_NP_DVCD", "CNTR_CATG_CD", "PDGR_CD", "BOZ_CD"]
 
@@ -31,6 +33,19 @@ def motor_exposure_summary(classified_motor: DataFrame) -> DataFrame:
     return premium_totals(classified_motor, ["CLS_YM", "PDGR_CD", "BOZ_CD"], ["ELP_PRM_AMT", "UPRM_AMT"])
 
 
+def premium_by_line(premium: DataFrame, product_info: DataFrame) -> DataFrame:
+    """Premium totals by closing month, line of business, proportional flag and kind of business.
+
+    RRNR_DVCD is '03' for every row ceded to a reinsurer, else the row's business type, so each row counts
+    in exactly one kind. Unmapped codes form groups of their own.
+    """
+    coded = classify.line_of_business(classify.proportional_flag(premium), product_info)
+    kind = F.when(F.col("T02_RN_RINSC_CD").isNotNull(), K.CEDED).otherwise(F.col("RRNR_DVCD"))
+    keys = ["CLS_YM", "BOZ_CD", "P_NP_DVCD", "RRNR_DVCD"]
+    rows = drop_copies(coded.withColumn("RRNR_DVCD", kind).select("RCV_SEQ", *keys, "ELP_PRM_AMT", "UPRM_AMT"))
+    return premium_totals(rows, keys, ["ELP_PRM_AMT", "UPRM_AMT"])
+
+
 def ceded_exposure_by_grade(graded: DataFrame) -> DataFrame:
     """Unearned premium of ceded rows by month, canonical reinsurer and both grades."""
     ceded = graded.where(F.col("T02_RN_RINSC_CD").isNotNull())
@@ -63,18 +78,12 @@ def ceded_default_loss(graded_ceded: DataFrame, default_table: DataFrame) -> Dat
     grade first (a partial aggregation, so only one row per group meets the rates),
     and each group takes the premium-basis loss rate of its group and grade in
     every scenario of the same closing: DEFAULT_LOSS = UPRM_AMT * LOSS_ADJ_RATE_PRM.
-    Only closings where some group finds a rate are reported; a group there without a rate
-    (such as a product group without default adjustment, or '#') keeps one row
-    with NULL scenario, rate and loss.
+    A group without a rate (a closing without factor tables, a product group without default
+    adjustment, or '#') keeps one row with NULL scenario, rate and loss.
     """
     groups = premium_totals(graded_ceded, ["CLS_YM", "PDGR_CD", "CRD_GRD"], ["UPRM_AMT"])
     rates = default_table.select("CLS_YM", "PDGR_CD", "CRD_GRD", "KICS_SCEN_NO", "LOSS_ADJ_RATE_PRM")
     joined = groups.join(rates, ["CLS_YM", "PDGR_CD", "CRD_GRD"], "left")
-    # A closing is valued when any of its groups found a rate. The window runs over
-    # the joined group rows (closings x groups x grades x scenarios), which stay
-    # small, and spares a second evaluation of the rate table.
-    valued = F.max(F.col("KICS_SCEN_NO").isNotNull()).over(Window.partitionBy("CLS_YM"))
-    joined = joined.withColumn("__VALUED", valued).where(F.col("__VALUED"))
     return joined.select(
         "CLS_YM", "PDGR_CD", "CRD_GRD", "KICS_SCEN_NO", "ROW_COUNT", "UPRM_AMT", "LOSS_ADJ_RATE_PRM",
         (F.col("UPRM_AMT") * F.col("LOSS_ADJ_RATE_PRM")).alias("DEFAULT_LOSS"),

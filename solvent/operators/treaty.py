@@ -33,6 +33,7 @@ from solvent.functions.commission import banded_commission_rate, banded_years, l
 from solvent.functions.lookups import single_valued
 from solvent.functions.numeric import nan_to_null
 from solvent.functions.scenarios import normal_score_array
+from solvent.operators import classify
 from solvent.operators.classify import treaty_group_of
 from solvent.operators.rows import drop_copies
 from solvent.sources.tables import require_columns
@@ -281,3 +282,22 @@ def scenarios(lines: DataFrame, rate_of: RateFn, count: int = K.SCENARIO_COUNT)
         F.col("__Y").alias("CEDED_LR"),
         F.col("__O").alias("NET_OUTGO"),
     )
+
+
+def sliding_treaty_mix(treaty_position: DataFrame, commission_terms: DataFrame, premium: DataFrame) -> DataFrame:
+    """Sliding-scale treaties with non-proportional premium: counts and earned premium of both parts.
+
+    A general treaty slides if its group has commission terms for its year. Premium rows belong to it by treaty
+    code and year, over all closings; direct business counts in neither part.
+    """
+    treaty = ["RRNR_TTY_CD", "TTY_YR"]
+    general = classify.treaty_group(treaty_position.where(F.col("LINE_KIND") == K.GENERAL)).select(*treaty, "TTY_CD_GRP").distinct()
+    sliding = general.join(commission_terms, ["TTY_CD_GRP", "TTY_YR"], "left_semi")
+    rows = drop_copies(classify.proportional_flag(premium).select("RCV_SEQ", *treaty, "P_NP_DVCD", "ELP_PRM_AMT"))
+    parts = []
+    for code in (K.PROPORTIONAL, K.NON_PROPORTIONAL):
+        own = F.col("P_NP_DVCD") == code
+        parts.append(F.count_if(own).alias(f"{code}_ROW_COUNT"))
+        parts.append(F.sum(F.when(own, F.col("ELP_PRM_AMT")).otherwise(0.0)).alias(f"{code}_ELP_PRM_AMT"))
+    totals = rows.groupBy(*treaty).agg(*parts).where(F.col(f"{K.NON_PROPORTIONAL}_ROW_COUNT") > 0)
+    return sliding.join(totals, treaty).select(*treaty, "TTY_CD_GRP", *totals.columns[2:])

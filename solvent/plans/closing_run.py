@@ -7,11 +7,13 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from solvent.plans.exposure_jobs import classify_exposure_job, classify_motor_exposure_job
 from solvent.plans.quality_job import run_quality_report
 from solvent.plans.treaty_jobs import treaty_risk_job, treaty_risk_motor_job
 from solvent.plans.valuation_job import factor_tables_names, valuation_factor_job
+from solvent.plans.writing import read_by_month
 
 PUBLISHED = {
     "quality_report": "quality/quality_report",
@@ -28,6 +30,15 @@ PUBLISHED = {
 }
 
 
+BY_MONTH = {"classified_exposure", "exposure_quarantine", "classified_motor_exposure", "valuation_factors", *factor_tables_names()}
+_MONTH = StructType([StructField("CLS_YM", StringType())])
+
+
+def _published(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """A published table's rows, to be counted. The declared schema lets tables without rows be read."""
+    return read_by_month(spark, path, _MONTH) if name in BY_MONTH else spark.read.schema(_MONTH).parquet(path)
+
+
 def valuation_run(spark: SparkSession, data_dir: str, output_dir: str, strict: bool = False) -> DataFrame:
     """Run every job of one closing over the inputs in `data_dir`.
 
@@ -53,7 +64,7 @@ def valuation_run(spark: SparkSession, data_dir: str, output_dir: str, strict: b
         for future in running:
             future.result()
     counts = [
-        spark.read.parquet(f"{out}/{path}").groupBy().count().select(
+        _published(spark, name, f"{out}/{path}").groupBy().count().select(
             F.lit(name).alias("OUTPUT"), F.lit(f"{out}/{path}").alias("PATH"), F.col("count").alias("ROW_COUNT")
         )
         for name, path in PUBLISHED.items()

@@ -1,7 +1,7 @@
 """Exposure classification jobs: read extracts, drop repeats, classify, publish.
 
-The classified table is partitioned by closing month and written with dynamic
-partition overwrite, so rerunning a month replaces exactly that month's rows.
+Tables are partitioned by closing month. A run replaces every month it covers, in the
+classified table and in the quarantine, also where a month now has no rows.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from solvent.operators import classify, quality
 from solvent.operators.rows import drop_copies
-from solvent.plans.writing import publish_by_month, write_by_month, write_replacing
+from solvent.plans.writing import closing_months, publish_by_month, write_by_month, write_replacing
 from solvent.sources.tables import InputTables
 
 GENERAL_LOOKUPS = ("country_group", "product_info", "reinsurer_alias", "reinsurer_grade")
@@ -57,10 +57,11 @@ def classify_exposure_job(spark: SparkSession, data_dir: str, output_dir: str,
     # lookups and before its copy removal: the quarantine pass shuffles only the
     # few failing rows, and no full intermediate copy of the table is written.
     rows = classified_premium(t, months)
+    months = months or closing_months(t["unearned_premium"])
     quarantined = drop_copies(rows.where(F.col("FAILED_CODES") != ""))
-    write_by_month(quarantined, f"{out}/quarantine")
+    write_by_month(quarantined, f"{out}/quarantine", months)
     passed = drop_copies(rows.where(F.col("FAILED_CODES") == "").select(*classify.CLASSIFIED_COLUMNS))
-    return publish_by_month(passed, f"{out}/classified_exposure")
+    return publish_by_month(passed, f"{out}/classified_exposure", months)
 
 
 def classify_motor_exposure_job(spark: SparkSession, data_dir: str, output_dir: str,
@@ -78,4 +79,5 @@ def classify_motor_exposure_job(spark: SparkSession, data_dir: str, output_dir:
     )
     premium = _select_months(t["motor_premium"], months)
     lined = classify.line_of_business_motor(premium, t["motor_line_info"])
-    return publish_by_month(drop_copies(lined.select(*MOTOR_COLUMNS)), f"{out}/classified_motor_exposure")
+    rows = drop_copies(lined.select(*MOTOR_COLUMNS))
+    return publish_by_month(rows, f"{out}/classified_motor_exposure", months or closing_months(premium))

@@ -1,11 +1,10 @@
-"""Incremental loading of classified exposure: merge batches by row number.
-
-The target is a parquet table partitioned by closing month. A batch is merged by
-replacing, in the months it touches, every target row whose RCV_SEQ it carries and
-adding the rest; rows of other months are not rewritten. Merging is idempotent, so
-a batch processed twice (after a restart) changes nothing. Progress (the load
-stamp up to which batches are merged) is appended to `<target>/_progress`, a
-hidden folder Spark skips when reading the table.
+"""Incremental loading of classified exposure: add batches, let the newest row of a key win.
+
+Every batch is written once, into its own partition of the target, and no stored row is touched. Reading
+takes the row of the newest batch for each RCV_SEQ, so corrections replace rows (in another closing month
+too), repeats land once, and a batch that is written again after a stop changes nothing. Progress (the load
+stamp up to which batches are complete) is appended to `<target>/_progress`, a hidden folder that
+Spark skips when reading the table. `compact_classified` writes the current rows to a fresh target.
 """
 
 from __future__ import annotations
@@ -15,49 +14,36 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType, TimestampType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from solvent.operators import classify
 from solvent.operators.rows import drop_copies
-from solvent.plans.writing import ensure_checkpoint_dir, write_by_month
 from solvent.sources.tables import InputTables
 
+LOAD = "LOAD_NO"
 PROGRESS_SCHEMA = StructType([StructField("LOADED_UNTIL", TimestampType(), False)])
+_KINDS = {"RCV_SEQ": LongType(), "ELP_PRM_AMT": DoubleType(), "UPRM_AMT": DoubleType()}
+CLASSIFIED_SCHEMA = StructType([StructField(c, _KINDS.get(c, StringType())) for c in classify.CLASSIFIED_COLUMNS])
 
 
-def _existing(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
-    """The table at `path` (with `schema`, keeping its column types), or None if absent."""
-    try:
-        return (spark.read if schema is None else spark.read.schema(schema)).parquet(path)
-    except AnalysisException:
-        return None
-
+def add_load(classified: DataFrame, target: str, load: int) -> None:
+    """Write a batch of classified rows as load number `load`; higher numbers win."""
+    rows = drop_copies(classified.select(*classify.CLASSIFIED_COLUMNS))
+    rows.withColumn(LOAD, F.lit(load).cast("long")).write.mode("append").partitionBy(LOAD).parquet(target)
 
-def merge_by_key(spark: SparkSession, batch: DataFrame, target: str, key: str = "RCV_SEQ",
-                 month: str = "CLS_YM") -> None:
-    """Merge `batch` into the month-partitioned table at `target` by `key`.
 
-    Only the months present in the batch are read (a semi-join on the partition
-    column lets Spark prune the others) and rewritten. The merged months are
-    materialised in the shared checkpoint folder before their partitions are
-    replaced, since they are read from the very files being overwritten.
-    """
-    ensure_checkpoint_dir(spark)
-    rows = drop_copies(batch)
-    current = _existing(spark, target, rows.schema)
-    if current is None:
-        merged = rows
-    else:
-        touched = current.select(*rows.columns).join(rows.select(month).distinct(), month, "left_semi")
-        kept = touched.join(rows.select(key), key, "left_anti")
-        merged = kept.unionByName(rows)
-    write_by_month(merged.checkpoint(), target, month)
+def read_classified(spark: SparkSession, target: str) -> DataFrame:
+    """The classified table at `target`: the newest row of each RCV_SEQ."""
+    stored = spark.read.schema(StructType([*CLASSIFIED_SCHEMA.fields, StructField(LOAD, LongType())])).parquet(target)
+    newest = stored.groupBy("RCV_SEQ").agg(F.max(F.struct(LOAD, *classify.CLASSIFIED_COLUMNS)).alias("row"))
+    return newest.select(*(F.col(f"row.{c}").alias(c) for c in classify.CLASSIFIED_COLUMNS))
 
 
 def loaded_until(spark: SparkSession, target: str) -> dt.datetime | None:
-    """The load stamp up to which batches are merged, or None before the first."""
-    progress = _existing(spark, f"{target.rstrip('/')}/_progress")
-    if progress is None:
+    """The load stamp up to which batches are complete, or None before the first."""
+    try:
+        progress = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{target.rstrip('/')}/_progress")
+    except AnalysisException:
         return None
     return progress.agg(F.max("LOADED_UNTIL")).first()[0]
 
@@ -69,36 +55,33 @@ def record_progress(spark: SparkSession, target: str, until: dt.datetime) -> Non
 
 
 def upsert_classified_exposure(spark: SparkSession, data_dir: str, target: str,
-                               batch_span: dt.timedelta = dt.timedelta(days=365)) -> DataFrame:
-    """Classify premium rows batch by batch of LOAD_TS and merge them into `target`.
-
-    Batches are consecutive LOAD_TS intervals of `batch_span`, starting after the
-    recorded progress, so a restarted run resumes where the last one stopped; late
-    rows (loaded long after their closing month) land in their own month's
-    partition. Returns the target table, equal to the classification of the whole
-    input: one row per RCV_SEQ, unmapped codes kept as '#'.
+                               batch_span: dt.timedelta | None = None) -> DataFrame:
+    """Classify the premium rows loaded since the last run and add them to `target`.
+
+    All new rows make one batch, or one for each `batch_span` of LOAD_TS; each is scanned and written once. A
+    restarted run resumes after the recorded progress. Returns the target table, equal to the
+    classification of the whole input: one row per RCV_SEQ, unmapped codes kept as '#'.
     """
     t = InputTables(spark, data_dir)
     premium = t["unearned_premium"]
     first, last = premium.agg(F.min("LOAD_TS"), F.max("LOAD_TS")).first()
-    done = loaded_until(spark, target)
-    if first is not None:
-        low = done if done is not None else first - dt.timedelta(microseconds=1)
-        while low < last:
-            high = min(low + batch_span, last)
-            batch = premium.where((F.col("LOAD_TS") > F.lit(low)) & (F.col("LOAD_TS") <= F.lit(high)))
-            classified = classify.classify_exposure(
-                batch, t["country_group"], t["product_info"], t["reinsurer_alias"], t["reinsurer_grade"]
-            )
-            merge_by_key(spark, classified.select(*classify.CLASSIFIED_COLUMNS), target)
-            record_progress(spark, target, high)
-            low = high
+    low = loaded_until(spark, target) or (first and first - dt.timedelta(microseconds=1))
+    while last is not None and low < last:
+        high = min(low + batch_span, last) if batch_span else last
+        batch = premium.where((F.col("LOAD_TS") > F.lit(low)) & (F.col("LOAD_TS") <= F.lit(high)))
+        classified = classify.classify_exposure(
+            batch, t["country_group"], t["product_info"], t["reinsurer_alias"], t["reinsurer_grade"]
+        )
+        add_load(classified, target, int(high.timestamp() * 1_000_000))
+        record_progress(spark, target, high)
+        low = high
     return read_classified(spark, target)
 
 
-def read_classified(spark: SparkSession, target: str) -> DataFrame:
-    """The classified table at `target`, closing month kept as text."""
-    stored = spark.read.parquet(target)
-    return stored.select(
-        *[F.col(c).cast("string") if c == "CLS_YM" else F.col(c) for c in classify.CLASSIFIED_COLUMNS]
-    )
+def compact_classified(spark: SparkSession, target: str, compacted: str) -> DataFrame:
+    """Write the current rows of `target` as the first load of the new table `compacted`, progress included."""
+    add_load(read_classified(spark, target), compacted, 0)
+    until = loaded_until(spark, target)
+    if until is not None:
+        record_progress(spark, compacted, until)
+    return read_classified(spark, compacted)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from solvent.functions import codes as K
 from solvent.operators import development, quality, valuation
-from solvent.plans.writing import ensure_checkpoint_dir, publish_by_month, write_replacing
+from solvent.plans.writing import closing_months, ensure_checkpoint_dir, publish_by_month, write_replacing
 from solvent.sources.tables import InputTables
 
 LONG_COLUMNS = ["CLS_YM", "KICS_SCEN_NO", "LINE_KIND", "SEG_CD", "CRD_GRD", "MEASURE", "VALUE"]
@@ -58,7 +58,8 @@ def valuation_factor_job(spark: SparkSession, data_dir: str, output_dir: str) ->
     Reads development, spot and default curves with declared schemas. Segments
     failing the horizon check and curve points valuation needs but lacks are
     written to `valuation_checks`. Factor tables are partitioned by closing month,
-    so rerunning a closing replaces its tables. Returns the long table.
+    and the closings in the development table replace their earlier rows, segments that have become
+    invalid included. Returns the long table.
     """
     ensure_checkpoint_dir(spark)
     t = InputTables(spark, data_dir)
@@ -74,8 +75,10 @@ def valuation_factor_job(spark: SparkSession, data_dir: str, output_dir: str) ->
     ).unionByName(quality.findings("curve_gaps", F.col("CURVE"), F.concat_ws("|", "KEY_1", "KEY_2"), gaps))
     write_replacing(checks, f"{out}/valuation_checks")
     tables = factor_tables(t, patterns)
-    published = {name: publish_by_month(table, f"{out}/{name}") for name, table in tables.items()}
-    return publish_by_month(long_factors(published).select(*LONG_COLUMNS), f"{out}/valuation_factors")
+    closings = closing_months(dev)
+    published = {name: publish_by_month(table, f"{out}/{name}", closings) for name, table in tables.items()}
+    own = {name: table.where(F.col("CLS_YM").isin(*closings)) for name, table in published.items()}
+    return publish_by_month(long_factors(own).select(*LONG_COLUMNS), f"{out}/valuation_factors", closings)
 
 
 def factor_tables_names() -> list[str]:

@@ -15,7 +15,7 @@ from solvent.operators import classify, development, exposure, quality, treaty,
 from solvent.operators.rows import drop_copies
 from solvent.plans import closing_run, exposure_jobs, quality_job, treaty_jobs, upsert, valuation_job
 from solvent.session import run_folder
-from solvent.sources.tables import InputTables
+from solvent.sources.tables import InputTables, table_path
 from solvent.streaming import exposure_stream
 
 
@@ -292,6 +292,18 @@ def default_adjustment_table_motor(spark: SparkSession, data_dir: str) -> DataFr
     return _default_table(spark, data_dir, K.MOTOR)
 
 
+def premium_exposure_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earned and unearned premium by closing, line and proportional flag: direct, assumed and ceded."""
+    t = _tables(spark, data_dir)
+    return exposure.premium_by_line(t["unearned_premium"], t["product_info"])
+
+
+def sliding_treaty_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sliding-scale treaties that also carry non-proportional business, with both premium parts."""
+    t = _tables(spark, data_dir)
+    return treaty.sliding_treaty_mix(t["treaty_position"], t["commission_terms"], t["unearned_premium"])
+
+
 def ceded_default_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default loss on the ceded premium reserve by closing, product group, grade and scenario."""
     t = _tables(spark, data_dir)
@@ -390,9 +402,7 @@ def repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def unmapped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Premium and treaty rows that a classification rule could not map."""
     t = _tables(spark, data_dir)
-    premium = quality.unmapped_premium_rows(
-        t["unearned_premium"], t["country_group"], t["product_info"], t["reinsurer_alias"], t["reinsurer_grade"]
-    )
+    premium = quality.unmapped_premium_rows(t["unearned_premium"], t["country_group"], t["product_info"])
     return premium.unionByName(quality.unmapped_treaty_rows(t["treaty_position"]))
 
 
@@ -432,8 +442,7 @@ def exposure_stream_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     """Classify premium extract files as a stream, merging each micro-batch by row number."""
     run = run_folder(spark, "exposure_stream_classify")
     return exposure_stream.run_until_caught_up(
-        spark, data_dir, data_dir, f"{run}/classified_exposure", f"{run}/_stream_checkpoint",
-        file_pattern="unearned_premium*.parquet",
+        spark, table_path(data_dir, "unearned_premium"), data_dir, f"{run}/classified_exposure", f"{run}/_stream_checkpoint",
     )
 
 

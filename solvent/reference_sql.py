@@ -493,11 +493,31 @@ WHERE NOT EXISTS (SELECT 1 FROM forward_pd f WHERE f.GRADE = g.GRADE AND f.YEAR
 CEDED_DEFAULT_LOSS_SQL = f"""WITH {CLASSIFIED_CTE},
 g AS (SELECT CLS_YM, PDGR_CD, CRD_GRD, count(*) AS ROW_COUNT, sum(UPRM_AMT) AS UPRM_AMT
       FROM classified WHERE T02_RN_RINSC_CD IS NOT NULL GROUP BY CLS_YM, PDGR_CD, CRD_GRD),
-r AS ({DEFAULT_ADJUSTMENT_TABLE_SQL}),
-j AS (SELECT g.CLS_YM, g.PDGR_CD, g.CRD_GRD, r.KICS_SCEN_NO, g.ROW_COUNT, g.UPRM_AMT, r.LOSS_ADJ_RATE_PRM,
-             g.UPRM_AMT * r.LOSS_ADJ_RATE_PRM AS DEFAULT_LOSS
-      FROM g LEFT JOIN r ON g.CLS_YM = r.CLS_YM AND g.PDGR_CD = r.PDGR_CD AND g.CRD_GRD = r.CRD_GRD)
-SELECT * FROM j WHERE CLS_YM IN (SELECT CLS_YM FROM j WHERE KICS_SCEN_NO IS NOT NULL)"""
+r AS ({DEFAULT_ADJUSTMENT_TABLE_SQL})
+SELECT g.CLS_YM, g.PDGR_CD, g.CRD_GRD, r.KICS_SCEN_NO, g.ROW_COUNT, g.UPRM_AMT, r.LOSS_ADJ_RATE_PRM,
+       g.UPRM_AMT * r.LOSS_ADJ_RATE_PRM AS DEFAULT_LOSS
+FROM g LEFT JOIN r ON g.CLS_YM = r.CLS_YM AND g.PDGR_CD = r.PDGR_CD AND g.CRD_GRD = r.CRD_GRD"""
+
+PREMIUM_EXPOSURE_BY_LINE_SQL = f"""WITH {CLASSIFIED_CTE},
+rows_by_kind AS (SELECT CLS_YM, BOZ_CD, P_NP_DVCD, ELP_PRM_AMT, UPRM_AMT,
+                        CASE WHEN T02_RN_RINSC_CD IS NOT NULL THEN '03' ELSE RRNR_DVCD END AS KIND
+                 FROM classified)
+SELECT CLS_YM, BOZ_CD, P_NP_DVCD, KIND AS RRNR_DVCD, count(*) AS ROW_COUNT, sum(ELP_PRM_AMT) AS ELP_PRM_AMT,
+       sum(UPRM_AMT) AS UPRM_AMT
+FROM rows_by_kind GROUP BY ALL"""
+
+SLIDING_TREATY_MIX_SQL = f"""WITH {CLASSIFIED_CTE},
+named AS (SELECT DISTINCT RRNR_TTY_CD, TTY_YR, {_treaty_group('TTY_CD_NM')} AS TTY_CD_GRP
+          FROM treaty_position WHERE LINE_KIND = '일반'),
+sliding AS (SELECT * FROM named n WHERE EXISTS (
+              SELECT 1 FROM commission_terms c WHERE c.TTY_CD_GRP = n.TTY_CD_GRP AND c.TTY_YR = n.TTY_YR))
+SELECT s.RRNR_TTY_CD, s.TTY_YR, s.TTY_CD_GRP,
+       count(*) FILTER (c.P_NP_DVCD = 'P') AS P_ROW_COUNT,
+       coalesce(sum(c.ELP_PRM_AMT) FILTER (c.P_NP_DVCD = 'P'), 0.0) AS P_ELP_PRM_AMT,
+       count(*) FILTER (c.P_NP_DVCD = 'N') AS N_ROW_COUNT,
+       sum(c.ELP_PRM_AMT) FILTER (c.P_NP_DVCD = 'N') AS N_ELP_PRM_AMT
+FROM sliding s JOIN classified c ON c.RRNR_TTY_CD = s.RRNR_TTY_CD AND c.TTY_YR = s.TTY_YR
+GROUP BY ALL HAVING count(*) FILTER (c.P_NP_DVCD = 'N') > 0"""
 
 
 # ------------------------------------------------------------------ jobs
@@ -549,6 +569,8 @@ REFERENCE_SQL: dict[str, str] = {
     "motor_exposure_summary": MOTOR_EXPOSURE_SUMMARY_SQL,
     "ceded_exposure_by_grade": CEDED_EXPOSURE_BY_GRADE_SQL,
     "ceded_default_loss": CEDED_DEFAULT_LOSS_SQL,
+    "premium_exposure_by_line": PREMIUM_EXPOSURE_BY_LINE_SQL,
+    "sliding_treaty_mix": SLIDING_TREATY_MIX_SQL,
     "reinsurer_dimension": REINSURER_DIMENSION_SQL,
     "payment_pattern": PAYMENT_PATTERN_SQL,
     "payment_pattern_motor": PAYMENT_PATTERN_MOTOR_SQL,

@@ -48,8 +48,8 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
-def read_table(spark: SparkSession, path: str, table: str, strict: bool = True) -> DataFrame:
-    """Read `table` at `path` with its declared schema.
+def stored_schema(spark: SparkSession, path: str, table: str, strict: bool = True) -> StructType:
+    """The declared schema of `table`, as far as the files at `path` have its columns.
 
     The file footer is consulted only to learn which declared (or alternative)
     columns exist, so that an absent column is reported instead of silently read
@@ -66,7 +66,12 @@ def read_table(spark: SparkSession, path: str, table: str, strict: bool = True)
         for name in ALTERNATIVE_COLUMNS.get(table, {}).get(field.name, (field.name,)):
             if name in found:
                 fields.append(StructField(name, field.dataType, True))
-    return spark.read.schema(StructType(fields)).parquet(path)
+    return StructType(fields)
+
+
+def read_table(spark: SparkSession, path: str, table: str, strict: bool = True) -> DataFrame:
+    """Read `table` at `path` with its declared schema (see `stored_schema`)."""
+    return spark.read.schema(stored_schema(spark, path, table, strict)).parquet(path)
 
 
 class InputTables:

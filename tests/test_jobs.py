@@ -5,17 +5,23 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from solvent import queries
 from solvent.functions.commission import banded_years
 from solvent.operators import classify
-from solvent.plans import exposure_jobs, quality_job, treaty_jobs, upsert
+from solvent.plans import exposure_jobs, quality_job, treaty_jobs, upsert, valuation_job
 from solvent.plans.closing_run import valuation_run
+from solvent.plans.writing import read_by_month
 from solvent.session import run_folder
-from solvent.sources.tables import InputTables, MissingColumnsError
+from solvent.sources.schemas import SCHEMAS
+from solvent.sources.tables import InputTables, MissingColumnsError, table_path
 from solvent.streaming import exposure_stream
 
+QUARANTINE = StructType([StructField("RCV_SEQ", LongType()), StructField("CLS_YM", StringType()), StructField("FAILED_CODES", StringType())])
+
 
 def _rows(df, key):
     return sorted(tuple(r) for r in df.orderBy(*key).collect())
@@ -29,7 +35,7 @@ def odd(data_root):
 def test_exposure_job_splits_rows_between_result_and_quarantine(spark, odd):
     out = run_folder(spark, "test_exposure_job")
     result = exposure_jobs.classify_exposure_job(spark, odd, out)
-    quarantine = spark.read.parquet(f"{out}/quarantine")
+    quarantine = read_by_month(spark, f"{out}/quarantine", QUARANTINE)
     distinct_keys = InputTables(spark, odd)["unearned_premium"].select("RCV_SEQ").distinct().count()
     assert result.count() + quarantine.count() == distinct_keys
     assert result.select("RCV_SEQ").distinct().count() == result.count()
@@ -43,10 +49,45 @@ def test_exposure_job_rerun_of_a_month_replaces_it(spark, odd):
     first = _rows(exposure_jobs.classify_exposure_job(spark, odd, out), ["RCV_SEQ"])
     month = first[0][1]
     exposure_jobs.classify_exposure_job(spark, odd, out, months=[month])
-    again = upsert.read_classified(spark, f"{out}/classified_exposure")
+    again = read_by_month(spark, f"{out}/classified_exposure", upsert.CLASSIFIED_SCHEMA)
     assert _rows(again, ["RCV_SEQ"]) == first
 
 
+def _copy_inputs(spark, source, folder, changes):
+    """The input tables as folders of part files, some of them changed."""
+    for table in SCHEMAS:
+        df = spark.read.parquet(table_path(source, table))
+        changes.get(table, lambda x: x)(df).repartition(3).write.parquet(table_path(folder, table))
+    return folder
+
+
+def test_exposure_job_rerun_on_repaired_rows_empties_the_quarantine(spark, odd):
+    out, folder = run_folder(spark, "test_repaired"), run_folder(spark, "test_repaired_inputs")
+    exposure_jobs.classify_exposure_job(spark, odd, out)
+    bad = read_by_month(spark, f"{out}/quarantine", QUARANTINE).select("RCV_SEQ").distinct()
+    assert not bad.isEmpty()
+    _copy_inputs(spark, odd, folder, {"unearned_premium": lambda df: df.join(bad, "RCV_SEQ", "left_anti").union(
+        df.join(bad, "RCV_SEQ").withColumns({"PDC_CD": F.lit("10011"), "RRNR_DAT_DVCD": F.lit("01")}).select(*df.columns))})
+    result = exposure_jobs.classify_exposure_job(spark, folder, out)
+    assert read_by_month(spark, f"{out}/quarantine", QUARANTINE).count() == 0
+    assert result.count() == InputTables(spark, odd)["unearned_premium"].select("RCV_SEQ").distinct().count()
+    # Input without a single unmapped row is the normal case for a whole closing.
+    counts = {r["OUTPUT"]: r["ROW_COUNT"] for r in valuation_run(spark, folder, run_folder(spark, "test_clean")).collect()}
+    assert counts["exposure_quarantine"] == 0 and counts["classified_exposure"] == result.count()
+
+
+def test_factors_of_a_closing_that_became_invalid_are_gone(spark, odd):
+    out, folder = run_folder(spark, "test_factors"), run_folder(spark, "test_factor_inputs")
+    before = valuation_job.valuation_factor_job(spark, odd, out)
+    closing = before.agg(F.max("CLS_YM")).first()[0]
+    own = before.where(F.col("CLS_YM") != closing).count()
+    first_year = F.min("AY").over(Window.partitionBy("LINE_KIND", "SEG_CD"))
+    _copy_inputs(spark, odd, folder, {"claim_development": lambda df: df.where(F.col("CLS_YM") == closing).withColumn("x", first_year).where("AY != x").drop("x")})
+    after = valuation_job.valuation_factor_job(spark, folder, out)
+    assert after.where(F.col("CLS_YM") == closing).count() == 0
+    assert after.count() == own
+
+
 def test_motor_job_keeps_every_distinct_row(spark, odd):
     out = run_folder(spark, "test_motor_job")
     result = exposure_jobs.classify_motor_exposure_job(spark, odd, out)
@@ -85,37 +126,46 @@ def test_upsert_survives_a_stop_and_a_repeated_batch(spark, odd):
     target = f"{run_folder(spark, 'test_upsert')}/classified_exposure"
     t = InputTables(spark, odd)
     premium = t["unearned_premium"]
-    first, _ = premium.agg(F.min("LOAD_TS"), F.max("LOAD_TS")).first()
-    # Process one early batch by hand, twice, as a run that stopped after it would.
-    cut = first + dt.timedelta(days=200)
+    cut = premium.agg(F.min("LOAD_TS")).first()[0] + dt.timedelta(days=200)
     batch = premium.where(F.col("LOAD_TS") <= F.lit(cut))
     classified = classify.classify_exposure(
         batch, t["country_group"], t["product_info"], t["reinsurer_alias"], t["reinsurer_grade"]
-    ).select(*classify.CLASSIFIED_COLUMNS)
-    upsert.merge_by_key(spark, classified, target)
-    upsert.merge_by_key(spark, classified, target)
-    upsert.record_progress(spark, target, cut)
-    # The restarted run resumes after the recorded stamp and merges the rest.
+    )
+    # An early batch was half written, then written whole twice before its progress was recorded.
+    upsert.add_load(classified.where("RCV_SEQ % 2 = 0"), target, 1)
+    upsert.add_load(classified, target, 1)
+    upsert.add_load(classified, target, 1)
     result = upsert.upsert_classified_exposure(spark, odd, target, batch_span=dt.timedelta(days=400))
-    expected = queries.classified_exposure(spark, odd)
-    assert _rows(result, ["RCV_SEQ"]) == _rows(expected, ["RCV_SEQ"])
-    # Running again with nothing new changes nothing.
-    again = upsert.upsert_classified_exposure(spark, odd, target)
-    assert _rows(again, ["RCV_SEQ"]) == _rows(expected, ["RCV_SEQ"])
+    expected = _rows(queries.classified_exposure(spark, odd), ["RCV_SEQ"])
+    assert _rows(result, ["RCV_SEQ"]) == expected
+    # Running again with nothing new changes nothing, nor does compacting.
+    assert _rows(upsert.upsert_classified_exposure(spark, odd, target), ["RCV_SEQ"]) == expected
+    assert _rows(upsert.compact_classified(spark, target, f"{target}_compacted"), ["RCV_SEQ"]) == expected
+
 
+def test_a_corrected_closing_month_leaves_one_row(spark):
+    target = f"{run_folder(spark, 'test_correction')}/classified_exposure"
+    row = dict.fromkeys(classify.CLASSIFIED_COLUMNS, "x") | {"RCV_SEQ": 1, "ELP_PRM_AMT": 1.0, "UPRM_AMT": 2.0}
+    for load, month in ((1, "202412"), (2, "202411")):
+        made_up = spark.createDataFrame([tuple((row | {"CLS_YM": month}).values())], upsert.CLASSIFIED_SCHEMA)
+        upsert.add_load(made_up, target, load)
+    assert [r.CLS_YM for r in upsert.read_classified(spark, target).collect()] == ["202411"]
 
-def test_stream_restart_gives_the_same_table(spark, odd):
+
+def test_stream_takes_up_files_that_arrive_between_runs(spark, odd):
     run = run_folder(spark, "test_stream")
-    target, checkpoint = f"{run}/classified_exposure", f"{run}/_checkpoint"
-    first = exposure_stream.run_until_caught_up(
-        spark, odd, odd, target, checkpoint, file_pattern="unearned_premium*.parquet"
-    )
-    rows = _rows(first, ["RCV_SEQ"])
-    restarted = exposure_stream.run_until_caught_up(
-        spark, odd, odd, target, checkpoint, file_pattern="unearned_premium*.parquet"
-    )
-    assert _rows(restarted, ["RCV_SEQ"]) == rows
-    assert rows == _rows(queries.classified_exposure(spark, odd), ["RCV_SEQ"])
+    source, target, checkpoint = f"{run}/premium.parquet", f"{run}/classified_exposure", f"{run}/_checkpoint"
+    premium = spark.read.parquet(table_path(odd, "unearned_premium")).withColumnRenamed("RRNR_CTC_BZ_DVCD", "RRNR_DMFR_DVCD")
+    for part in (0, 1):
+        premium.where(F.col("RCV_SEQ") % 2 == part).repartition(3).write.mode("append").parquet(source)
+        result = exposure_stream.run_until_caught_up(spark, source, odd, target, checkpoint, files_per_batch=2)
+    expected = _rows(queries.classified_exposure(spark, odd), ["RCV_SEQ"])
+    assert _rows(result, ["RCV_SEQ"]) == expected
+    assert _rows(exposure_stream.run_until_caught_up(spark, source, odd, target, checkpoint), ["RCV_SEQ"]) == expected
+    lacking = f"{run}/lacking.parquet"
+    premium.drop("RRNR_DMFR_DVCD").limit(5).write.parquet(lacking)
+    with pytest.raises(MissingColumnsError):
+        exposure_stream.run_until_caught_up(spark, lacking, odd, f"{target}_2", f"{checkpoint}_2")
 
 
 def test_closing_run_publishes_what_each_report_returns(spark, odd):
@@ -148,9 +198,6 @@ def test_partitioning_has_no_effect(spark, odd, name):
 
 
 def test_quality_report_names_missing_columns_and_still_runs_other_checks(spark, odd):
-    from solvent.sources.schemas import SCHEMAS
-    from solvent.sources.tables import table_path
-
     # A copy of the odd tables in which the product master lacks its group column.
     folder = run_folder(spark, "test_missing_column_inputs")
     for table in SCHEMAS:
@@ -161,6 +208,7 @@ def test_quality_report_names_missing_columns_and_still_runs_other_checks(spark,
     report = quality_job.quality_findings(spark, folder)
     rows = {tuple(r) for r in report.collect()}
     assert ("missing_column", "product_info", "PDGR_CD") in rows
+    assert ("skipped_check", "unmapped premium rows", "product_info.PDGR_CD") in rows
     checks = {r[0] for r in rows}
     # Checks that do not read the product master still report their findings.
     assert {"duplicate_keys", "development_shape", "curve_gaps"} <= checks

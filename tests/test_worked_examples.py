@@ -279,9 +279,11 @@ def test_ceded_default_loss_sums_before_applying_rates(spark):
         "LOSS_ADJ_RATE_RSV double, LOSS_ADJ_RATE_PRM double",
     )
     got = sorted(
-        (r["PDGR_CD"], r["KICS_SCEN_NO"] or 0, r["ROW_COUNT"], r["UPRM_AMT"], r["DEFAULT_LOSS"])
-        for r in exposure.ceded_default_loss(ceded, rates).collect()
+        ((r["PDGR_CD"], r["KICS_SCEN_NO"] or 0, r["ROW_COUNT"], r["UPRM_AMT"], r["DEFAULT_LOSS"])
+         for r in exposure.ceded_default_loss(ceded, rates).collect()),
+        key=lambda r: (r[3] == 70.0, r[:4]),
     )
+    assert got.pop() == ("23", 0, 1, 70.0, None)  # the closing without rates keeps its premium
     assert got[0][:4] == ("23", 1, 2, 60.0) and got[0][4] == pytest.approx(1.2)
     assert got[1][:4] == ("23", 2, 2, 60.0) and got[1][4] == pytest.approx(3.0)
     assert got[2] == ("30", 0, 1, 50.0, None)
