@@ -26,8 +26,8 @@ from solvent.llm.near_duplicates import _ragged
 
 SPACE = "▁"
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
-_SHORT = 24  # characters; longer runs are merged one by one
-_KEPT_RUNS = 300_000
+_WIDTHS = (0, 12, 24, 64)  # characters of the runs that are merged together; longer runs are merged one by one
+_KEPT_RUNS, _AT_ONCE = 1_500_000, 20_000  # distinct runs that are remembered, and that are merged together
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -113,7 +113,27 @@ class PieceModel:
         self.text = np.frombuffer(b"".join(text), np.uint8)
         self.text_length = np.array([len(t) for t in text])
         self.text_start = np.cumsum(self.text_length) - self.text_length
-        self.runs: dict[int, tuple[bytes, bytes]] = {}
+        self.pair_notes: dict[tuple[int, int], tuple[int, float]] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        """Runs seen so far: sorted hashes, and where in the lists of ids and sizes each has its own."""
+        self.known, self.known_start, self.known_count = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.known_ids, self.known_sizes = np.zeros(0, np.int32), np.zeros(0, np.int32)
+
+    def _learn(self, keys: np.ndarray, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Encode the runs whose (sorted) hashes are new."""
+        if len(self.known) > _KEPT_RUNS:
+            self._forget()
+        at = np.searchsorted(self.known, keys)
+        new = np.flatnonzero(np.append(self.known, np.uint64(0))[at] != keys) if len(self.known) else np.arange(len(keys))
+        found = [self._encode_runs(data, starts[i], ends[i]) for i in np.split(new, range(_AT_ONCE, len(new), _AT_ONCE)) if len(i)]
+        if found:
+            ids, sizes, count = (np.concatenate(x) for x in zip(*found))
+            self.known_start = np.insert(self.known_start, at[new], len(self.known_ids) + np.cumsum(count) - count)
+            self.known_count = np.insert(self.known_count, at[new], count)
+            self.known = np.insert(self.known, at[new], keys[new])
+            self.known_ids, self.known_sizes = np.append(self.known_ids, ids), np.append(self.known_sizes, sizes)
 
     def normalise(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Normalised bytes, their row offsets, and for each byte (and the end) its source byte in `data`."""
@@ -171,7 +191,9 @@ class PieceModel:
         joined, score = (x.tolist() for x in self._pair(np.array(symbols[:-1]), np.array(symbols[1:])))
         queue = [(-s, i, a, b, j) for i, (s, j, a, b) in enumerate(zip(score, joined, symbols, symbols[1:])) if j >= 0]
         heapq.heapify(queue)
-        known = {}
+        known = self.pair_notes
+        if len(known) > 100_000:
+            known.clear()
         while queue:
             _, i, a, b, j = heapq.heappop(queue)
             k = after[i]
@@ -192,29 +214,39 @@ class PieceModel:
         kept = [i for i in range(n) if sizes[i]]
         return [symbols[i] for i in kept], [sizes[i] for i in kept]
 
-    def _encode_runs(self, runs: list[bytes]) -> list[tuple[bytes, bytes]]:
-        """Ids of each run and how many of its bytes each id stands for, both as packed int32."""
-        texts = [r.decode() for r in runs]
-        lengths = np.array([len(t) for t in texts])
-        symbols = self.of_character[np.frombuffer("".join(texts).encode("utf-32-le"), np.uint32)]
-        starts = np.cumsum(lengths) - lengths
-        out: list[tuple[bytes, bytes]] = [(b"", b"")] * len(runs)
-        short = np.flatnonzero(lengths <= _SHORT)
-        grid = np.arange(_SHORT)
-        rows = np.where(grid < lengths[short, None], symbols[np.minimum(starts[short, None] + grid, len(symbols) - 1)], -2)
-        merged, sizes = self._merge_short(rows, lengths[short])
-        plain = ((merged == -2) | ((merged >= 0) & (merged < len(self.pieces)))).all(1)
-        count = (merged != -2).sum(1)
-        for i, row, size, n, easy in zip(short.tolist(), merged, sizes, count.tolist(), plain.tolist()):
-            if easy and len(runs[i]) == len(texts[i]):
-                out[i] = row[:n].tobytes(), size[:n].tobytes()
-            else:
-                out[i] = self._spell(texts[i], row[:n].tolist(), size[:n].tolist())
-        for i in np.flatnonzero(lengths > _SHORT).tolist():
-            out[i] = self._spell(texts[i], *self._merge_long(symbols[starts[i] : starts[i] + lengths[i]].tolist()))
-        return out
-
-    def _spell(self, text: str, symbols: list[int], sizes: list[int]) -> tuple[bytes, bytes]:
+    def _encode_runs(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Ids of runs of bytes, one run after another, how many bytes each id stands for, and ids per run."""
+        n = ends - starts
+        raw = data[_ragged(starts, n)]
+        characters = np.flatnonzero((raw & 0xC0) != 0x80)
+        until = np.append(characters, len(raw))  # bytes before each character
+        symbols = self.of_character[np.frombuffer(raw.tobytes().decode().encode("utf-32-le"), np.uint32)]
+        first = np.searchsorted(characters, np.cumsum(n) - n)
+        lengths = np.diff(np.append(first, len(characters)))
+        merged, sizes = np.full((len(n), _WIDTHS[-1]), -2, np.int32), np.zeros((len(n), _WIDTHS[-1]), np.int32)
+        for low, high in zip(_WIDTHS, _WIDTHS[1:]):
+            own, grid = np.flatnonzero((lengths > low) & (lengths <= high)), np.arange(high)
+            rows = np.where(grid < lengths[own, None], symbols[np.minimum(first[own, None] + grid, len(symbols) - 1)], np.int32(-2))
+            merged[own, :high], sizes[own, :high] = self._merge_short(rows, lengths[own])
+        plain = (lengths <= _WIDTHS[-1]) & ((merged == -2) | ((merged >= 0) & (merged < len(self.pieces)))).all(1)
+        used = (merged != -2) & plain[:, None]
+        count = used.sum(1)
+        last = first[:, None] + np.cumsum(sizes, 1)
+        ids, spans = merged[used], (until[last] - until[last - sizes])[used].astype(np.int32)
+        hard = np.flatnonzero(~plain)
+        if len(hard):
+            places, others = np.cumsum(count)[hard], []
+            for i in hard.tolist():
+                own = symbols[first[i] : first[i] + lengths[i]].tolist()
+                text = raw[until[first[i]] : until[first[i] + lengths[i]]].tobytes().decode()
+                others.append(self._spell(text, *(self._merge_long(own) if len(own) > 1 else (own, [1]))))
+                count[i] = len(others[-1][0])
+            places = np.repeat(places, count[hard])
+            ids = np.insert(ids, places, np.concatenate([x for x, _ in others]))
+            spans = np.insert(spans, places, np.concatenate([x for _, x in others]))
+        return ids, spans, count
+
+    def _spell(self, text: str, symbols: list[int], sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
         """Count bytes instead of characters, and write characters without a piece as bytes."""
         ids, spans, at = [], [], 0
         for symbol, size in zip(symbols, sizes):
@@ -229,7 +261,7 @@ class PieceModel:
             else:
                 ids.append(self.unknown)
                 spans.append(len(source))
-        return np.array(ids, np.int32).tobytes(), np.array(spans, np.int32).tobytes()
+        return np.array(ids, np.int32), np.array(spans, np.int32)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all rows of a chunk, where each row's ids start (and end), and each id's first and end source byte."""
@@ -248,21 +280,14 @@ class PieceModel:
         starts = np.flatnonzero(first[:-1] | (space & ~np.concatenate(([False], space[:-1]))[: len(space)]))
         ends = np.append(starts[1:], len(data))[: len(starts)]
         keys, where, which = np.unique(ta.hash_spans(data, starts, ends), return_index=True, return_inverse=True)
-        names, raw = keys.tolist(), data.tobytes()
-        if len(self.runs) > _KEPT_RUNS:
-            self.runs.clear()
-        new = [i for i, k in enumerate(names) if k not in self.runs]
-        if new:
-            at = where[new]
-            for i, found in zip(new, self._encode_runs([raw[a:b] for a, b in zip(starts[at].tolist(), ends[at].tolist())])):
-                self.runs[names[i]] = found
-        found = [self.runs[k] for k in names]
-        ids, sizes = (np.frombuffer(b"".join(x[j] for x in found), np.int32) for j in (0, 1))
-        n = np.array([len(x[0]) // 4 for x in found], np.int64)
-        take = _ragged((np.cumsum(n) - n)[which], n[which])
-        until = np.cumsum(sizes[take], dtype=np.int64)
-        row_ends = np.concatenate(([0], np.cumsum(n[which])))[np.searchsorted(starts, rows)]
-        return ids[take], row_ends, source[until - sizes[take]], source[until]
+        self._learn(keys, data, starts[where], ends[where])
+        at = np.searchsorted(self.known, keys)
+        n = self.known_count[at][which]
+        take = _ragged(self.known_start[at][which], n)
+        ids, sizes = self.known_ids[take], self.known_sizes[take]
+        until = np.cumsum(sizes, dtype=np.int64)
+        row_ends = np.concatenate(([0], np.cumsum(n)))[np.searchsorted(starts, rows)]
+        return ids, row_ends, source[until - sizes], source[until]
 
     def decode(self, ids: np.ndarray, row_ends: np.ndarray) -> pa.Array:
         """Texts of rows of ids."""
@@ -304,7 +329,7 @@ def piece_ids(text: Column, model: bytes) -> Column:
 
     @arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        parts = [_lists(*load(model).encode(data, offsets)[:2]) for _, _, data, offsets in ta.chunks(texts, 4 << 20)]
+        parts = [_lists(*load(model).encode(data, offsets)[:2]) for _, _, data, offsets in ta.chunks(texts)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return encode(text.cast("string"))
@@ -316,7 +341,7 @@ def piece_spans(text: Column, model: bytes) -> Column:
     @arrow_udf("struct<ids: array<int>, starts: array<int>, ends: array<int>>")
     def encode(texts: pa.Array) -> pa.Array:
         parts = []
-        for _, _, data, offsets in ta.chunks(texts, 4 << 20):
+        for _, _, data, offsets in ta.chunks(texts):
             ids, ends, first, last = load(model).encode(data, offsets)
             begin = np.repeat(offsets[:-1], np.diff(ends))
             parts.append(pa.StructArray.from_arrays([_lists(ids, ends), _lists(first - begin, ends), _lists(last - begin, ends)], ["ids", "starts", "ends"]))
