@@ -28,6 +28,7 @@ SPACE = "▁"
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _WIDTHS = (0, 12, 24, 64)  # characters of the runs that are merged together; longer runs are merged one by one
 _KEPT_RUNS, _AT_ONCE = 1_500_000, 20_000  # distinct runs that are remembered, and that are merged together
+_IDS_AT_ONCE = 400_000
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -357,6 +358,11 @@ def piece_text(ids: Column, model: bytes) -> Column:
     def decode(rows: pa.Array) -> pa.Array:
         rows = rows.fill_null(pa.scalar([], rows.type))
         ends = np.concatenate(([0], np.cumsum(pa.compute.list_value_length(rows).to_numpy(zero_copy_only=False)))).astype(np.int64)
-        return load(model).decode(rows.flatten().to_numpy(zero_copy_only=False), ends)
+        ids, parts, row = rows.flatten().to_numpy(zero_copy_only=False), [], 0
+        while row < len(rows):  # a bounded number of ids at once, or one row
+            end = max(row + 1, int(np.searchsorted(ends, ends[row] + _IDS_AT_ONCE, "right")) - 1)
+            parts.append(load(model).decode(ids[ends[row] : ends[end]], ends[row : end + 1] - ends[row]))
+            row = end
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return decode(ids)
