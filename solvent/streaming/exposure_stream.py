@@ -27,7 +27,9 @@ def classify_exposure_stream(spark: SparkSession, source: str, lookup_dir: str,
     t = InputTables(spark, lookup_dir)
     lookups = (t["country_group"], t["product_info"], t["reinsurer_alias"], t["reinsurer_grade"])
     schema = stored_schema(spark, source, "unearned_premium")
-    arriving = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
+    # Streams take a plain path for a folder; as a pattern it may also name a single file.
+    path = source.rstrip("/")
+    arriving = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(f"{path[:-1]}[{path[-1]}]")
 
     def add_batch(batch: DataFrame, number: int) -> None:
         add_load(classify.classify_exposure(batch, *lookups), target, number)
