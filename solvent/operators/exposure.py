@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from solvent.functions import codes as K
 from solvent.operators import classify
 from solvent.operators.rows import drop_copies
+from solvent.sources.tables import require_columns
 
 SUMMARY_CODES = ["CLS_YM", "RRNR_DVCD", "DMFR_DVCD", "P_NP_DVCD", "CNTR_CATG_CD", "PDGR_CD", "BOZ_CD"]
 
@@ -46,6 +47,25 @@ def premium_by_line(premium: DataFrame, product_info: DataFrame) -> DataFrame:
     return premium_totals(rows, keys, ["ELP_PRM_AMT", "UPRM_AMT"])
 
 
+def premium_restatement(general: DataFrame, motor: DataFrame) -> DataFrame:
+    """Premium totals of each closing as they stood after every month in which rows were loaded.
+
+    The load month is that of LOAD_TS as stored, whatever the session's time zone. Rows are summed by
+    closing and load month first, so the running totals only see a few rows per closing.
+    """
+    keys, amounts = ["LINE_KIND", "CLS_YM"], ["ELP_PRM_AMT", "UPRM_AMT"]
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("LOAD_TS") / 86400).cast("int"))
+
+    def loads(premium: DataFrame, table: str, kind: str) -> DataFrame:
+        month = F.date_format(day, "yyyyMM").alias("LOAD_YM")
+        rows = require_columns(premium, table, ("LOAD_TS",)).select("RCV_SEQ", F.lit(kind).alias("LINE_KIND"), "CLS_YM", month, *amounts)
+        return premium_totals(drop_copies(rows), [*keys, "LOAD_YM"], amounts)
+
+    so_far = Window.partitionBy(*keys).orderBy("LOAD_YM").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    both = loads(general, "unearned_premium", K.GENERAL).unionByName(loads(motor, "motor_premium", K.MOTOR))
+    return both.select("*", *(F.sum(a).over(so_far).alias(f"TOTAL_{a}") for a in amounts))
+
+
 def ceded_exposure_by_grade(graded: DataFrame) -> DataFrame:
     """Unearned premium of ceded rows by month, canonical reinsurer and both grades."""
     ceded = graded.where(F.col("T02_RN_RINSC_CD").isNotNull())

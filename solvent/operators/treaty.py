@@ -24,6 +24,7 @@ worker, whatever the number of lines.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -301,3 +302,33 @@ def sliding_treaty_mix(treaty_position: DataFrame, commission_terms: DataFrame,
         parts.append(F.sum(F.when(own, F.col("ELP_PRM_AMT")).otherwise(0.0)).alias(f"{code}_ELP_PRM_AMT"))
     totals = rows.groupBy(*treaty).agg(*parts).where(F.col(f"{K.NON_PROPORTIONAL}_ROW_COUNT") > 0)
     return sliding.join(totals, treaty).select(*treaty, "TTY_CD_GRP", *totals.columns[2:])
+
+
+def retained_rates(treaty_position: DataFrame, commission_terms: DataFrame) -> DataFrame:
+    """Share of gross risk that each line of business retains, by two methods.
+
+    DIST_RATE compares retained with gross risk over the loss-ratio grid, COEF_RATE the shocks of the risk
+    coefficient after commissions. Both are ratios of sums over the treaty lines that have the values.
+    """
+    keys = ["LINE_KIND", "BOZ_CD"]
+    general = with_linear_terms(treaty_lines(treaty_position, K.GENERAL), commission_terms)
+    motor = treaty_lines(treaty_position, K.MOTOR)
+    parts = [treaty_position.select(*keys).distinct()]
+    net = F.col("RET_EXP_LOSS_DIFF") - (F.col("COMM_SHOCKED") - F.col("COMM_BASE"))
+    for kind, risk, shocked in (
+        (K.GENERAL, linear_retained_risk(general, []), shock(general, linear_rate_of)),
+        (K.MOTOR, banded_retained_risk(motor, []), shock(motor, banded_rate_of)),
+    ):
+        line = F.lit(kind).alias("LINE_KIND"), "BOZ_CD"
+        parts.append(risk.where(~F.col("FLAG")).select(*line, F.lit(1).alias("DIST"), "OGL_RISK", "RET_RISK"))
+        usable = shocked.dropna(subset=["OGL_EXP_LOSS_DIFF", "RET_EXP_LOSS_DIFF", "COMM_BASE", "COMM_SHOCKED"])
+        parts.append(usable.select(*line, F.lit(1).alias("COEF"), F.col("OGL_EXP_LOSS_DIFF").alias("OGL_SHOCK"), net.alias("RET_SHOCK")))
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    sums = every.groupBy(*keys).agg(
+        F.count("DIST").alias("DIST_COUNT"), F.count("COEF").alias("COEF_COUNT"),
+        *(F.sum(c).alias(c) for c in ("OGL_RISK", "RET_RISK", "OGL_SHOCK", "RET_SHOCK")),
+    )
+    return sums.select(
+        *keys, "DIST_COUNT", "OGL_RISK", "RET_RISK", F.try_divide("RET_RISK", "OGL_RISK").alias("DIST_RATE"),
+        "COEF_COUNT", "OGL_SHOCK", "RET_SHOCK", F.try_divide("RET_SHOCK", "OGL_SHOCK").alias("COEF_RATE"),
+    )

@@ -22,6 +22,9 @@ class DataQualityError(RuntimeError):
     """A strict run found problems in its inputs."""
 
 
+# Reserves are checked by their valuation job.
+OWN_CHECKS = {"claim_reserve"}
+
 # Columns that each check over several tables reads, by table.
 _DEVELOPMENT = {"claim_development": REQUIRED_COLUMNS["claim_development"]}
 NEEDS: dict[str, dict[str, tuple[str, ...]]] = {
@@ -45,7 +48,7 @@ def quality_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     t = InputTables(spark, data_dir, strict=False)
     # Only file footers are read here; the rows are metadata, one per missing column or skipped check.
-    missing = {table: missing_columns(table, t.raw(table).columns) for table in SCHEMAS}
+    missing = {table: missing_columns(table, t.raw(table).columns) for table in SCHEMAS if table not in OWN_CHECKS}
     notes = [("missing_column", table, column) for table, columns in missing.items() for column in columns]
 
     def runs(check: str) -> bool:

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvent.functions import codes as K
-from solvent.operators import classify, development, exposure, quality, treaty, valuation
+from solvent.operators import classify, development, exposure, quality, reserves, treaty, valuation
 from solvent.operators.rows import drop_copies
-from solvent.plans import closing_run, exposure_jobs, quality_job, treaty_jobs, upsert, valuation_job
+from solvent.plans import closing_run, exposure_jobs, quality_job, reserve_job, strict_closing, treaty_jobs, upsert, valuation_job
 from solvent.session import run_folder
 from solvent.sources.tables import InputTables, table_path
 from solvent.streaming import exposure_stream
@@ -298,6 +298,18 @@ def premium_exposure_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.premium_by_line(t["unearned_premium"], t["product_info"])
 
 
+def premium_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Premium totals of each closing month as known after every later month of loads."""
+    t = _tables(spark, data_dir)
+    return exposure.premium_restatement(t["unearned_premium"], t["motor_premium"])
+
+
+def reserve_discount_by_line(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims reserve by closing, segment and business type, discounted on every rate scenario."""
+    t = _tables(spark, data_dir)
+    return reserves.discounted_reserves(t["claim_reserve"], reserves.claims_patterns(t["claim_development"]), t["spot_curve"])
+
+
 def sliding_treaty_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sliding-scale treaties that also carry non-proportional business, with both premium parts."""
     t = _tables(spark, data_dir)
@@ -375,6 +387,12 @@ def retained_risk_motor(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.select("RRNR_TTY_CD", "BOZ_CD", "UY", "OGL_RISK", "RET_RISK", "FLAG")
 
 
+def retained_risk_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of gross risk that each line of business retains, by distribution and by risk coefficient."""
+    t = _tables(spark, data_dir)
+    return treaty.retained_rates(t["treaty_position"], t["commission_terms"])
+
+
 def treaty_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1,000 loss-ratio scenarios of every general treaty line."""
     return treaty.scenarios(_general_lines(_tables(spark, data_dir)), treaty.linear_rate_of)
@@ -461,6 +479,16 @@ def valuation_factor_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return valuation_job.valuation_factor_job(spark, data_dir, run_folder(spark, "valuation_factor_job"))
 
 
+def reserve_valuation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish discounted gross, ceded and net claims reserves; quarantine unknown business types."""
+    return reserve_job.reserve_valuation_job(spark, data_dir, run_folder(spark, "reserve_valuation_job"))
+
+
+def strict_closing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish only closing months in which every premium row maps to its codes; one row of counts per month."""
+    return strict_closing.strict_closing_job(spark, data_dir, run_folder(spark, "strict_closing_job"))
+
+
 def valuation_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every job of a closing (quality, exposure, factors, treaties); one row per published table."""
     return closing_run.valuation_run(spark, data_dir, run_folder(spark, "valuation_run"))

@@ -520,8 +520,69 @@ FROM sliding s JOIN classified c ON c.RRNR_TTY_CD = s.RRNR_TTY_CD AND c.TTY_YR =
 GROUP BY ALL HAVING count(*) FILTER (c.P_NP_DVCD = 'N') > 0"""
 
 
+PREMIUM_RESTATEMENT_SQL = """WITH loads AS (
+  SELECT DISTINCT RCV_SEQ, '일반' AS LINE_KIND, CLS_YM, strftime(LOAD_TS, '%Y%m') AS LOAD_YM, ELP_PRM_AMT, UPRM_AMT FROM unearned_premium
+  UNION ALL
+  SELECT DISTINCT RCV_SEQ, '자동차', CLS_YM, strftime(LOAD_TS, '%Y%m'), ELP_PRM_AMT, UPRM_AMT FROM motor_premium)
+SELECT k.LINE_KIND, k.CLS_YM, k.LOAD_YM, count(*) FILTER (l.LOAD_YM = k.LOAD_YM) AS ROW_COUNT,
+       sum(l.ELP_PRM_AMT) FILTER (l.LOAD_YM = k.LOAD_YM) AS ELP_PRM_AMT, sum(l.UPRM_AMT) FILTER (l.LOAD_YM = k.LOAD_YM) AS UPRM_AMT,
+       sum(l.ELP_PRM_AMT) AS TOTAL_ELP_PRM_AMT, sum(l.UPRM_AMT) AS TOTAL_UPRM_AMT
+FROM (SELECT DISTINCT LINE_KIND, CLS_YM, LOAD_YM FROM loads) k
+JOIN loads l ON l.LINE_KIND = k.LINE_KIND AND l.CLS_YM = k.CLS_YM AND l.LOAD_YM <= k.LOAD_YM
+GROUP BY ALL"""
+
+RETAINED_RISK_RATE_SQL = f"""WITH risk AS (
+  SELECT '일반' AS LINE_KIND, BOZ_CD, OGL_RISK, RET_RISK FROM ({RETAINED_RISK_SQL}) WHERE NOT FLAG
+  UNION ALL SELECT '자동차', BOZ_CD, OGL_RISK, RET_RISK FROM ({RETAINED_RISK_MOTOR_SQL}) WHERE NOT FLAG),
+shocks AS (
+  SELECT '일반' AS LINE_KIND, BOZ_CD, OGL_EXP_LOSS_DIFF AS O, RET_EXP_LOSS_DIFF AS R, COMM_BASE AS C0, COMM_SHOCKED AS C1 FROM ({TREATY_SHOCK_SQL})
+  UNION ALL SELECT '자동차', BOZ_CD, OGL_EXP_LOSS_DIFF, RET_EXP_LOSS_DIFF, COMM_BASE, COMM_SHOCKED FROM ({TREATY_SHOCK_MOTOR_SQL})),
+d AS (SELECT LINE_KIND, BOZ_CD, count(*) AS N, sum(OGL_RISK) AS O, sum(RET_RISK) AS R FROM risk GROUP BY ALL),
+c AS (SELECT LINE_KIND, BOZ_CD, count(*) AS N, sum(O) AS O, sum(R - (C1 - C0)) AS R FROM shocks
+      WHERE O IS NOT NULL AND R IS NOT NULL AND C0 IS NOT NULL AND C1 IS NOT NULL GROUP BY ALL)
+SELECT k.LINE_KIND, k.BOZ_CD, coalesce(d.N, 0) AS DIST_COUNT, d.O AS OGL_RISK, d.R AS RET_RISK, d.R / nullif(d.O, 0) AS DIST_RATE,
+       coalesce(c.N, 0) AS COEF_COUNT, c.O AS OGL_SHOCK, c.R AS RET_SHOCK, c.R / nullif(c.O, 0) AS COEF_RATE
+FROM (SELECT DISTINCT LINE_KIND, BOZ_CD FROM treaty_position) k
+LEFT JOIN d ON d.LINE_KIND = k.LINE_KIND AND d.BOZ_CD = k.BOZ_CD
+LEFT JOIN c ON c.LINE_KIND = k.LINE_KIND AND c.BOZ_CD = k.BOZ_CD"""
+
+_RESERVE_FACTORS = f"""
+fac AS (SELECT CLS_YM, '일반' AS LINE_KIND, PDGR_CD AS SEG_CD, BASIS, KICS_SCEN_NO, DISC_FAC, DEGENERATE FROM ({DISCOUNT_FACTOR_SQL})
+        UNION ALL SELECT CLS_YM, '자동차', BOZ_CD, BASIS, KICS_SCEN_NO, DISC_FAC, DEGENERATE FROM ({DISCOUNT_FACTOR_MOTOR_SQL})),
+rsv_rows AS (SELECT DISTINCT * FROM claim_reserve),
+scenarios AS (SELECT DISTINCT KICS_SCEN_NO FROM spot_curve)"""
+
+RESERVE_DISCOUNT_BY_LINE_SQL = f"""WITH {_RESERVE_FACTORS},
+g AS (SELECT CLS_YM, LINE_KIND, SEG_CD, RRNR_DVCD, sum(RSV_AMT) AS RSV_AMT FROM rsv_rows GROUP BY ALL)
+SELECT g.CLS_YM, g.LINE_KIND, g.SEG_CD, g.RRNR_DVCD, s.KICS_SCEN_NO, g.RSV_AMT, f.DISC_FAC, g.RSV_AMT * f.DISC_FAC AS DISC_RSV_AMT, f.DEGENERATE
+FROM g CROSS JOIN scenarios s LEFT JOIN fac f ON f.BASIS = 'RSV' AND f.CLS_YM = g.CLS_YM AND f.LINE_KIND = g.LINE_KIND
+     AND f.SEG_CD = g.SEG_CD AND f.KICS_SCEN_NO = s.KICS_SCEN_NO"""
+
 # ------------------------------------------------------------------ jobs
 
+RESERVE_VALUATION_SQL = f"""WITH {LOOKUPS}, {_RESERVE_FACTORS},
+rates AS (SELECT CLS_YM, '일반' AS LINE_KIND, PDGR_CD AS SEG_CD, KICS_SCEN_NO, CRD_GRD, LOSS_ADJ_RATE_RSV AS RATE FROM ({DEFAULT_ADJUSTMENT_TABLE_SQL})
+          UNION ALL SELECT CLS_YM, '자동차', BOZ_CD, KICS_SCEN_NO, CRD_GRD, LOSS_ADJ_RATE_RSV FROM ({DEFAULT_ADJUSTMENT_TABLE_MOTOR_SQL})),
+graded AS (SELECT r.*, coalesce(rg.G1, '무등급') AS CRD_GRD FROM rsv_rows r LEFT JOIN ra ON ra.RAW = r.T02_RN_RINSC_CD
+           LEFT JOIN rg ON rg.RC = coalesce(ra.CANON, r.T02_RN_RINSC_CD) WHERE r.RRNR_DVCD IN ('01', '02', '03')),
+valued AS (SELECT g.CLS_YM, g.LINE_KIND, g.SEG_CD, s.KICS_SCEN_NO,
+             coalesce(sum(RSV_AMT) FILTER (RRNR_DVCD <> '03'), 0) AS GROSS, coalesce(sum(RSV_AMT) FILTER (RRNR_DVCD = '03'), 0) AS CEDED,
+             CASE WHEN count(*) FILTER (RRNR_DVCD = '03' AND RATE IS NULL) = 0
+                  THEN coalesce(sum(RSV_AMT * RATE) FILTER (RRNR_DVCD = '03'), 0) END AS LOSS
+           FROM graded g CROSS JOIN scenarios s LEFT JOIN rates t ON t.CLS_YM = g.CLS_YM AND t.LINE_KIND = g.LINE_KIND
+                AND t.SEG_CD = g.SEG_CD AND t.CRD_GRD = g.CRD_GRD AND t.KICS_SCEN_NO = s.KICS_SCEN_NO GROUP BY ALL)
+SELECT v.CLS_YM, v.LINE_KIND, v.SEG_CD, v.KICS_SCEN_NO, GROSS AS GROSS_RSV_AMT, CEDED AS CEDED_RSV_AMT, GROSS * DISC_FAC AS GROSS_DISC_AMT,
+       CEDED * DISC_FAC AS CEDED_DISC_AMT, LOSS AS DEFAULT_LOSS_AMT, GROSS * DISC_FAC - CEDED * DISC_FAC + LOSS AS NET_DISC_AMT, f.DEGENERATE
+FROM valued v LEFT JOIN fac f ON f.BASIS = 'RSV' AND f.CLS_YM = v.CLS_YM AND f.LINE_KIND = v.LINE_KIND AND f.SEG_CD = v.SEG_CD
+     AND f.KICS_SCEN_NO = v.KICS_SCEN_NO"""
+
+STRICT_CLOSING_SQL = f"""WITH {CLASSIFIED_CTE}
+SELECT CLS_YM, count(*) AS ROW_COUNT, count(*) FILTER (RRNR_DVCD = '#') AS RRNR_UNMAPPED,
+       count(*) FILTER (CNTR_CATG_CD = '#') AS CNTR_CATG_UNMAPPED, count(*) FILTER (PDGR_CD = '#') AS PDGR_UNMAPPED,
+       count(*) FILTER (BOZ_CD = '#') AS BOZ_UNMAPPED,
+       count(*) FILTER ('#' IN (RRNR_DVCD, CNTR_CATG_CD, PDGR_CD, BOZ_CD)) AS UNMAPPED_ROWS, UNMAPPED_ROWS = 0 AS ACCEPTED
+FROM classified GROUP BY CLS_YM"""
+
 TREATY_RISK_JOB_SQL = f"""WITH shock AS ({TREATY_SHOCK_SQL}),
 risk AS ({RETAINED_RISK_SQL})
 SELECT s.RRNR_TTY_CD, s.BOZ_CD, s.TTY_CD_GRP, s.TTY_YR, s.COMM_BASE, s.COMM_SHOCKED, s.OGL_EXP_LOSS_DIFF,
@@ -571,6 +632,11 @@ REFERENCE_SQL: dict[str, str] = {
     "ceded_default_loss": CEDED_DEFAULT_LOSS_SQL,
     "premium_exposure_by_line": PREMIUM_EXPOSURE_BY_LINE_SQL,
     "sliding_treaty_mix": SLIDING_TREATY_MIX_SQL,
+    "premium_restatement": PREMIUM_RESTATEMENT_SQL,
+    "retained_risk_rate": RETAINED_RISK_RATE_SQL,
+    "reserve_discount_by_line": RESERVE_DISCOUNT_BY_LINE_SQL,
+    "reserve_valuation_job": RESERVE_VALUATION_SQL,
+    "strict_closing_job": STRICT_CLOSING_SQL,
     "reinsurer_dimension": REINSURER_DIMENSION_SQL,
     "payment_pattern": PAYMENT_PATTERN_SQL,
     "payment_pattern_motor": PAYMENT_PATTERN_MOTOR_SQL,

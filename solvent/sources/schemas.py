@@ -51,6 +51,10 @@ SCHEMAS: dict[str, StructType] = {
     "claim_development": _schema(
         ("CLS_YM", S), ("LINE_KIND", S), ("SEG_CD", S), ("AY", S), *[(c, D) for c in BASE_COLUMNS]
     ),
+    "claim_reserve": _schema(
+        ("RSV_SEQ", L), ("CLS_YM", S), ("CLM_NO", S), ("LINE_KIND", S), ("SEG_CD", S), ("RRNR_DVCD", S),
+        ("T02_RN_RINSC_CD", S), ("RSV_AMT", D),
+    ),
     "spot_curve": _schema(("KICS_SCEN_NO", I), ("MAT_TERM", I), ("SPOT_RATE", D)),
     "forward_pd": _schema(("GRADE", S), ("YEAR", I), ("FWD_PD", D)),
     "commission_terms": _schema(
@@ -86,6 +90,7 @@ REQUIRED_COLUMNS: dict[str, tuple[str, ...]] = {
     "reinsurer_alias": ("T02_RN_RINSC_CD", "RINSC_CD"),
     "reinsurer_grade": ("RINSC_CD", "CRD_GRD", "KICS_CRD_GRD"),
     "claim_development": ("CLS_YM", "LINE_KIND", "SEG_CD", "AY", *BASE_COLUMNS),
+    "claim_reserve": ("RSV_SEQ", "CLS_YM", "LINE_KIND", "SEG_CD", "RRNR_DVCD", "T02_RN_RINSC_CD", "RSV_AMT"),
     "spot_curve": ("KICS_SCEN_NO", "MAT_TERM", "SPOT_RATE"),
     "forward_pd": ("GRADE", "YEAR", "FWD_PD"),
     "commission_terms": (

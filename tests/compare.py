@@ -10,7 +10,7 @@ import duckdb
 
 TABLES = (
     "unearned_premium", "motor_premium", "treaty_position", "product_info", "motor_line_info", "country_group",
-    "reinsurer_alias", "reinsurer_grade", "claim_development", "spot_curve", "forward_pd", "commission_terms",
+    "reinsurer_alias", "reinsurer_grade", "claim_development", "claim_reserve", "spot_curve", "forward_pd", "commission_terms",
 )
 
 

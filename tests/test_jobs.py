@@ -12,7 +12,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from solvent import queries
 from solvent.functions.commission import banded_years
 from solvent.operators import classify
-from solvent.plans import exposure_jobs, quality_job, treaty_jobs, upsert, valuation_job
+from solvent.plans import exposure_jobs, quality_job, reserve_job, strict_closing, treaty_jobs, upsert, valuation_job
 from solvent.plans.closing_run import valuation_run
 from solvent.plans.writing import read_by_month
 from solvent.session import run_folder
@@ -76,6 +76,36 @@ def test_exposure_job_rerun_on_repaired_rows_empties_the_quarantine(spark, odd):
     assert counts["exposure_quarantine"] == 0 and counts["classified_exposure"] == result.count()
 
 
+def test_strict_closing_publishes_accepted_months_only(spark, odd):
+    out, folder, strict = (run_folder(spark, f"test_strict_{x}") for x in ("out", "inputs", "mode"))
+    classified = queries.classified_exposure(spark, odd)
+    bad = classified.where(" OR ".join(f"{c} = '#'" for c in strict_closing.COUNTED)).select("RCV_SEQ", "CLS_YM")
+    rejected = [r[0] for r in bad.select("CLS_YM").distinct().orderBy("CLS_YM").collect()]
+    # In the copy, the bad rows of all months but the last rejected one are left out.
+    left_out = bad.where(F.col("CLS_YM") != rejected[-1]).select("RCV_SEQ")
+    _copy_inputs(spark, odd, folder, {"unearned_premium": lambda df: df.join(left_out, "RCV_SEQ", "left_anti").select(*df.columns)})
+    for source, refused in ((odd, rejected), (folder, rejected[-1:])):
+        checks = strict_closing.strict_closing_job(spark, source, out)
+        assert sorted(r["CLS_YM"] for r in checks.where("NOT ACCEPTED").collect()) == refused
+        published = read_by_month(spark, f"{out}/classified_exposure", upsert.CLASSIFIED_SCHEMA)
+        expected = queries.classified_exposure(spark, source).where(~F.col("CLS_YM").isin(refused))
+        assert _rows(published, ["RCV_SEQ"]) == _rows(expected, ["RCV_SEQ"])
+    with pytest.raises(quality_job.DataQualityError):
+        strict_closing.strict_closing_job(spark, folder, strict, strict=True)
+
+
+def test_reserves_are_valued_or_quarantined(spark, odd):
+    out = run_folder(spark, "test_reserves")
+    first = reserve_job.reserve_valuation_job(spark, odd, out)
+    rows = InputTables(spark, odd)["claim_reserve"].distinct()
+    quarantined = read_by_month(spark, f"{out}/quarantine", SCHEMAS["claim_reserve"])
+    total = rows.agg(F.sum("RSV_AMT")).first()[0] - (quarantined.agg(F.sum("RSV_AMT")).first()[0] or 0.0)
+    for r in first.groupBy("KICS_SCEN_NO").agg(F.sum(F.col("GROSS_RSV_AMT") + F.col("CEDED_RSV_AMT")).alias("n")).collect():
+        assert r["n"] == pytest.approx(total)
+    before = first.count()
+    assert reserve_job.reserve_valuation_job(spark, odd, out).count() == before
+
+
 def test_factors_of_a_closing_that_became_invalid_are_gone(spark, odd):
     out, folder = run_folder(spark, "test_factors"), run_folder(spark, "test_factor_inputs")
     before = valuation_job.valuation_factor_job(spark, odd, out)
