@@ -2,7 +2,7 @@
 
 Each rule looks at one statistic of a text and votes for good, for bad, or abstains. No labels are
 used: expectation-maximisation over the counts of all vote patterns estimates how each rule votes on
-good and on bad texts, and the posterior probability of a good text replaces "all rules must pass".
+good texts and on each kind of bad ones, and the posterior probability of a good text replaces "all rules must pass".
 """
 
 from __future__ import annotations
@@ -31,9 +31,6 @@ RULES = [
     ("n_digits", "word_chars", 0.05, 0.25),
     ("word_chars", "n_words", 9.0, 14.0),
 ]
-# Bad texts are of several kinds, which different rules catch, so other votes than one for bad say little about a text.
-# Every rule is taken to catch a share of bad texts within these bounds, and to accuse good ones so many times less often.
-CAUGHT, LEAST_RATIO = (0.1, 0.2), 50.0
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 _ANSWER = StructType([*(StructField(c, LongType()) for c in COUNTS), StructField("votes", IntegerType())])
@@ -57,31 +54,38 @@ def _signals(texts: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays(columns, [*COUNTS, "votes"])
 
 
-def posteriors(counts: dict[int, int], rounds: int = 200, prior: float = 0.8) -> dict[int, float]:
+def posteriors(counts: dict[int, int], rounds: int = 200) -> dict[int, float]:
     """Probability of a good text for every possible vote pattern, from the counts of those seen.
 
-    Starts from rules that are right four times out of five. Every estimate has one pseudo-count for each
-    vote and class, on the side that the vote names, so a rule that never voted stays neutral.
+    Bad texts are of several kinds, one for each rule, which that rule always accuses; how the other rules vote on
+    them, how often each rule accuses good texts, and how common each kind is are estimated. Votes of one rule alone
+    cannot tell its errors from its kind of bad texts, so the start decides there: the larger the share of texts that
+    a rule accuses, the likelier it errs. A rule that accuses most texts is outvoted by the others. The start counts
+    as one text of each kind.
     """
+    rules = range(len(RULES))
     patterns = np.array(list(product(range(3), repeat=len(RULES))))
     number = patterns @ 3 ** np.arange(len(RULES))[::-1]
     weight = np.array([counts.get(int(n), 0) for n in number], float)
-    start = np.array([[0.6, 0.15, 0.25], [0.15, 0.6, 0.25]])  # good and bad texts: votes good, bad, abstains
-    chance = np.repeat(start[None], len(RULES), 0)
+    common = np.array([np.bincount(patterns[:, r], weight, 3) + [0.6, 0.15, 0.25] for r in rules]) / (weight.sum() + 1)
+    accused = common[:, BAD]
+    start = np.repeat(common[None], 1 + len(RULES), 0)  # (good texts and each kind of bad ones, rule, vote)
+    start[0, :, BAD] *= accused
+    start[0] /= start[0].sum(1, keepdims=True)
+    for r in rules:
+        start[1 + r, r] = np.arange(3) == BAD
+    kinds = accused * (1 - accused)
+    first = np.append(max(1 - kinds.sum(), 0.5), kinds)
+    first /= first.sum()
+    chance, share = start, first
     for _ in range(rounds):
-        odds = np.log(prior / (1 - prior)) + sum(np.log(chance[r, 0] / chance[r, 1])[patterns[:, r]] for r in range(len(RULES)))
-        good = 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
-        for r in range(len(RULES)):
-            for side, share in enumerate((good, 1 - good)):
-                votes_for = np.bincount(patterns[:, r], weight * share, 3) + start[side]
-                chance[r, side] = votes_for / votes_for.sum()
-            caught = min(max(chance[r, 1, BAD], CAUGHT[0]), CAUGHT[1])
-            chance[r, 0, BAD] = min(chance[r, 0, BAD], caught / LEAST_RATIO)
-            other = chance[r, 0, [GOOD, ABSTAIN]] / chance[r, 0, [GOOD, ABSTAIN]].sum()
-            chance[r, 1, [GOOD, ABSTAIN]], chance[r, 1, BAD] = other * (1 - caught), caught
-        prior = (weight @ good + 0.8) / (weight.sum() + 1)
-        prior = min(max(prior, 0.01), 0.99)
-    return dict(zip(number.tolist(), good.tolist()))
+        joint = share[:, None] * np.prod([chance[:, r, patterns[:, r]] for r in rules], 0)
+        belongs = joint / joint.sum(0)
+        held = belongs * weight
+        share = (held.sum(1) + first) / (weight.sum() + 1)
+        chance = np.array([[np.bincount(patterns[:, r], h, 3) for r in rules] for h in held]) + start
+        chance /= chance.sum(2, keepdims=True)
+    return dict(zip(number.tolist(), belongs[0].tolist()))
 
 
 def judge_quality(docs: DataFrame, text: str = "text", least: float = 0.5) -> DataFrame:

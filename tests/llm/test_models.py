@@ -38,6 +38,21 @@ def test_accused_texts_of_every_kind_are_told_apart():
     assert good[0] > 0.8 and good[one] < 0.5 and good[other] < 0.5 and good[both] < min(good[one], good[other])
 
 
+def test_verdicts_do_not_depend_on_the_share_of_bad_texts():
+    for bad in (100, 500, 1500):  # of 10,000
+        for accused in (3**6, 3**5 + 3**4):  # by one rule, by two
+            good = posteriors({0: 10_000 - bad, accused: bad})
+            assert good[0] > 0.9 and good[accused] < 0.5
+
+
+def test_rules_outvote_one_that_errs():
+    errs, others = 3**6, 3**2 + 3 + 1
+    good = posteriors({0: 3500, errs: 5500, others: 500, errs + others: 500})
+    assert good[0] > 0.5 and good[errs] > 0.5 and good[others] < 0.5 and good[errs + others] < 0.5
+    good = posteriors({0: 800, 3**6: 100, 3**6 + 3**5 + 3**4: 100})
+    assert good[0] > 0.9 and good[3**6 + 3**5 + 3**4] < 0.5
+
+
 def test_classifiers_on_made_up_classes(spark):
     # Invented texts: every third is "rude" by a made-up word, or shouted and full of symbols.
     prose = [t for t in some_texts(5) if t and len(t.split()) > 60][:30] * 4
