@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -64,6 +65,17 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert assign_shards(document_rows(spark, [])).count() == 0
 
 
+def test_large_groups_take_few_shards_and_others_stay_whole(spark):
+    texts = ["the same"] * 400 + [f"five {i // 5}" for i in range(500)] + [f"forty {i // 40}" for i in range(280)]
+    found = assign_shards(document_rows(spark, texts), shards=16).collect()
+    counts, shards_of = Counter(r.shard for r in found), {}
+    assert len(found) == len(texts) and max(counts.values()) - min(counts.values()) <= 1
+    for r in found:
+        shards_of.setdefault(texts[r.doc_id], set()).add(r.shard)
+    assert len(shards_of["the same"]) == 6  # of 73 or 74 rows each
+    assert sum(len(s) > 1 for s in shards_of.values()) < 16
+
+
 def test_largest_products_as_by_hand(spark, monkeypatch):
     monkeypatch.setattr(top_products, "SHARD_VECTORS", 90)
     monkeypatch.setattr(top_products, "QUERY_BLOCK", 10)
