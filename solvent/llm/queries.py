@@ -73,9 +73,9 @@ def languages(spark: SparkSession, folder: str) -> DataFrame:
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document, its source's size and target, and how many of its words the mixture takes."""
     sizes, spans = mix_sources(_documents(spark, folder, "source"))
-    taken = spans.groupBy("key").agg(F.sum("words").alias("taken"))
+    taken = spans.groupBy("row").agg(F.sum("words").alias("taken"))
     columns = [F.col("key").alias("doc_id"), "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken")]
-    return sizes.join(taken, "key", "left").select(*columns)
+    return sizes.join(taken, "row", "left").select(*columns)
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,8 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import StringType
 
 from solvent.llm import text_arrays as ta
-from solvent.llm.frames import running_start
+from solvent.llm.frames import free_name, running_start
+from solvent.session import run_folder
 
 WEIGHTS = (3, 1, 2)
 MAX_SOURCES = 10_000
@@ -55,19 +56,27 @@ def permuted(index: np.ndarray, n: np.ndarray, seed: np.ndarray) -> np.ndarray:
     return out.astype(np.int64)
 
 
-def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", block: int = 128, shard_slots: int = 1024, seed: int = 11) -> tuple[DataFrame, DataFrame]:
+def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", block: int = 128, shard_slots: int = 1024, seed: int = 11, row: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Plan a mixture; returns (sizes, spans).
 
-    sizes: one row (key, source, size, start, number, source_size, target) per document; spans: one row (shard,
-    slot, pass, key, first, words) for each part of a document that a slot takes, `first` being a word's number
-    in the text. Sources in code point order, null last, weigh 3, 1, 2 and so on; all together 150 percent of
-    all words are taken, and of no source more than twice its size. Equal input gives equal output.
+    sizes: one row (row, key, source, size, start, number, source_size, target) per document; spans: one row (shard,
+    slot, pass, row, key, first, words) for each part of a document that a slot takes, `first` being a word's number
+    in the text. `row` names a column that is unique in each row; without it, rows are numbered here. Sources in code point order, null last, weigh 3, 1, 2 and so on; all together 150 percent of
+    all words are taken, and of no source more than twice its size. Equal input gives equal output,
+    up to the numbers of rows.
 
     Nulls and edge cases: a null text has no words and is never taken; a null source is a source of its own; rows
-    that share a key are packed one by one and taken together; an empty table gives no spans.
+    with a null key or one that others share are documents like all others, told apart by `row`; an empty table
+    gives no spans.
     """
     spark = docs.sparkSession
-    sizes = docs.select(F.col(key).alias("key"), F.col(source).alias("source"), F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size")).checkpoint()
+    sizes = docs.select(
+        (F.monotonically_increasing_id() if row is None else F.col(row)).alias("row"),
+        F.col(key).alias("key"),
+        F.col(source).alias("source"),
+        F.coalesce(F.regexp_count(F.col(text), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+        F.xxhash64(key, source, text).alias("digest"),
+    ).checkpoint()
     totals = [(r["source"], r["n"]) for r in sizes.groupBy("source").agg(F.sum("size").alias("n")).limit(MAX_SOURCES + 1).collect()]
     if len(totals) > MAX_SOURCES:
         raise ValueError(f"over {MAX_SOURCES} sources")
@@ -78,7 +87,9 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     slots = np.array([min(2 * b, round(t * b / n)) if n else 0 for t, b, n in zip(targets, blocks, words)], np.int64)
     known = spark.createDataFrame([(s, i, n, float(t)) for i, ((s, n), t) in enumerate(zip(totals, targets))], "name string, number int, source_size long, target double")
     sizes = sizes.join(F.broadcast(known), F.col("source").cast("string").eqNullSafe(F.col("name"))).drop("name")
-    sizes = running_start(sizes, ["number"], ["key", "size"], F.col("size"), "start")
+    # Equal rows are counted, so that the order of documents does not depend on how the rows were numbered.
+    sizes = running_start(sizes, ["digest"], ["row"], F.lit(1), "copy")
+    sizes = running_start(sizes, ["number"], ["digest", "copy"], F.col("size"), "start").drop("digest", "copy")
 
     total = int(slots.sum())
     chance = slots / max(total, 1)
@@ -117,11 +128,11 @@ def mix_sources(docs: DataFrame, key: str = "doc_id", text: str = "text", source
     first, last = F.floor(F.col("start") / block), F.floor((F.col("start") + F.col("size") - 1) / block)
     packed = (
         sizes.where("size > 0")
-        .select("key", "number", "start", "size", F.explode(F.sequence(first, last)).alias("block"))
+        .select("row", "key", "number", "start", "size", F.explode(F.sequence(first, last)).alias("block"))
         .withColumn("first", F.greatest(F.col("block") * block - F.col("start"), F.lit(0)))
         .withColumn("words", F.least((F.col("block") + 1) * block - F.col("start"), F.col("size")) - F.col("first"))
     )
-    return sizes, filled.join(packed, ["number", "block"]).select("shard", "slot", "pass", "key", "first", "words")
+    return sizes, filled.join(packed, ["number", "block"]).select("shard", "slot", "pass", "row", "key", "first", "words")
 
 
 @arrow_udf(StringType())
@@ -141,8 +152,13 @@ def _parts(texts: pa.Array, spans: pa.Array) -> pa.Array:
 def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
     """The documents of the mixture: one row for each pass that takes words of a document, with those words only.
 
-    Other columns stay as they are. A document that both passes take has two rows. See mix_sources for the rest.
+    Other columns stay as they are. A document that both passes take has two rows. The documents are first written,
+    with a number for each row, to a new folder under spark.checkpoint.dir. See mix_sources for the rest.
     """
-    _, spans = mix_sources(docs, key, text, source)
-    chosen = spans.groupBy(F.col("key").alias("_key"), "pass").agg(F.sort_array(F.collect_list(F.struct("first", "words"))).alias("_spans"))
-    return docs.join(chosen, F.col(key) == F.col("_key")).withColumn(text, _parts(F.col(text), F.col("_spans"))).select(*docs.columns)
+    row, table = free_name(docs, "row"), run_folder(docs.sparkSession, "mixture")
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(table)
+    rows = docs.sparkSession.read.parquet(table)
+    _, spans = mix_sources(rows, key, text, source, row=row)
+    own, chosen = free_name(rows, "taken_row"), free_name(rows, "taken_spans")
+    taken = spans.groupBy(F.col("row").alias(own), "pass").agg(F.sort_array(F.collect_list(F.struct("first", "words"))).alias(chosen)).drop("pass")
+    return rows.join(taken, F.col(row) == F.col(own)).withColumn(text, _parts(F.col(text), F.col(chosen))).select(*docs.columns)

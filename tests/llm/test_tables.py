@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from solvent.llm import piece_tokens, top_products
+from solvent.llm.queries import source_mixture
 from solvent.llm.shards import assign_shards
 from solvent.llm.source_mix import mix_sources, mixed_documents, permuted, target_words
 from tests.llm.rows import WORD, document_rows, some_texts
@@ -50,6 +51,18 @@ def test_mixed_documents_hold_words_of_their_source(spark):
     assert mixed_documents(docs.where("false")).count() == 0
 
 
+def test_mixture_takes_rows_with_null_and_repeated_ids(spark, tmp_path):
+    texts = ["a b c " * 50, "d e", "f g h i", "f g h i", "one " * 300, "two"]
+    ids = [None, None, 7, 7, 8, 8]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in zip(ids, texts)], "doc_id long, text string, source string")
+    mixed = Counter((r.doc_id, r.text) for r in mixed_documents(docs).collect())
+    assert not Counter(zip(ids, texts)) - mixed  # the first pass over a source takes all its words
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    rows = source_mixture(spark, str(tmp_path)).collect()
+    assert Counter((r.doc_id, r.size) for r in rows) == Counter((i, len(t.split())) for i, t in zip(ids, texts))
+    assert all(r.size <= r.taken <= 2 * r.size for r in rows)
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     texts = some_texts() + ["the same"] * 40
     found = assign_shards(document_rows(spark, texts), shards=8).collect()
