@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from solvent.session import run_folder
+
 
 def free_name(df: DataFrame, name: str) -> str:
     """`name`, or that with underscores in front until no column of df has it (in any case)."""
@@ -14,6 +16,16 @@ def free_name(df: DataFrame, name: str) -> str:
     return name
 
 
+def numbered_rows(docs: DataFrame, job: str) -> tuple[DataFrame, str]:
+    """The same rows, each with its own number, and the name of that column.
+
+    They are written to a new folder under spark.checkpoint.dir first: a row keeps its number however often it is read.
+    """
+    row, table = free_name(docs, "row"), run_folder(docs.sparkSession, job)
+    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(table)
+    return docs.sparkSession.read.parquet(table), row
+
+
 def text_bytes(docs: DataFrame, text: str = "text") -> int:
     """UTF-8 bytes of all texts; sizes the number of groups an operator works in."""
     return docs.agg(F.sum(F.octet_length(F.col(text)))).first()[0] or 0

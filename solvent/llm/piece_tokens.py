@@ -27,7 +27,7 @@ from solvent.llm.near_duplicates import _ragged
 SPACE = "▁"
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _WIDTHS = (0, 12, 24, 64)  # characters of the runs that are merged together; longer runs are merged one by one
-_KEPT_RUNS, _AT_ONCE = 1_500_000, 20_000  # distinct runs that are remembered, and that are merged together
+_KEPT_RUNS, _AT_ONCE = 300_000, 10_000  # distinct runs that are remembered, and that are merged together
 _IDS_AT_ONCE = 400_000
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))

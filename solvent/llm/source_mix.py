@@ -18,8 +18,7 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import StringType
 
 from solvent.llm import text_arrays as ta
-from solvent.llm.frames import free_name, running_start
-from solvent.session import run_folder
+from solvent.llm.frames import free_name, numbered_rows, running_start
 
 WEIGHTS = (3, 1, 2)
 MAX_SOURCES = 10_000
@@ -155,9 +154,7 @@ def mixed_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", so
     Other columns stay as they are. A document that both passes take has two rows. The documents are first written,
     with a number for each row, to a new folder under spark.checkpoint.dir. See mix_sources for the rest.
     """
-    row, table = free_name(docs, "row"), run_folder(docs.sparkSession, "mixture")
-    docs.withColumn(row, F.monotonically_increasing_id()).write.parquet(table)
-    rows = docs.sparkSession.read.parquet(table)
+    rows, row = numbered_rows(docs, "mixture")
     _, spans = mix_sources(rows, key, text, source, row=row)
     own, chosen = free_name(rows, "taken_row"), free_name(rows, "taken_spans")
     taken = spans.groupBy(F.col("row").alias(own), "pass").agg(F.sort_array(F.collect_list(F.struct("first", "words"))).alias(chosen)).drop("pass")

@@ -26,12 +26,14 @@ _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """The first n powers of an odd base modulo 2**64 (kept and grown between calls)."""
-    if len(_powers[base]) < n:
-        values = np.full(max(n, CHUNK_BYTES + 1), base, np.uint64)
-        values[0] = 1
-        _powers[base] = np.multiply.accumulate(values)
-    return _powers[base][:n]
+    """The first n powers of an odd base modulo 2**64; those that a chunk needs are kept between calls."""
+    if len(_powers[base]) >= n:
+        return _powers[base][:n]
+    values = np.full(max(n, CHUNK_BYTES + 1), base, np.uint64)
+    values[0] = 1
+    values = np.multiply.accumulate(values)
+    _powers[base] = values if len(values) == CHUNK_BYTES + 1 else _powers[base]
+    return values[:n]
 
 
 def mix(h: np.ndarray) -> np.ndarray:

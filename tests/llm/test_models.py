@@ -5,11 +5,12 @@ from __future__ import annotations
 import re
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from solvent.llm.language_id import codewords, language_detector
 from solvent.llm.quality_classifier import quality_scorer
-from solvent.llm.quality_rules import judge_quality, posteriors
+from solvent.llm.quality_rules import estimate, judge_quality, posteriors
 from solvent.llm.toxicity import toxicity_scorer
 from tests.llm.rows import WORD, document_rows, some_texts
 
@@ -53,6 +54,32 @@ def test_rules_outvote_one_that_errs():
     assert good[0] > 0.9 and good[3**6 + 3**5 + 3**4] < 0.5
 
 
+def test_a_rule_that_errs_on_few_texts_rejects_none_alone():
+    errs, junk = 3**6, 3**5 + 3**4 + 3**3
+    good = posteriors({0: 9000, errs: 300, junk: 700})
+    assert good[0] > 0.9 and good[errs] > 0.9 and good[junk] < 0.1
+
+
+def test_estimation_as_in_plain_python():
+    patterns, weight = [(0, 0, 0), (1, 0, 2), (1, 1, 0), (0, 1, 1), (2, 2, 2)], [80, 9, 5, 7, 3]
+    good = first = [0.9, 0.2, 0.1, 0.1, 0.7]
+    usual = [[0.8 + sum(w for p, w in zip(patterns, weight) if p[r] == 0), 0.2 + sum(w for p, w in zip(patterns, weight) if p[r] == 1)] for r in range(3)]
+    for _ in range(20):
+        each = []
+        for belongs in (good, [1 - g for g in good]):
+            own = [w * b for w, b in zip(weight, belongs)]
+            table = []
+            for r in range(3):
+                votes = [sum(o for o, p in zip(own, patterns) if p[r] == v) + usual[r][v] / sum(usual[r]) for v in (0, 1)]
+                table.append([v / sum(votes) for v in votes] + [1])
+            each.append([(sum(own) + 1) / (sum(weight) + 2) * table[0][p[0]] * table[1][p[1]] * table[2][p[2]] for p in patterns])
+        good = [g / (g + b) for g, b in zip(*each)]
+    _, share, chance = estimate(np.array(patterns), np.array(weight, float), np.array(first), rounds=20)
+    found = [share[0] * chance[0][0][p[0]] * chance[0][1][p[1]] * chance[0][2][p[2]] for p in patterns]
+    other = [share[1] * chance[1][0][p[0]] * chance[1][1][p[1]] * chance[1][2][p[2]] for p in patterns]
+    np.testing.assert_allclose([f / (f + o) for f, o in zip(found, other)], good)
+
+
 def test_classifiers_on_made_up_classes(spark):
     # Invented texts: every third is "rude" by a made-up word, or shouted and full of symbols.
     prose = [t for t in some_texts(5) if t and len(t.split()) > 60][:30] * 4

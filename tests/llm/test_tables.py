@@ -140,3 +140,18 @@ def test_pipeline(spark, tmp_path):
     result = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert result and all(r.exact and r.n_tokens == len(r.token_ids) for r in result)
     assert pa.array([r.doc_id for r in result]).null_count == 0
+
+
+def test_pipeline_tells_rows_apart_that_share_an_id(spark):
+    texts = some_texts(9)[:3]
+    rows = [(3, texts[0]), (7, texts[0]), (7, texts[1]), (None, texts[1]), (None, texts[2]), (8, None), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_copy(spark, docs, "").collect()
+    assert sorted(r.text or "" for r in kept) == sorted(["", "", *texts])
+
+
+def test_pipeline_on_odd_tables(spark, tmp_path):
+    docs = document_rows(spark, some_texts()[:30]).withColumn("quality", F.lit("own")).withColumn("label", F.lit(1))
+    assert {r.quality for r in corpus_pipeline.keep_good(spark, docs, "").collect()} == {"own"}
+    docs.where("false").write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
