@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from solvent.llm.frames import free_name, numbered_rows
 from solvent.llm.near_duplicates import near_duplicates
 from solvent.llm.piece_tokens import piece_ids, piece_text, read_model
 from solvent.llm.quality_rules import judge_quality
@@ -22,28 +23,34 @@ def _recounted(docs: DataFrame) -> DataFrame:
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the weighed quality rules keep."""
-    return judge_quality(docs).where("quality.kept").select(*docs.columns)
+    """Documents that the weighed quality rules keep. Null, empty and short texts go; an empty table stays empty."""
+    verdict = free_name(docs, "quality")
+    return judge_quality(docs, into=verdict).where(F.col(verdict)["kept"]).select(*docs.columns)
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of near duplicates; documents without an id all stay."""
-    copies = near_duplicates(docs).where("NOT kept AND doc_id IS NOT NULL").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near duplicates.
+
+    Documents are told apart by row: those with a null id, or one that others share, are judged like all others, by
+    their text alone. Of rows that are equal in everything one stays; null and wordless texts have no copies and all stay.
+    """
+    rows, row = numbered_rows(docs, "copies")
+    copies = near_duplicates(rows, key=row).where("NOT kept").select(row)
+    return rows.join(copies, row, "left_anti").select(*docs.columns)
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the passages that an earlier one has."""
+    """Documents without the passages that an earlier one has; all rows stay, null texts as they are."""
     return _recounted(remove_repeated_passages(docs).select(*docs.columns))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents, or parts of them, that the mixture of sources takes; up to two rows each."""
+    """Documents, or parts of them, that the mixture of sources takes; up to two rows each, and none without words."""
     return _recounted(mixed_documents(docs))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of each text, and whether they decode to it again."""
+    """Token ids of each text, and whether they decode to it again; a null text counts as empty."""
     model = read_model()
     coded = docs.withColumn("token_ids", piece_ids(F.col("text"), model))
     same = piece_text(F.col("token_ids"), model) == F.coalesce("text", F.lit(""))
