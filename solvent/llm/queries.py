@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from solvent.llm.byte_tokens import decode_ids, encode_texts, read_ranks
 from solvent.llm.language_id import language_detector
 from solvent.llm.near_duplicates import near_duplicates
 from solvent.llm.piece_tokens import piece_ids, piece_text, read_model
@@ -16,6 +17,7 @@ from solvent.llm.shards import assign_shards
 from solvent.llm.source_mix import mix_sources
 from solvent.llm.top_products import top_products
 from solvent.llm.toxicity import toxicity_scorer
+from solvent.llm.whitening import whiten
 
 
 def _documents(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
@@ -95,3 +97,20 @@ def encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
     coded = _documents(spark, folder).select("doc_id", piece_ids(F.col("text"), model).alias("ids"))
     digest = F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256)
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest.alias("ids_sha256"), F.sha2(piece_text(F.col("ids"), model), 256).alias("decoded_sha256"))
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector on the principal components of all distinct ones, one row for each component."""
+    white = whiten(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    each = white.select("vec_id", "n", "deviation", "explained", "identity_error", F.posexplode("whitened").alias("place", "whitened"))
+    return each.select(
+        "vec_id", (F.col("place") + 1).alias("component"), "n", F.col("deviation").cast("long"), "whitened", F.get("explained", F.col("place")).alias("explained"), "identity_error"
+    )
+
+
+def byte_encoded_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Number and digest of each document's byte-level token ids, and a digest of the bytes they decode to."""
+    ranks = read_ranks()
+    coded = encode_texts(_documents(spark, folder), ranks, into="ids")
+    digest = F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256)
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest.alias("ids_sha256"), F.sha2(decode_ids(F.col("ids"), ranks), 256).alias("decoded_sha256"))

@@ -112,3 +112,15 @@ def starts_of_windows(counts: np.ndarray, length: int) -> np.ndarray:
     """Whether a window of `length` words that starts at each word stays within its row."""
     left = np.repeat(np.cumsum(counts), counts) - np.arange(int(counts.sum()))
     return left >= length
+
+
+def without_words(data: np.ndarray, offsets: np.ndarray, gone: np.ndarray) -> pa.Array:
+    """The texts of a chunk without the chosen words; each goes with the white space behind it."""
+    starts, _, counts = spans(~IS_SPACE[data], offsets)
+    until = np.minimum(np.append(starts[1:], len(data))[: len(starts)], np.repeat(offsets[1:], counts))
+    edge = np.zeros(len(data) + 1, np.int8)
+    np.add.at(edge, starts[gone], 1)
+    np.add.at(edge, until[gone], -1)
+    keep = np.cumsum(edge[:-1], dtype=np.int8) == 0
+    ends = np.concatenate(([0], np.cumsum(keep)))[offsets]
+    return pa.LargeStringArray.from_buffers(len(offsets) - 1, pa.py_buffer(ends.astype(np.int64)), pa.py_buffer(data[keep]))
