@@ -28,7 +28,9 @@ from solvent.llm.near_duplicates import _ragged
 # The split pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SEEN_AHEAD = 3  # characters behind a pre-token's start that decide whether one starts there
-KEPT_PIECES, IDS_AT_ONCE = 200_000, 1_000_000
+KEPT_PIECES, IDS_AT_ONCE = 500_000, 1_000_000
+SHORT = 64  # bytes of pre-tokens whose pairs are kept in a plain list
+NO_PAIR = 1 << 62
 
 _CHUNK = "struct<ids: array<int>, heads: array<int>, head_ids: array<int>, tails: array<int>, tail_ids: array<int>>"
 
@@ -51,11 +53,24 @@ class Vocabulary(dict):
         if len(self) > KEPT_PIECES:
             self.clear()
         raw = piece.encode()
-        self[piece] = found = (self.ranks[raw],) if raw in self.ranks else self.merge(raw)
+        self[piece] = found = (self.ranks[raw],) if raw in self.ranks else self.merge(raw) if len(raw) <= SHORT else self.merge_long(raw)
         return found
 
     def merge(self, raw: bytes) -> tuple[int, ...]:
         """Join neighbouring parts, those with the lowest rank first and the left ones of equals, until no pair is a token."""
+        rank, cuts = self.ranks.get, list(range(len(raw) + 1))
+        pairs = [rank(raw[i : i + 2], NO_PAIR) for i in range(len(raw) - 1)]  # what each part and the next make together
+        while pairs and (least := min(pairs)) < NO_PAIR:
+            i = pairs.index(least)
+            del cuts[i + 1], pairs[i]
+            if i < len(pairs):
+                pairs[i] = rank(raw[cuts[i] : cuts[i + 2]], NO_PAIR)
+            if i:
+                pairs[i - 1] = rank(raw[cuts[i - 1] : cuts[i + 1]], NO_PAIR)
+        return tuple([self.ranks[raw[a:b]] for a, b in zip(cuts, cuts[1:])])
+
+    def merge_long(self, raw: bytes) -> tuple[int, ...]:
+        """The same with a queue of pairs."""
         n, ranks = len(raw), self.ranks
         end, before = list(range(1, n + 1)), list(range(-1, n))  # of the part that starts at each byte; end 0: it is no start
         queue = [(ranks[raw[i : i + 2]], i, i + 2) for i in range(n - 1) if raw[i : i + 2] in ranks]

@@ -49,8 +49,8 @@ def common_prefixes(text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     Ranks of all runs of 1, 2, 4, 8 ... numbers come from those of half the length, until no two are equal.
     """
-    ranks, size = [text], 1
-    while len(text) and len(np.unique(ranks[-1])) < len(text):
+    ranks, size = [np.unique(text, return_inverse=True)[1]], 1
+    while len(text) and ranks[-1].max() + 1 < len(text):
         key = ranks[-1].astype(np.int64) * (len(text) + 1)
         key[: len(text) - size] += ranks[-1][size:] + 1
         ranks.append(np.unique(key, return_inverse=True)[1])
