@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 from array import array
 from functools import lru_cache
 from itertools import accumulate, chain
@@ -27,6 +28,8 @@ from solvent.llm.near_duplicates import _ragged
 
 # The split pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# The same for texts of ASCII characters only, where splitting by it is twice as fast.
+ASCII_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
 SEEN_AHEAD = 3  # characters behind a pre-token's start that decide whether one starts there
 KEPT_PIECES, IDS_AT_ONCE = 500_000, 1_000_000
 SHORT = 64  # bytes of pre-tokens whose pairs are kept in a plain list
@@ -41,7 +44,10 @@ class Vocabulary(dict):
     def __init__(self, ranks: bytes) -> None:
         super().__init__()
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-        self.split = regex.compile(PATTERN).findall
+        self.split_any, self.split_ascii = regex.compile(PATTERN).findall, re.compile(ASCII_PATTERN, re.ASCII).findall
+        self.single = [self.ranks[bytes([b])] for b in range(256)]
+        halves = ((rank, self.ranks.get(token[:i]), self.ranks.get(token[i:])) for token, rank in self.ranks.items() for i in range(1, len(token)))
+        self.pairs = {a << 32 | b: rank for rank, a, b in halves if a is not None and b is not None}
         tokens = [b""] * (1 + max(self.ranks.values()))
         for token, rank in self.ranks.items():
             tokens[rank] = token
@@ -49,6 +55,9 @@ class Vocabulary(dict):
         self.length = np.array([len(t) for t in tokens])
         self.start = np.cumsum(self.length) - self.length
 
+    def split(self, text: str) -> list[str]:
+        return self.split_ascii(text) if text.isascii() else self.split_any(text)
+
     def __missing__(self, piece: str) -> tuple[int, ...]:
         if len(self) > KEPT_PIECES:
             self.clear()
@@ -58,16 +67,17 @@ class Vocabulary(dict):
 
     def merge(self, raw: bytes) -> tuple[int, ...]:
         """Join neighbouring parts, those with the lowest rank first and the left ones of equals, until no pair is a token."""
-        rank, cuts = self.ranks.get, list(range(len(raw) + 1))
-        pairs = [rank(raw[i : i + 2], NO_PAIR) for i in range(len(raw) - 1)]  # what each part and the next make together
+        joined, ids = self.pairs.get, [self.single[b] for b in raw]
+        pairs = [joined(a << 32 | b, NO_PAIR) for a, b in zip(ids, ids[1:])]  # what each part and the next make together
         while pairs and (least := min(pairs)) < NO_PAIR:
             i = pairs.index(least)
-            del cuts[i + 1], pairs[i]
+            ids[i] = least
+            del ids[i + 1], pairs[i]
             if i < len(pairs):
-                pairs[i] = rank(raw[cuts[i] : cuts[i + 2]], NO_PAIR)
+                pairs[i] = joined(least << 32 | ids[i + 1], NO_PAIR)
             if i:
-                pairs[i - 1] = rank(raw[cuts[i - 1] : cuts[i + 1]], NO_PAIR)
-        return tuple([self.ranks[raw[a:b]] for a, b in zip(cuts, cuts[1:])])
+                pairs[i - 1] = joined(ids[i - 1] << 32 | least, NO_PAIR)
+        return tuple(ids)
 
     def merge_long(self, raw: bytes) -> tuple[int, ...]:
         """The same with a queue of pairs."""

@@ -29,6 +29,7 @@ def test_ids_equal_the_library(spark, library, size, overlap):
     texts = ["".join(draw.choice(PARTS) for _ in range(draw.randint(0, 60))) for _ in range(300)] + [t for t in some_texts() if not t or len(t) < 5000]
     if size > 100:
         texts += [t for t in some_texts() if t and len(t) >= 5000]
+    texts += ["".join(chr(draw.choice([*range(128), 32, 32, 10, 39, 115])) for _ in range(draw.randint(0, 80))) for _ in range(300)]
     ranks = byte_tokens.read_ranks()
     docs = document_rows(spark, texts).withColumn("row", F.lit("own")).withColumn("ids", F.lit(1))
     coded = byte_tokens.encode_texts(docs, ranks, size=size, overlap=overlap)
