@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvent.functions import codes as K
-from solvent.operators import classify, development, exposure, quality, reserves, treaty, valuation
+from solvent.operators import classify, development, exposure, outliers, quality, reinsurer_groups as groups, reserves, treaty, triangle, valuation
 from solvent.operators.rows import drop_copies
-from solvent.plans import closing_run, exposure_jobs, quality_job, reserve_job, strict_closing, treaty_jobs, upsert, valuation_job
+from solvent.plans import closing_run, exposure_jobs, policy_counts as policies, quality_job, reserve_job, strict_closing, treaty_jobs, upsert, valuation_job
+from solvent.plans.writing import closing_months, ensure_checkpoint_dir
 from solvent.session import run_folder
 from solvent.sources.tables import InputTables, table_path
-from solvent.streaming import exposure_stream
+from solvent.streaming import exposure_stream, month_totals
 
 
 def _tables(spark: SparkSession, data_dir: str) -> InputTables:
@@ -208,8 +209,23 @@ def development_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     return development.invalid_segments(years)
 
 
+def development_completion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims triangles completed from their own paid history, with each accident year's reserve."""
+    return triangle.development_completion(_tables(spark, data_dir)["claim_development"])
+
+
+def reserve_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Projected reserve of each segment and its standard error."""
+    return triangle.reserve_errors(_tables(spark, data_dir)["claim_development"])
+
+
 # ------------------------------------------------------------------ valuation
 
+def discount_interpolated(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spot rate and discount factor of every month in each rate scenario, interpolated across gaps."""
+    return valuation.interpolated_curve(_tables(spark, data_dir)["spot_curve"])
+
+
 def _pattern_rows(t: InputTables, line_kind: str) -> DataFrame:
     return development.pattern_rows(_line_patterns(t, line_kind))
 
@@ -326,6 +342,21 @@ def ceded_default_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return exposure.ceded_default_loss(rows, default_adjustment_table(spark, data_dir))
 
 
+def reinsurer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ceded premium and reserves by closing and reinsurer group, alias chains followed to their end."""
+    ensure_checkpoint_dir(spark)
+    t = _tables(spark, data_dir)
+    return groups.group_concentration(t["unearned_premium"], t["claim_reserve"], t["reinsurer_alias"])
+
+
+def premium_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """General and motor premium rows whose earned premium is over 100 times their line's median, or under a hundredth."""
+    t, columns = _tables(spark, data_dir), ["RCV_SEQ", "CLS_YM", "POLICY_NO", "BOZ_CD", "ELP_PRM_AMT"]
+    general = _premium_rows(classify.line_of_business(t["unearned_premium"], t["product_info"]), columns)
+    motor = _premium_rows(classify.line_of_business_motor(t["motor_premium"], t["motor_line_info"]), columns)
+    return outliers.premium_outliers(general.withColumn("LINE_KIND", F.lit(K.GENERAL)).union(motor.withColumn("LINE_KIND", F.lit(K.MOTOR))))
+
+
 # ------------------------------------------------------------------ treaties
 
 def _general_lines(t: InputTables) -> DataFrame:
@@ -464,6 +495,20 @@ def exposure_stream_classify(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def policy_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct policies by any subset of closing month and reporting codes, from stored sketches of each month."""
+    t = _tables(spark, data_dir)
+    return policies.policy_count_job(classified_frame(t), run_folder(spark, "policy_counts"), closing_months(t["unearned_premium"]))
+
+
+def stream_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows, repeats and amounts of each closing month, totalled by streams over all three fact tables."""
+    run = run_folder(spark, "stream_month_totals")
+    for query in month_totals.total_months(spark, data_dir, run):
+        query.awaitTermination()
+    return month_totals.month_totals(spark, run)
+
+
 def treaty_risk_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine unmapped general treaty lines; publish shock and retained risk per line."""
     return treaty_jobs.treaty_risk_job(spark, data_dir, run_folder(spark, "treaty_risk_job"))

@@ -608,6 +608,60 @@ FROM ({DEGENERATE_PATTERNS_SQL}) g
 UNION ALL SELECT 'curve_gaps', CURVE, KEY_1 || '|' || KEY_2 FROM ({CURVE_GAPS_SQL}) c"""
 
 # Reports and the reference SQL that states each one's rows.
+_LINKS = ", ".join(
+    f"sum(CASE WHEN A >= {d} AND BASE_{d} + BASE_{d + 1} IS NOT NULL THEN BASE_{d + 1} END)"
+    f" / nullif(sum(CASE WHEN A >= {d} AND BASE_{d} + BASE_{d + 1} IS NOT NULL THEN BASE_{d} END), 0) AS F{d}"
+    for d in range(1, 7)
+)
+_PROJECTED = ", ".join(f"CASE WHEN N > {d} THEN CASE WHEN A >= {d} THEN BASE_{d + 1} ELSE C{d} * F{d} END END AS C{d + 1}" for d in range(1, 7))
+DEVELOPMENT_COMPLETION_SQL = f"""WITH {DEVELOPMENT_CTE},
+links AS (SELECT CLS_YM, LINE_KIND, SEG_CD, {_LINKS} FROM v GROUP BY CLS_YM, LINE_KIND, SEG_CD),
+done AS (SELECT v.CLS_YM, v.LINE_KIND, v.SEG_CD, AY, N, A, BASE_1 AS C1, {_PROJECTED}
+         FROM v JOIN links ON v.CLS_YM = links.CLS_YM AND v.LINE_KIND = links.LINE_KIND AND v.SEG_CD = links.SEG_CD)
+SELECT CLS_YM, LINE_KIND, SEG_CD, AY, {", ".join(f"C{d} AS BASE_{d}" for d in range(1, 8))},
+  [C1, C2, C3, C4, C5, C6, C7][N] - [C1, C2, C3, C4, C5, C6, C7][A + 1] AS RESERVE_AMT FROM done"""
+
+DISCOUNT_INTERPOLATED_SQL = f"""WITH listed AS (SELECT KICS_SCEN_NO AS S, MAT_TERM AS M, {_agreed('SPOT_RATE')} AS R
+  FROM spot_curve WHERE MAT_TERM BETWEEN 1 AND 1200 GROUP BY ALL),
+present AS (SELECT * FROM listed WHERE R IS NOT NULL),
+grid AS (SELECT S, unnest(generate_series(1, 1200)) AS M FROM (SELECT DISTINCT S FROM listed)),
+placed AS (SELECT g.S, g.M, b.M AS BM, b.R AS BR, e.M AS EM, e.R AS ER FROM grid g
+  ASOF LEFT JOIN present b ON g.S = b.S AND g.M >= b.M ASOF LEFT JOIN present e ON g.S = e.S AND g.M <= e.M),
+rates AS (SELECT S, M, CASE WHEN BM = EM OR EM IS NULL THEN BR WHEN BM IS NULL THEN ER
+  ELSE BR + (ER - BR) * (M - BM) / (EM - BM) END AS R, BM IS DISTINCT FROM M AS GAP FROM placed)
+SELECT S AS KICS_SCEN_NO, CAST(M AS INTEGER) AS MAT_TERM, R AS SPOT_RATE, GAP AS INTERPOLATED, 1 / (1 + R) ** (M / 12e0) AS DISC_FAC FROM rates"""
+
+REINSURER_GROUPS_SQL = """WITH RECURSIVE hop AS (SELECT DISTINCT T02_RN_RINSC_CD AS C, RINSC_CD AS NXT FROM reinsurer_alias
+  WHERE T02_RN_RINSC_CD <> RINSC_CD),
+path AS (SELECT C, NXT, 1 AS K FROM hop UNION ALL SELECT p.C, h.NXT, K + 1 FROM path p JOIN hop h ON p.NXT = h.C
+  WHERE K < 2 * (SELECT count(*) FROM hop)),
+far AS (SELECT C, max(K) AS LAST FROM path GROUP BY C),
+ends AS (SELECT p.C, CASE WHEN LAST = 2 * (SELECT count(*) FROM hop) THEN min(NXT) FILTER (K > LAST / 2) ELSE max(NXT) FILTER (K = LAST) END AS G,
+  LAST = 2 * (SELECT count(*) FROM hop) AS CYC FROM path p JOIN far ON p.C = far.C GROUP BY p.C, LAST),
+ceded AS (SELECT CLS_YM, T02_RN_RINSC_CD AS C, UPRM_AMT AS U, 0e0 AS R FROM (SELECT DISTINCT * FROM unearned_premium) WHERE T02_RN_RINSC_CD IS NOT NULL
+  UNION ALL SELECT CLS_YM, T02_RN_RINSC_CD, 0e0, RSV_AMT FROM (SELECT DISTINCT * FROM claim_reserve) WHERE RRNR_DVCD = '03'),
+sums AS (SELECT CLS_YM, coalesce(G, ceded.C, '#') AS GROUP_CD, bool_or(coalesce(CYC, false)) AS IN_CYCLE, count(DISTINCT ceded.C) AS CODE_COUNT,
+  sum(U) AS U, sum(R) AS R FROM ceded LEFT JOIN ends ON ceded.C = ends.C GROUP BY ALL)
+SELECT CLS_YM, GROUP_CD, IN_CYCLE, CODE_COUNT, U AS CEDED_UPRM_AMT, R AS CEDED_RSV_AMT, (U + R) / nullif(sum(U + R) OVER (PARTITION BY CLS_YM), 0) AS SHARE FROM sums"""
+
+PREMIUM_OUTLIERS_SQL = f"""WITH {CLASSIFIED_CTE}, {MOTOR_CTE},
+rows_ AS (SELECT '일반' AS LINE_KIND, RCV_SEQ, CLS_YM, POLICY_NO, BOZ_CD, ELP_PRM_AMT FROM classified
+  UNION ALL SELECT '자동차', RCV_SEQ, CLS_YM, POLICY_NO, BOZ_CD, ELP_PRM_AMT FROM motor),
+mid AS (SELECT LINE_KIND, BOZ_CD, median(ELP_PRM_AMT) AS MEDIAN_AMT FROM rows_ GROUP BY ALL)
+SELECT r.*, MEDIAN_AMT, ELP_PRM_AMT / MEDIAN_AMT AS RATIO FROM rows_ r JOIN mid ON r.LINE_KIND = mid.LINE_KIND AND r.BOZ_CD = mid.BOZ_CD
+WHERE MEDIAN_AMT > 0 AND (ELP_PRM_AMT > 100 * MEDIAN_AMT OR ELP_PRM_AMT < MEDIAN_AMT / 100)"""
+
+# Exact; the report estimates POLICY_COUNT.
+POLICY_COUNTS_SQL = f"""WITH {CLASSIFIED_CTE}
+SELECT CLS_YM, RRNR_DVCD, CNTR_CATG_CD, BOZ_CD, CAST(count(DISTINCT POLICY_NO) AS DOUBLE) AS POLICY_COUNT
+FROM classified GROUP BY CUBE (CLS_YM, RRNR_DVCD, CNTR_CATG_CD, BOZ_CD)"""
+
+STREAM_MONTH_TOTALS_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS TABLE_NAME, CLS_YM, count(*) AS ROW_COUNT, sum(N - 1)::BIGINT AS REPEAT_COUNT, sum(AMT) AS TOTAL_AMT
+FROM (SELECT {key}, CLS_YM, count(*) AS N, any_value({amount}) AS AMT FROM {table} GROUP BY {key}, CLS_YM) GROUP BY CLS_YM"""
+    for table, key, amount in (("unearned_premium", "RCV_SEQ", "UPRM_AMT"), ("motor_premium", "RCV_SEQ", "UPRM_AMT"), ("claim_reserve", "RSV_SEQ", "RSV_AMT"))
+)
+
 REFERENCE_SQL: dict[str, str] = {
     "business_type": BUSINESS_TYPE_SQL,
     "domestic_foreign": DOMESTIC_FOREIGN_SQL,
@@ -667,4 +721,9 @@ REFERENCE_SQL: dict[str, str] = {
     "default_adjustment_motor": DEFAULT_ADJUSTMENT_MOTOR_SQL,
     "default_adjustment_table": DEFAULT_ADJUSTMENT_TABLE_SQL,
     "default_adjustment_table_motor": DEFAULT_ADJUSTMENT_TABLE_MOTOR_SQL,
+    "development_completion": DEVELOPMENT_COMPLETION_SQL,
+    "discount_interpolated": DISCOUNT_INTERPOLATED_SQL,
+    "reinsurer_groups": REINSURER_GROUPS_SQL,
+    "premium_outliers": PREMIUM_OUTLIERS_SQL,
+    "stream_month_totals": STREAM_MONTH_TOTALS_SQL,
 }

@@ -9,14 +9,14 @@ from __future__ import annotations
 import pytest
 
 from solvent import queries
-from solvent.reference_sql import REFERENCE_SQL
+from solvent.reference_sql import POLICY_COUNTS_SQL, REFERENCE_SQL
 from tests.compare import assert_same_rows
 
 # Reports that write tables or run many batches: compared on one table set only.
 SLOW = {
     "classify_exposure_job", "classify_motor_exposure_job", "classified_exposure_upsert",
     "exposure_stream_classify", "valuation_factor_job", "treaty_scenarios", "treaty_scenarios_motor",
-    "treaty_risk_job", "treaty_risk_motor_job", "quality_report",
+    "stream_month_totals", "treaty_risk_job", "treaty_risk_motor_job", "quality_report",
 }
 
 
@@ -30,3 +30,8 @@ def test_matches_reference_on_odd_tables(spark, data_root, name):
 def test_matches_reference_on_smallest_scale(spark, data_root, name):
     data_dir = f"{data_root}/sf0.001"
     assert_same_rows(getattr(queries, name)(spark, data_dir), data_dir, REFERENCE_SQL[name])
+
+
+def test_policy_counts_are_close_to_exact_ones(spark, data_root):
+    data_dir = f"{data_root}/odd"
+    assert_same_rows(queries.policy_counts(spark, data_dir), data_dir, POLICY_COUNTS_SQL, rel=0.05, abs_=0.4)
