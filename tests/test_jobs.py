@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import shutil
 
 import pytest
 from pyspark.sql import Window
@@ -173,6 +174,30 @@ def test_upsert_survives_a_stop_and_a_repeated_batch(spark, odd):
     assert _rows(upsert.compact_classified(spark, target, f"{target}_compacted"), ["RCV_SEQ"]) == expected
 
 
+def test_upsert_takes_late_files_whatever_their_stamps(spark, odd, tmp_path):
+    for table in ("country_group", "product_info", "reinsurer_alias", "reinsurer_grade"):
+        shutil.copy(f"{odd}/{table}.parquet", tmp_path)
+    premium, arriving = InputTables(spark, odd)["unearned_premium"], f"{tmp_path}/unearned_premium.parquet"
+    middle = premium.agg(F.percentile_approx("LOAD_TS", 0.5)).first()[0]
+    # Half the rows with the newest stamp, then the other half of the same load, then older rows.
+    stamped = premium.where(F.col("LOAD_TS") > F.lit(middle)).withColumn("LOAD_TS", F.lit(dt.datetime(2025, 3, 1)))
+    target = f"{run_folder(spark, 'test_late_files')}/classified_exposure"
+    for files in (stamped.where("RCV_SEQ % 2 = 0"), stamped.where("RCV_SEQ % 2 = 1"), premium.where(F.col("LOAD_TS") <= F.lit(middle))):
+        files.write.mode("append").parquet(arriving)
+        result = upsert.upsert_classified_exposure(spark, str(tmp_path), target, batch_span=dt.timedelta(days=500))
+        assert _rows(result, ["RCV_SEQ"]) == _rows(queries.classified_exposure(spark, str(tmp_path)), ["RCV_SEQ"])
+    assert _rows(result, ["RCV_SEQ"]) == _rows(queries.classified_exposure(spark, odd), ["RCV_SEQ"])
+
+
+def test_a_late_old_row_does_not_replace_a_newer_one(spark):
+    target = f"{run_folder(spark, 'test_late_row')}/classified_exposure"
+    row = dict.fromkeys(classify.CLASSIFIED_COLUMNS, "x") | {"RCV_SEQ": 1, "ELP_PRM_AMT": 1.0, "UPRM_AMT": 2.0}
+    for load, month, day in ((1, "202412", 9), (2, "202411", 3)):
+        made_up = spark.createDataFrame([tuple((row | {"CLS_YM": month}).values())], upsert.CLASSIFIED_SCHEMA)
+        upsert.add_load(made_up.withColumn("LOAD_TS", F.lit(dt.datetime(2025, 1, day))), target, load)
+    assert [r.CLS_YM for r in upsert.read_classified(spark, target).collect()] == ["202412"]
+
+
 def test_a_corrected_closing_month_leaves_one_row(spark):
     target = f"{run_folder(spark, 'test_correction')}/classified_exposure"
     row = dict.fromkeys(classify.CLASSIFIED_COLUMNS, "x") | {"RCV_SEQ": 1, "ELP_PRM_AMT": 1.0, "UPRM_AMT": 2.0}
