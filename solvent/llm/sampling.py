@@ -29,6 +29,7 @@ def balanced_texts(docs: DataFrame, labelled: DataFrame, per_class: int, key: st
     chosen = F.lit(False)
     for label, n in counts.items():
         chosen = chosen | ((F.col("label") == label) & (place < per_class / n))
-    sample = labelled.where(chosen).select(F.col(key).alias("_key"), "label")
-    rows = docs.join(F.broadcast(sample), F.col(key) == F.col("_key")).select(F.col(text).alias("text"), "label")
+    sample = labelled.where(chosen).select(F.col(key).alias("labelled_key"), "label")
+    texts = docs.select(F.col(key).alias("own_key"), F.col(text).alias("text"))
+    rows = texts.join(F.broadcast(sample), F.col("own_key") == F.col("labelled_key")).select("text", "label")
     return rows.sort(F.xxhash64("text"), "text").toArrow(), counts

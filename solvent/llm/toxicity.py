@@ -1,8 +1,8 @@
 """Toxicity scores from a small bidirectional gated recurrent network with attention pooling.
 
-A text is read as runs of letters. Each word enters as the sum of learned vectors for the whole word and
-for its first characters; only those that are clearly commoner under one label have vectors of their own. The network scores overlapping windows of words, so the cost is linear in
-the length of a text, and the windows' scores together give the text's. Everything is trained in numpy.
+A text is read as runs of letters. Each word enters as a learned vector of its own plus the mean of the vectors of its
+character trigrams, so a misspelt or unseen word resembles those it looks like. The network scores overlapping windows of words, so
+the cost is linear in the length of a text, and the windows' scores together give the text's. Everything is trained in numpy.
 """
 
 from __future__ import annotations
@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from solvent.llm import text_arrays as ta
+from solvent.llm.near_duplicates import _ragged
 from solvent.llm.sampling import balanced_texts
 
-BUCKETS = 1 << 16
-CLEAR = 5.0  # standard errors by which a word's or beginning's share of texts must differ between the labels
-PREFIXES = (4, 6, 7)  # bytes
+WORDS, GRAMS = 1 << 16, 1 << 14  # numbers that words and trigrams are hashed to
+SEEN = 3  # texts in which a word or trigram must occur to have a vector
+HIDE = 0.5  # share of words whose own vector is hidden while learning, so that their trigrams must do
+LEAST_STEPS = 250  # small samples are gone through more often
 WIDTH, HIDDEN = 8, 8
 WINDOW, STRIDE = 64, 48
 
@@ -28,11 +30,39 @@ _IS_LETTER = np.zeros(256, bool)
 _IS_LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
 
 
-def _word_features(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of the input table for every word, and the number of words of each text."""
+@dataclass
+class Words:
+    """Different words: the hashed word and its hashed trigrams, one word after another."""
+
+    features: np.ndarray
+    starts: np.ndarray
+
+    def part(self, chosen: np.ndarray) -> Words:
+        size = np.diff(np.append(self.starts, len(self.features)))[chosen]
+        return Words(self.features[_ragged(self.starts[chosen], size)], np.cumsum(size) - size)
+
+    def shares(self) -> np.ndarray:
+        """What each feature's vector counts: the word 1, its trigrams 1 together."""
+        size = np.diff(np.append(self.starts, len(self.features)))
+        out = np.repeat(1 / np.maximum(size - 1, 1), size).astype(np.float32)
+        out[self.starts] = 1
+        return out
+
+
+def read_words(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray, np.ndarray]:
+    """The different words of a chunk, which of them stands at each place, and the number of words of each text."""
     starts, ends, counts = ta.spans(_IS_LETTER[data], offsets)
-    ids = [ta.hash_spans(data, starts, np.minimum(starts + n, ends) if n else ends, True) % np.uint64(BUCKETS) for n in (0, *PREFIXES)]
-    return np.stack(ids, 1).astype(np.int32) + BUCKETS * np.arange(len(ids), dtype=np.int32), counts
+    hashes, first, which = np.unique(ta.hash_spans(data, starts, ends, True), return_index=True, return_inverse=True)
+    raw = data.tobytes()
+    every = " ".join(["", *(raw[a:b].decode().lower() for a, b in zip(starts[first].tolist(), ends[first].tolist())), ""])
+    c = np.frombuffer(every.encode("utf-32-le"), np.uint32)
+    gram = (c[:-2] * np.uint32(0x9E3779B1) + c[1:-1] * np.uint32(0x85EBCA77) + c[2:] * np.uint32(0xC2B2AE3D)) if len(c) > 2 else c[:0]
+    gram = WORDS + ((gram ^ (gram >> np.uint32(15))) * np.uint32(0x2C1B3C6D) >> np.uint32(18)).astype(np.int64)
+    inside = c[1:-1] != 0x20  # a trigram for each letter; the first and last have a space beside them
+    own = np.cumsum(~inside)[inside] if len(gram) else np.zeros(0, np.int64)
+    size = np.bincount(own, minlength=len(hashes))
+    begin = np.cumsum(size) - size
+    return Words(np.insert(gram[inside], begin, (hashes % np.uint64(WORDS)).astype(np.int64)), begin + np.arange(len(hashes))), which, counts
 
 
 def _windows(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,17 +91,20 @@ class Network:
             p |= {f"in_{way}": draw.normal(0, 0.3, (WIDTH, 3 * HIDDEN)), f"state_{way}": draw.normal(0, 0.3, (HIDDEN, 3 * HIDDEN)), f"bias_{way}": np.zeros(3 * HIDDEN)}
         return Network({k: v.astype(np.float32) for k, v in p.items()})
 
-    def run(self, ids: np.ndarray, lengths: np.ndarray, keep: bool = False) -> tuple[np.ndarray, dict]:
-        """Margin of each window; ids: (WINDOW, windows, features). keep: also what training needs."""
-        p, steps, n = self.p, ids.shape[0], ids.shape[1]
-        x = p["table"][ids[..., 0]]
-        for j in range(1, ids.shape[2]):
-            x += p["table"][ids[..., j]]
+    def vectors(self, words: Words) -> np.ndarray:
+        """The input vector of each word; row 0 of the table is the vector of all that is unknown, and zero."""
+        if not len(words.starts):
+            return np.zeros((1, WIDTH), np.float32)
+        return np.add.reduceat(self.p["table"][words.features] * words.shares()[:, None], words.starts)
+
+    def run(self, x: np.ndarray, lengths: np.ndarray, keep: bool = False) -> tuple[np.ndarray, dict]:
+        """Margin of each window; x: input vectors (WINDOW, windows, WIDTH). keep: also what training needs."""
+        p, steps, n = self.p, x.shape[0], x.shape[1]
         real = (np.arange(steps)[:, None] < lengths)[..., None]
-        states, notes = np.empty((steps, n, 2 * HIDDEN), np.float32), {"x": x, "real": real}
+        states, notes = np.empty((steps, n, 2 * HIDDEN), x.dtype), {"x": x, "real": real}
         for way, order, part in (("f", range(steps), slice(0, HIDDEN)), ("b", range(steps - 1, -1, -1), slice(HIDDEN, None))):
             gates = (x.reshape(-1, WIDTH) @ p[f"in_{way}"] + p[f"bias_{way}"]).reshape(steps, n, -1)
-            h, kept = np.zeros((n, HIDDEN), np.float32), []
+            h, kept = np.zeros((n, HIDDEN), x.dtype), []
             for t in order:
                 u = h @ p[f"state_{way}"]
                 both = 0.5 * np.tanh(0.5 * (gates[t, :, : 2 * HIDDEN] + u[:, : 2 * HIDDEN])) + 0.5
@@ -88,8 +121,13 @@ class Network:
         pooled = np.einsum("tn,tnh->nh", focus, states)
         return pooled @ p["out"] + p["base"], notes | {"states": states, "focus": focus, "pooled": pooled}
 
-    def slopes(self, ids: np.ndarray, notes: dict, error: np.ndarray) -> dict[str, np.ndarray]:
-        """Gradient of the loss for every parameter, from the error of each window's margin."""
+    def margins(self, vectors: np.ndarray, which: np.ndarray, first: np.ndarray, n: np.ndarray) -> np.ndarray:
+        """Margins of windows, given by their first word and number of words, a bounded number at once."""
+        blocks = [slice(i, i + 1024) for i in range(0, len(first), 1024)]
+        return np.concatenate([self.run(vectors[_window_ids(which, first[b], n[b])], n[b])[0] for b in blocks] or [np.zeros(0)])
+
+    def slopes(self, words: Words, ids: np.ndarray, notes: dict, error: np.ndarray) -> dict[str, np.ndarray]:
+        """Gradient of the loss for every parameter, from the error of each window's margin; ids: the word at each place."""
         p, states, focus = self.p, notes["states"], notes["focus"]
         g = {"base": error.sum(keepdims=True), "out": error @ notes["pooled"]}
         pooled = error[:, None] * p["out"]
@@ -100,7 +138,7 @@ class Network:
         x = np.zeros_like(notes["x"])
         for way, part in (("f", slice(0, HIDDEN)), ("b", slice(HIDDEN, None))):
             state, after = p[f"state_{way}"], np.zeros_like(states[0, :, :HIDDEN])
-            gates = np.zeros((*ids.shape[:2], 3 * HIDDEN), np.float32)
+            gates = np.zeros((*ids.shape, 3 * HIDDEN), states.dtype)
             g[f"state_{way}"] = np.zeros_like(state)
             for t, h, z, r, c, u in reversed(notes[way]):
                 total = back[t, :, part] + after
@@ -114,22 +152,25 @@ class Network:
             g[f"bias_{way}"] = flat.sum(0)
             g[f"in_{way}"] = notes["x"].reshape(-1, WIDTH).T @ flat
             x += (flat @ p[f"in_{way}"].T).reshape(x.shape)
-        g["table"] = np.zeros_like(p["table"])
         x *= notes["real"]
-        for j in range(ids.shape[2]):
-            for k in range(WIDTH):
-                g["table"][:, k] += np.bincount(ids[..., j].ravel(), x[..., k].ravel(), len(p["table"]))
+        share, owner = words.shares(), np.repeat(np.arange(len(words.starts)), np.diff(np.append(words.starts, len(words.features))))
+        table = np.zeros_like(p["table"])
+        for k in range(WIDTH):
+            by_word = np.bincount(ids.ravel(), x[..., k].ravel(), len(words.starts))
+            table[:, k] = np.bincount(words.features, by_word[owner] * share, len(table))
+        table[0] = 0
+        g["table"] = table
         return g
 
 
-def _window_ids(features: np.ndarray, first: np.ndarray, n: np.ndarray) -> np.ndarray:
-    at = first + np.minimum(np.arange(int(n.max(initial=1)))[:, None], n - 1)
-    return features[at]
+def _window_ids(which: np.ndarray, first: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The word at each place of some windows; places behind a window's end repeat its last word."""
+    return which[first + np.minimum(np.arange(int(n.max(initial=1)))[:, None], n - 1)]
 
 
 @dataclass
 class ToxicityModel:
-    rows: np.ndarray  # of the input table, for each hashed word or beginning
+    rows: np.ndarray  # of the input table, for each hashed word or trigram
     network: Network
     weights: np.ndarray  # of the highest margin, the mean score of the windows, and 1
 
@@ -137,10 +178,10 @@ class ToxicityModel:
         """Per text: its highest window margin and the mean window score; a text without words has (-10, 0)."""
         out = []
         for _, _, data, offsets in ta.chunks(texts, 1 << 19):
-            features, counts = _word_features(data, offsets)
-            features = self.rows[features]
+            words, which, counts = read_words(data, offsets)
+            vectors = self.network.vectors(Words(self.rows[words.features], words.starts))
             owner, first, n = _windows(counts)
-            margin = np.concatenate([self.network.run(_window_ids(features, first[i : i + 1024], n[i : i + 1024]), n[i : i + 1024])[0] for i in range(0, len(first), 1024)] or [np.zeros(0)])
+            margin = self.network.margins(vectors, which, first, n)
             own = np.tile([-10.0, 0.0], (len(counts), 1))
             some = np.flatnonzero(counts)
             if len(some):
@@ -154,38 +195,48 @@ class ToxicityModel:
         return _sigmoid(self.summaries(texts) @ self.weights[:2] + self.weights[2])
 
 
-def fit(texts: pa.Array, labels: np.ndarray, weights: np.ndarray, epochs: int = 6, rate: float = 0.01, batch: int = 256) -> ToxicityModel:
+def fit(texts: pa.Array, labels: np.ndarray, weights: np.ndarray, epochs: int = 4, rate: float = 0.01, decay: float = 1e-4, batch: int = 256) -> ToxicityModel:
     """Train the network on windows that carry their text's label, then weigh the windows' scores per text."""
     draw = np.random.default_rng(4)
-    features, counts = [np.zeros((0, 1 + len(PREFIXES)), np.int32)], [np.zeros(0, np.int64)]
-    for _, _, data, offsets in ta.chunks(texts):
-        f, c = _word_features(data, offsets)
-        features.append(f)
-        counts.append(c)
-    features, counts = np.concatenate(features), np.concatenate(counts)
-    size, every = BUCKETS * (1 + len(PREFIXES)), np.repeat(np.arange(len(counts)), counts)
-    held = np.unique(np.concatenate([every * size + features[:, j] for j in range(features.shape[1])]))
-    share = [np.bincount(held[labels[held // size] == y] % size, minlength=size) / max(1, (labels == y).sum()) for y in (0, 1)]
-    both = np.bincount(held % size, minlength=size) / max(1, len(labels))
-    error = np.sqrt(both * (1 - both) * sum(1 / max(1, (labels == y).sum()) for y in (0, 1))) + 1e-12
-    clear = np.abs(share[1] - share[0]) >= CLEAR * error + 1e-9
-    rows = np.where(clear, np.cumsum(clear), 0).astype(np.int32)
+    parts = [read_words(data, offsets) for _, _, data, offsets in ta.chunks(texts)] or [(Words(np.zeros(0, np.int64), np.zeros(0, np.int64)), np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    counts = np.concatenate([c for _, _, c in parts])
+    before = np.cumsum([0, *(len(w.starts) for w, _, _ in parts)])
+    which = np.concatenate([w + n for (_, w, _), n in zip(parts, before)])
+    sizes = np.cumsum([0, *(len(w.features) for w, _, _ in parts)])
+    words = Words(np.concatenate([w.features for w, _, _ in parts]), np.concatenate([w.starts + n for (w, _, _), n in zip(parts, sizes)]))
+    # In how many texts each feature occurs, from the different words of each text.
+    pairs = np.unique(np.repeat(np.arange(len(counts)), counts) * len(words.starts) + which)
+    own = words.part(pairs % max(len(words.starts), 1))
+    text = np.repeat(pairs // max(len(words.starts), 1), np.diff(np.append(own.starts, len(own.features))))
+    seen = np.bincount(np.unique(text * (WORDS + GRAMS) + own.features) % (WORDS + GRAMS), minlength=WORDS + GRAMS) >= SEEN
+    rows = np.where(seen, np.cumsum(seen), 0)
     model = ToxicityModel(rows, Network.new(int(rows.max()) + 1), np.array([1.0, 0.0, 0.0]))
-    features = rows[features]
+    model.network.p["table"][0] = 0
+    words = Words(rows[words.features], words.starts)
     owner, first, n = _windows(counts)
     moments = {k: [np.zeros_like(v), np.zeros_like(v)] for k, v in model.network.p.items()}
+    epochs = max(epochs, LEAST_STEPS // (len(owner) // batch + 1))
     step, total = 0, epochs * (len(owner) // batch + 1)
     apart = np.arange(len(labels)) % 4 == 3  # these texts only weigh the windows' scores
     learn = np.flatnonzero(~apart[owner])
-    for _ in range(epochs):
+    toxic = learn[labels[owner[learn]] == 1]
+    for epoch in range(epochs):
+        if epoch and len(toxic):  # most windows of a toxic text are harmless: from now on only its worst one counts
+            margin = model.network.margins(model.network.vectors(words), which, first[toxic], n[toxic])
+            worst = np.lexsort((-margin, owner[toxic]))
+            worst = toxic[worst[np.unique(owner[toxic][worst], return_index=True)[1]]]
+            learn = np.concatenate([np.flatnonzero(~apart[owner] & (labels[owner] != 1)), worst])
         order = draw.permutation(learn)
         for i in range(0, len(order), batch):
             chosen = order[i : i + batch]
-            ids = _window_ids(features, first[chosen], n[chosen])
-            margin, notes = model.network.run(ids, n[chosen], keep=True)
+            used, ids = np.unique(_window_ids(which, first[chosen], n[chosen]), return_inverse=True)
+            some = words.part(used)
+            some.features[some.starts[draw.random(len(used)) < HIDE]] = 0
+            margin, notes = model.network.run(model.network.vectors(some)[ids], n[chosen], keep=True)
             error = ((_sigmoid(margin) - labels[owner[chosen]]) / len(chosen)).astype(np.float32)
             step += 1
-            for k, slope in model.network.slopes(ids, notes, error).items():
+            for k, slope in model.network.slopes(some, ids, notes, error).items():
+                slope = slope + decay * model.network.p[k]
                 one, two = moments[k]
                 one += 0.1 * (slope - one)
                 two += 0.01 * (slope**2 - two)

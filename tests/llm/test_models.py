@@ -6,9 +6,12 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from solvent.llm.language_id import codewords, language_detector
+from solvent.llm import quality_classifier, toxicity
+from solvent.llm import text_arrays as ta
+from solvent.llm.language_id import LanguageCodes, codewords, language_detector
 from solvent.llm.quality_classifier import quality_scorer
 from solvent.llm.quality_rules import estimate, judge_quality, posteriors
 from solvent.llm.toxicity import toxicity_scorer
@@ -120,3 +123,83 @@ def test_without_labels(spark):
     assert [r[0] for r in docs.select(toxicity_scorer(docs, none)).collect()] == [0.5, 0.5]
     assert {r[0].language for r in docs.select(language_detector(docs, none.withColumn("label", F.lit("x")))).collect()} == {"und"}
     assert judge_quality(docs.where("false")).count() == 0
+
+
+def _made_up_words():
+    texts = ["one two one three", "", "four", "two four one five six six"]
+    parts = [toxicity.read_words(data, offsets) for _, _, data, offsets in ta.chunks(pa.array(texts))]
+    return parts[0]
+
+
+def test_words_have_their_trigrams():
+    words, which, counts = _made_up_words()
+    assert counts.tolist() == [4, 0, 1, 6] and len(words.starts) == 6
+    sizes = np.diff(np.append(words.starts, len(words.features)))
+    assert sorted(sizes.tolist()) == [4, 4, 4, 5, 5, 6]  # the word itself and a trigram for each letter
+    assert (words.features[words.starts] < toxicity.WORDS).all() and which[0] == which[2] != which[1]
+
+
+def test_slopes_equal_numerical_ones():
+    words, which, _ = _made_up_words()
+    numbers = np.unique(words.features, return_inverse=True)[1] + 1
+    words = toxicity.Words(numbers, words.starts)
+    network = toxicity.Network.new(int(numbers.max()) + 1)
+    draw = np.random.default_rng(1)
+    network.p = {k: v.astype(float) + draw.normal(0, 0.2, v.shape) for k, v in network.p.items()}
+    network.p["table"][0] = 0
+    lengths, labels = np.array([4, 6, 2]), np.array([1.0, 0.0, 1.0])
+    ids = toxicity._window_ids(which, np.array([0, 5, 3]), lengths)
+
+    def loss():
+        margin = network.run(network.vectors(words)[ids], lengths)[0]
+        return float((np.logaddexp(0, margin) - labels * margin).sum())
+
+    margin, notes = network.run(network.vectors(words)[ids], lengths, keep=True)
+    slopes = network.slopes(words, ids, notes, 1 / (1 + np.exp(-margin)) - labels)
+    for name, values in network.p.items():
+        for _ in range(12):
+            at = tuple(draw.integers(1 if name == "table" else 0, n) if n > 1 else 0 for n in values.shape)
+            old = values[at]
+            values[at] = old + 1e-5
+            above = loss()
+            values[at] = old - 1e-5
+            below, values[at] = loss(), old
+            np.testing.assert_allclose(slopes[name][at], (above - below) / 2e-5, atol=1e-6, err_msg=name)
+
+
+def test_misspelt_insults_are_found(spark):
+    # "blarghon" is a made-up insult.
+    prose = [" ".join(t.split()[:200]) for t in some_texts(5) if t and len(t.split()) > 60][:30] * 8
+    rude = [re.sub(r" ", " blarghon ", t, count=4) for t in prose]
+    misspelt = [re.sub(r" ", " blargghon ", t, count=4) for t in prose[:30]]
+    docs, n = document_rows(spark, prose + rude + misspelt), len(prose)
+    labels = docs.where(F.col("doc_id") < 2 * n).select("doc_id", (F.col("doc_id") >= n).cast("int").alias("label"))
+    score = {r.doc_id: r.s for r in docs.select("doc_id", toxicity_scorer(docs, labels).alias("s")).collect()}
+    assert sum(score[2 * n + i] >= 0.3 for i in range(30)) >= 25, [round(score[2 * n + i], 2) for i in range(30)]
+    assert sum(score[i] < 0.3 for i in range(30)) >= 28
+
+
+def test_pairs_of_features_as_by_hand():
+    data, offsets = next((d, o) for _, _, d, o in ta.chunks(pa.array(["some words AND words!", "", "x # 12"])))
+    index, value, starts = quality_classifier._features(data, offsets)
+    draw = np.random.default_rng(3)
+    model = quality_classifier.FactorisationMachine(0.3, draw.normal(size=quality_classifier.N_FEATURES), draw.normal(size=(quality_classifier.N_FEATURES, 4)))
+    for row, margin in enumerate(model.margins(index, value, starts)):
+        own = range(starts[row], [*starts, len(index)][row + 1])
+        pairs = sum(model.factors[index[i]] @ model.factors[index[j]] * value[i] * value[j] for i in own for j in own if i < j)
+        assert np.isclose(margin, 0.3 + sum(model.linear[index[i]] * value[i] for i in own) + pairs)
+
+
+def test_nearest_codeword_as_by_hand():
+    code, draw = codewords(5), np.random.default_rng(2)
+    trust, margins = draw.uniform(0.5, 2, code.shape[1]), draw.normal(0, 2, (40, code.shape[1]))
+    model = LanguageCodes(list("abcde"), code, np.zeros((1, 1)), np.zeros(1), trust)
+    for margin, best, lead in zip(margins, *(model.decode(margins)[i] for i in (0, 2))):
+        loss = [sum(t * np.log1p(np.exp(-m * c)) for t, m, c in zip(trust, margin, word)) for word in code]
+        assert best == int(np.argmin(loss)) and np.isclose(lead, sorted(loss)[1] - min(loss))
+
+
+def test_a_column_named_label_does_not_clash(spark):
+    docs = document_rows(spark, [t for t in some_texts(4) if t][:20]).withColumn("label", F.lit("own"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).cast("int").alias("label"))
+    assert docs.select(quality_scorer(docs, labels)).count() == 20
