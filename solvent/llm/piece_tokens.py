@@ -27,8 +27,8 @@ from solvent.llm.near_duplicates import _ragged
 SPACE = "▁"
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
 _WIDTHS = (0, 12, 24, 64)  # characters of the runs that are merged together; longer runs are merged one by one
-_KEPT_RUNS, _AT_ONCE = 300_000, 10_000  # distinct runs that are remembered, and that are merged together
-_IDS_AT_ONCE = 400_000
+_KEPT_RUNS, _AT_ONCE = 800_000, 10_000  # distinct runs that are remembered, and that are merged together
+_IDS_AT_ONCE, _BYTES_AT_ONCE = 200_000, 1 << 18
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
 
@@ -330,7 +330,7 @@ def piece_ids(text: Column, model: bytes) -> Column:
 
     @arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        parts = [_lists(*load(model).encode(data, offsets)[:2]) for _, _, data, offsets in ta.chunks(texts)]
+        parts = [_lists(*load(model).encode(data, offsets)[:2]) for _, _, data, offsets in ta.chunks(texts, _BYTES_AT_ONCE)]
         return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
 
     return encode(text.cast("string"))
@@ -342,7 +342,7 @@ def piece_spans(text: Column, model: bytes) -> Column:
     @arrow_udf("struct<ids: array<int>, starts: array<int>, ends: array<int>>")
     def encode(texts: pa.Array) -> pa.Array:
         parts = []
-        for _, _, data, offsets in ta.chunks(texts):
+        for _, _, data, offsets in ta.chunks(texts, _BYTES_AT_ONCE):
             ids, ends, first, last = load(model).encode(data, offsets)
             begin = np.repeat(offsets[:-1], np.diff(ends))
             parts.append(pa.StructArray.from_arrays([_lists(ids, ends), _lists(first - begin, ends), _lists(last - begin, ends)], ["ids", "starts", "ends"]))

@@ -8,6 +8,7 @@ bytes in UTF-8 that never occur inside another character, so bytes give the same
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,7 @@ CHUNK_BYTES = 1 << 20
 IS_SPACE = np.zeros(256, bool)
 IS_SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+_C = ctypes.CDLL(None)
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -25,6 +27,13 @@ _LOWER_CODES[ord("A") : ord("Z") + 1] = _BYTE_CODES[ord("a") : ord("z") + 1]
 _powers = {_BASE: np.ones(1, np.uint64), _INVERSE: np.ones(1, np.uint64)}
 
 
+def give_back_memory() -> None:
+    """Return freed memory to the system: workers outlive their tasks, and all of an executor's share its limit."""
+    pa.default_memory_pool().release_unused()
+    if hasattr(_C, "malloc_trim"):  # in the GNU library, which otherwise keeps it
+        _C.malloc_trim(0)
+
+
 def powers(base: int, n: int) -> np.ndarray:
     """The first n powers of an odd base modulo 2**64; those that a chunk needs are kept between calls."""
     if len(_powers[base]) >= n:
@@ -64,6 +73,7 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[in
         end = min(end, len(texts), row + 65536)
         yield row, end, data[offsets[row] : offsets[end]], offsets[row : end + 1] - offsets[row]
         row = end
+    give_back_memory()
 
 
 def spans(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
