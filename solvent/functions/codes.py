@@ -18,6 +18,7 @@ UNRATED_PROXY_GRADE = "B"
 # Line kinds of claim development and treaty positions: general lines and motor.
 GENERAL = "일반"
 MOTOR = "자동차"
+ALL_KINDS = "전체"
 
 # Business type from the business data code: 01 direct, 02 assumed (02 and 03 in).
 DIRECT = "01"

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from solvent.functions import codes as K
-from solvent.operators import classify, development, exposure, outliers, quality, reinsurer_groups as groups, reserves, treaty, triangle, valuation
+from solvent.operators import classify, development, exposure, outliers, portfolio, quality, reinsurer_groups as groups, reserves, treaty, triangle, valuation
 from solvent.operators.rows import drop_copies
-from solvent.plans import closing_run, exposure_jobs, policy_counts as policies, quality_job, reserve_job, strict_closing, treaty_jobs, upsert, valuation_job
+from solvent.plans import closing_run, exposure_jobs, policy_counts as policies, premium_job, quality_job, reserve_job, strict_closing, treaty_jobs, upsert, valuation_job
 from solvent.plans.writing import closing_months, ensure_checkpoint_dir
 from solvent.session import run_folder
 from solvent.sources.tables import InputTables, table_path
@@ -221,6 +221,11 @@ def reserve_error(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ valuation
 
+def reserve_movement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """New, settled, increased and decreased claims reserves from one quarter-end to the next."""
+    return reserves.reserve_movement(_tables(spark, data_dir)["claim_reserve"])
+
+
 def discount_interpolated(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spot rate and discount factor of every month in each rate scenario, interpolated across gaps."""
     return valuation.interpolated_curve(_tables(spark, data_dir)["spot_curve"])
@@ -424,6 +429,12 @@ def retained_risk_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return treaty.retained_rates(t["treaty_position"], t["commission_terms"])
 
 
+def portfolio_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tail risk of all treaties together, gross and after commissions, over joint loss-ratio scenarios."""
+    t = _tables(spark, data_dir)
+    return portfolio.portfolio_risk(_general_lines(t), _motor_lines(t))
+
+
 def treaty_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 1,000 loss-ratio scenarios of every general treaty line."""
     return treaty.scenarios(_general_lines(_tables(spark, data_dir)), treaty.linear_rate_of)
@@ -529,6 +540,11 @@ def reserve_valuation_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reserve_job.reserve_valuation_job(spark, data_dir, run_folder(spark, "reserve_valuation_job"))
 
 
+def premium_valuation_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish discounted gross, ceded and net unearned premium; quarantine rows that can't be valued."""
+    return premium_job.premium_valuation_job(spark, data_dir, run_folder(spark, "premium_valuation_job"))
+
+
 def strict_closing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish only closing months in which every premium row maps to its codes; one row of counts per month."""
     return strict_closing.strict_closing_job(spark, data_dir, run_folder(spark, "strict_closing_job"))

@@ -576,6 +576,14 @@ SELECT v.CLS_YM, v.LINE_KIND, v.SEG_CD, v.KICS_SCEN_NO, GROSS AS GROSS_RSV_AMT,
 FROM valued v LEFT JOIN fac f ON f.BASIS = 'RSV' AND f.CLS_YM = v.CLS_YM AND f.LINE_KIND = v.LINE_KIND AND f.SEG_CD = v.SEG_CD
      AND f.KICS_SCEN_NO = v.KICS_SCEN_NO"""
 
+RESERVE_MOVEMENT_SQL = """WITH p AS (SELECT strptime(CLS_YM || '01', '%Y%m%d') AS D, CLM_NO, LINE_KIND, SEG_CD, RRNR_DVCD, sum(RSV_AMT) AS AMT
+  FROM (SELECT DISTINCT * FROM claim_reserve) WHERE substr(CLS_YM, 5) IN ('03', '06', '09', '12') GROUP BY ALL),
+earlier AS (SELECT * REPLACE (D + INTERVAL 3 MONTH AS D) FROM p WHERE D + INTERVAL 3 MONTH IN (SELECT D FROM p)),
+both_ AS (SELECT D, LINE_KIND, SEG_CD, RRNR_DVCD, p.AMT AS N, e.AMT AS B FROM p FULL JOIN earlier e USING (D, CLM_NO, LINE_KIND, SEG_CD, RRNR_DVCD))
+SELECT strftime(D, '%Y%m') AS CLS_YM, LINE_KIND, SEG_CD, RRNR_DVCD, coalesce(sum(B), 0) AS OPEN_AMT, coalesce(sum(N) FILTER (B IS NULL), 0) AS NEW_AMT,
+  coalesce(sum(B) FILTER (N IS NULL), 0) AS SETTLED_AMT, coalesce(sum(N - B) FILTER (N > B), 0) AS INCREASE_AMT, coalesce(sum(B - N) FILTER (N < B), 0) AS DECREASE_AMT,
+  coalesce(sum(N), 0) AS CLOSE_AMT, count(*) FILTER (B IS NULL) AS NEW_COUNT, count(*) FILTER (N IS NULL) AS SETTLED_COUNT FROM both_ GROUP BY ALL"""
+
 STRICT_CLOSING_SQL = f"""WITH {CLASSIFIED_CTE}
 SELECT CLS_YM, count(*) AS ROW_COUNT, count(*) FILTER (RRNR_DVCD = '#') AS RRNR_UNMAPPED,
        count(*) FILTER (CNTR_CATG_CD = '#') AS CNTR_CATG_UNMAPPED, count(*) FILTER (PDGR_CD = '#') AS PDGR_UNMAPPED,
@@ -644,6 +652,26 @@ sums AS (SELECT CLS_YM, coalesce(G, ceded.C, '#') AS GROUP_CD, bool_or(coalesce(
   sum(U) AS U, sum(R) AS R FROM ceded LEFT JOIN ends ON ceded.C = ends.C GROUP BY ALL)
 SELECT CLS_YM, GROUP_CD, IN_CYCLE, CODE_COUNT, U AS CEDED_UPRM_AMT, R AS CEDED_RSV_AMT, (U + R) / nullif(sum(U + R) OVER (PARTITION BY CLS_YM), 0) AS SHARE FROM sums"""
 
+# The curve is bridged first, so that the factor SQL reads a rate for every month.
+_BRIDGED = "spot_curve AS (SELECT KICS_SCEN_NO, MAT_TERM, SPOT_RATE FROM bridged)"
+PREMIUM_VALUATION_SQL = f"""WITH bridged AS MATERIALIZED ({DISCOUNT_INTERPOLATED_SQL}),
+fac AS MATERIALIZED (WITH {_BRIDGED} SELECT *, '일반' AS LINE_KIND FROM ({DISCOUNT_FACTOR_SQL.replace('AS PDGR_CD', 'AS SEG_CD')})
+  UNION ALL SELECT *, '자동차' FROM ({DISCOUNT_FACTOR_MOTOR_SQL.replace('AS BOZ_CD', 'AS SEG_CD')})),
+adj AS MATERIALIZED (WITH {_BRIDGED} SELECT * FROM ({DEFAULT_ADJUSTMENT_SQL})),
+general AS (SELECT * FROM (WITH {CLASSIFIED_CTE} SELECT * FROM classified)), motor_rows AS (SELECT * FROM (WITH {MOTOR_CTE} SELECT * FROM motor)),
+rows_ AS (SELECT CLS_YM, '일반' AS LINE_KIND, PDGR_CD AS SEG_CD, T02_RN_RINSC_CD IS NOT NULL AS CEDED, CRD_GRD, UPRM_AMT AS U FROM general
+    WHERE PDGR_CD <> '#' AND (T02_RN_RINSC_CD IS NOT NULL OR RRNR_DVCD <> '#')
+  UNION ALL SELECT CLS_YM, '자동차', BOZ_CD, false, NULL, UPRM_AMT FROM motor_rows WHERE BOZ_CD <> '#'),
+seg AS (SELECT r.CLS_YM, r.LINE_KIND, r.SEG_CD, max(f.CLS_YM) AS FY FROM (SELECT DISTINCT CLS_YM, LINE_KIND, SEG_CD FROM rows_) r
+  LEFT JOIN fac f ON f.LINE_KIND = r.LINE_KIND AND f.SEG_CD = r.SEG_CD AND f.CLS_YM <= r.CLS_YM AND f.BASIS = 'PRM' AND NOT f.DEGENERATE GROUP BY ALL),
+sums AS (SELECT r.CLS_YM, r.LINE_KIND, r.SEG_CD, FY, s.KICS_SCEN_NO, coalesce(sum(U) FILTER (NOT CEDED), 0) AS G, coalesce(sum(U) FILTER (CEDED), 0) AS C,
+    CASE WHEN any_value(FY) IS NOT NULL AND count(*) FILTER (CEDED AND LOSS_ADJ_RATE IS NULL) = 0 THEN coalesce(sum(U * LOSS_ADJ_RATE) FILTER (CEDED), 0) END AS L
+  FROM rows_ r JOIN seg USING (CLS_YM, LINE_KIND, SEG_CD) CROSS JOIN (SELECT DISTINCT KICS_SCEN_NO FROM spot_curve) s
+  LEFT JOIN adj a ON CEDED AND a.CLS_YM = FY AND a.PDGR_CD = r.SEG_CD AND a.BASIS = 'PRM' AND a.KICS_SCEN_NO = s.KICS_SCEN_NO AND a.CRD_GRD = r.CRD_GRD GROUP BY ALL)
+SELECT s.CLS_YM, s.LINE_KIND, s.SEG_CD, s.KICS_SCEN_NO, FY AS FACTOR_YM, G AS GROSS_UPRM_AMT, C AS CEDED_UPRM_AMT, G * DISC_FAC AS GROSS_DISC_AMT,
+  C * DISC_FAC AS CEDED_DISC_AMT, L AS DEFAULT_LOSS_AMT, G * DISC_FAC - C * DISC_FAC + L AS NET_DISC_AMT
+FROM sums s LEFT JOIN fac f ON f.CLS_YM = FY AND f.LINE_KIND = s.LINE_KIND AND f.SEG_CD = s.SEG_CD AND f.BASIS = 'PRM' AND f.KICS_SCEN_NO = s.KICS_SCEN_NO"""
+
 PREMIUM_OUTLIERS_SQL = f"""WITH {CLASSIFIED_CTE}, {MOTOR_CTE},
 rows_ AS (SELECT '일반' AS LINE_KIND, RCV_SEQ, CLS_YM, POLICY_NO, BOZ_CD, ELP_PRM_AMT FROM classified
   UNION ALL SELECT '자동차', RCV_SEQ, CLS_YM, POLICY_NO, BOZ_CD, ELP_PRM_AMT FROM motor),
@@ -690,6 +718,8 @@ REFERENCE_SQL: dict[str, str] = {
     "retained_risk_rate": RETAINED_RISK_RATE_SQL,
     "reserve_discount_by_line": RESERVE_DISCOUNT_BY_LINE_SQL,
     "reserve_valuation_job": RESERVE_VALUATION_SQL,
+    "reserve_movement": RESERVE_MOVEMENT_SQL,
+    "premium_valuation_job": PREMIUM_VALUATION_SQL,
     "strict_closing_job": STRICT_CLOSING_SQL,
     "reinsurer_dimension": REINSURER_DIMENSION_SQL,
     "payment_pattern": PAYMENT_PATTERN_SQL,
