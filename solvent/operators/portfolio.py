@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from solvent.functions import codes as K
 from solvent.operators.treaty import LINE_KEY, TERM_COLUMNS, RateFn, banded_rate_of, linear_rate_of
 
-SCENARIOS = 10_007  # a prime, so that each line's steps through the scores reach all of them
-ROWS_PER_TASK = 4_000_000
+SCENARIOS = 5_003  # a prime, so that each line's steps through the scores reach all of them
+ROWS_PER_TASK = 1_000_000
 TOTALS = ["RN_ELP_PRM_TTY", "OGL_LOSS_TTY", "RN_LOSS_TTY"]
 
 

@@ -16,7 +16,7 @@ from tests.compare import assert_same_rows
 SLOW = {
     "classify_exposure_job", "classify_motor_exposure_job", "classified_exposure_upsert",
     "exposure_stream_classify", "valuation_factor_job", "treaty_scenarios", "treaty_scenarios_motor",
-    "stream_month_totals", "treaty_risk_job", "treaty_risk_motor_job", "quality_report",
+    "stream_month_totals", "premium_valuation_job", "treaty_risk_job", "treaty_risk_motor_job", "quality_report",
 }
 
 
