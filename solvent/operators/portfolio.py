@@ -8,51 +8,76 @@ every line meets its whole distribution and a rerun gives the same figures.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from solvent.functions import codes as K
-from solvent.operators.treaty import LINE_KEY, TERM_COLUMNS, RateFn, banded_rate_of, linear_rate_of
+from solvent.functions.commission import banded_rates, linear_rates
+from solvent.operators.treaty import LINE_KEY, TERM_COLUMNS
 
 SCENARIOS = 5_003  # a prime, so that each line's steps through the scores reach all of them
-ROWS_PER_TASK = 1_000_000
 TOTALS = ["RN_ELP_PRM_TTY", "OGL_LOSS_TTY", "RN_LOSS_TTY"]
 
+RatesFn = Callable[..., np.ndarray]  # commission rates at an array of loss ratios, given the treaty's terms
 
-def _scores(count: int) -> Column:
-    """Normal scores in the middle of `count` equally likely steps, as one constant array."""
-    unit = NormalDist()
-    return F.split(F.lit(",".join(repr(unit.inv_cdf((i + 0.5) / count)) for i in range(count))), ",").cast("array<double>")
 
+def _scores(count: int) -> np.ndarray:
+    """Normal scores in the middle of `count` equally likely steps."""
+    unit = NormalDist()
+    return np.array([unit.inv_cdf((i + 0.5) / count) for i in range(count)])
 
-def _scenario_totals(lines: DataFrame, terms: list[str], rate_of: RateFn, common: float, count: int) -> DataFrame:
-    """Gross loss and net outgo of all treaties of one kind, one row for each scenario.
 
-    Lines are gathered by treaty before they are multiplied by the scenarios, so that only the sums of each task are sent on.
-    """
+def _treaties(lines: DataFrame, terms: list[str], count: int) -> DataFrame:
+    """One row for each treaty: its totals and terms, and the lines whose loss ratio varies as an array LINES."""
     varies = F.coalesce((F.col("CV") > 0) & (F.col("LOSS_RATIO") > 0), F.lit(False))
     variance = F.log(1 + F.col("CV") * F.col("CV"))
-    treaty = ["RRNR_TTY_CD", *TOTALS, *terms]
-    tasks = max(int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions")), lines.count() * count // ROWS_PER_TASK + 1)
-    drawn = lines.select(
-        *treaty, varies.alias("VARIES"), F.sqrt(variance).alias("SIGMA"), (F.log("LOSS_RATIO") - variance / 2).alias("MU"),
-        F.col("OGL_ELP_PRM_1YR").alias("GP"), F.col("RN_ELP_PRM_1YR").alias("CP"), F.col("OGL_LOSS_1YR").alias("GL"), F.col("RN_LOSS_1YR").alias("CL"),
-        (F.pmod(F.xxhash64(F.lit("step"), *LINE_KEY), F.lit(count - 1)) + 1).alias("STEP"), F.pmod(F.xxhash64(F.lit("start"), *LINE_KEY), F.lit(count)).alias("START"),
-    ).repartition(tasks, "RRNR_TTY_CD")
-    score = lambda place: F.get(_scores(count), place.cast("int"))
-    rows = drawn.select("*", F.explode(F.sequence(F.lit(0), F.lit(count - 1))).alias("SCENARIO"))
-    own = score((F.col("SCENARIO") * F.col("STEP") + F.col("START")) % count)
-    z = common**0.5 * score(F.col("SCENARIO")) + (1 - common) ** 0.5 * own
-    rows = rows.withColumn("X", F.when(F.col("VARIES"), F.exp(F.col("MU") + F.col("SIGMA") * z)))
-    change = lambda premium, loss: F.coalesce(F.sum(F.col(premium) * F.col("X") - F.col(loss)), F.lit(0.0))
-    sums = rows.groupBy(*treaty, "SCENARIO").agg(change("GP", "GL").alias("GROSS"), change("CP", "CL").alias("CEDED"))
-    sums = sums.withColumns({"GROSS": F.col("OGL_LOSS_TTY") + F.col("GROSS"), "CEDED": F.col("RN_LOSS_TTY") + F.col("CEDED")})
-    sums = sums.withColumn("RATIO", F.try_divide("CEDED", "RN_ELP_PRM_TTY"))
-    commission = F.when(F.col("RATIO").isNotNull(), F.col("RN_ELP_PRM_TTY") * rate_of(F.col("RATIO")))
-    outgo = F.col("GROSS") - F.col("CEDED") - F.coalesce(commission, F.lit(0.0))
-    return sums.groupBy("SCENARIO").agg(F.sum("GROSS").alias("OGL"), F.sum(outgo).alias("RET"))
+    known = lambda value, other: F.when(F.col(other).isNotNull(), F.coalesce(value, F.lit(0.0))).otherwise(0.0)
+    line = F.struct(
+        (F.log("LOSS_RATIO") - variance / 2).alias("mu"), F.sqrt(variance).alias("sigma"),
+        known("OGL_ELP_PRM_1YR", "OGL_LOSS_1YR").alias("gp"), known("OGL_LOSS_1YR", "OGL_ELP_PRM_1YR").alias("gl"),
+        known("RN_ELP_PRM_1YR", "RN_LOSS_1YR").alias("cp"), known("RN_LOSS_1YR", "RN_ELP_PRM_1YR").alias("cl"),
+        (F.pmod(F.xxhash64(F.lit("step"), *LINE_KEY), F.lit(count - 1)) + 1).alias("step"),
+        F.pmod(F.xxhash64(F.lit("start"), *LINE_KEY), F.lit(count)).alias("start"),
+    )
+    # A line stands for `count` scenarios, far more work than its size suggests, so the number of tasks is fixed.
+    tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lines.repartition(tasks, "RRNR_TTY_CD").groupBy("RRNR_TTY_CD", *TOTALS, *terms).agg(F.collect_list(F.when(varies, line)).alias("LINES"))
+
+
+def _scenario_totals(lines: DataFrame, terms: list[str], rates: RatesFn, common: float, count: int) -> DataFrame:
+    """Gross loss (OGL) and net outgo (RET) of all treaties of one kind, one row for each scenario.
+
+    A task runs its treaties through all scenarios one after another and sends on only their sums.
+    """
+    scores = _scores(count)
+    together, alone = common**0.5 * scores, (1 - common) ** 0.5 * scores
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places, ogl, ret, found = np.arange(count), np.zeros(count), np.zeros(count), False
+        for treaty in (row for batch in batches for row in batch.to_pylist()):
+            premium, *losses = (treaty[c] for c in TOTALS)
+            gross, ceded = (np.full(count, loss) for loss in losses)
+            found = True
+            for a in treaty["LINES"]:
+                steps = places * a["step"] + a["start"]
+                own = alone[steps - steps // count * count]  # the remainder, several times faster than by %
+                x = np.exp(a["mu"] + a["sigma"] * (together + own))
+                gross += a["gp"] * x - a["gl"]
+                ceded += a["cp"] * x - a["cl"]
+            ogl += gross
+            ret += gross - ceded
+            if premium:
+                ret -= premium * np.nan_to_num(rates(ceded / premium, *(treaty[c] for c in terms)))
+        if found:
+            yield pa.RecordBatch.from_pydict({"SCENARIO": places, "OGL": ogl, "RET": ret})
+
+    by_task = _treaties(lines, terms, count).mapInArrow(sums, "SCENARIO long, OGL double, RET double")
+    return by_task.groupBy("SCENARIO").agg(F.sum("OGL").alias("OGL"), F.sum("RET").alias("RET"))
 
 
 def portfolio_risk(general: DataFrame, motor: DataFrame, common: float = 0.25, count: int = SCENARIOS) -> DataFrame:
@@ -63,8 +88,8 @@ def portfolio_risk(general: DataFrame, motor: DataFrame, common: float = 0.25, c
     without a positive CV and LOSS_RATIO keeps its expected losses; a treaty without ceded premium or commission rate
     pays no commission. The lines of a treaty agree on its totals and terms.
     """
-    kinds = [(K.GENERAL, general, TERM_COLUMNS, linear_rate_of), (K.MOTOR, motor, ["UY"], banded_rate_of)]
-    first, second = (_scenario_totals(lines, terms, rate, common, count).withColumn("LINE_KIND", F.lit(kind)) for kind, lines, terms, rate in kinds)
+    kinds = [(K.GENERAL, general, TERM_COLUMNS, linear_rates), (K.MOTOR, motor, ["UY"], banded_rates)]
+    first, second = (_scenario_totals(lines, terms, rates, common, count).withColumn("LINE_KIND", F.lit(kind)) for kind, lines, terms, rates in kinds)
     scopes = F.explode(F.array("LINE_KIND", F.lit(K.ALL_KINDS))).alias("LINE_KIND")
     totals = first.union(second).select(scopes, "SCENARIO", "OGL", "RET").groupBy("LINE_KIND", "SCENARIO").agg(F.sum("OGL").alias("OGL"), F.sum("RET").alias("RET"))
     measures, whole = ("OGL", "RET"), Window.partitionBy("LINE_KIND")  # `count` rows each

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from solvent.functions import commission
 from solvent.operators import portfolio, premium_reserves, reserves, treaty
 from solvent.plans.premium_job import premium_valuation_job
 from solvent.plans.writing import read_by_month
@@ -73,3 +75,24 @@ def test_joint_risk_is_close_to_a_plain_simulation(spark):
         gross, outgo = gross + g, outgo + g - c - 2 * cp * rate
     expected = [f(v) for v in (gross, outgo) for f in (np.mean, lambda v: np.quantile(v, 0.995), lambda v: np.maximum(v - v.mean(), 0).mean())]
     assert tuple(found["전체"])[1:] == pytest.approx(expected, rel=0.03)
+
+
+def test_array_rates_equal_column_rates(spark):
+    ratios = np.round(np.arange(-0.1, 1.6, 0.0125), 4)
+    rows = spark.createDataFrame([(float(x),) for x in ratios], "x double").coalesce(1)
+    for year in [*commission.MOTOR_COMMISSION_BANDS, "1999"]:
+        expected = [r[0] for r in rows.select(commission.banded_commission_rate(F.lit(year), F.col("x"))).collect()]
+        assert commission.banded_rates(ratios, year) == pytest.approx([np.nan if v is None else v for v in expected], nan_ok=True)
+    for terms in [(0.5, 0.7, 0.2, 0.35, 0.1), (0.5, 0.7, 0.2, None, None), (None, 0.7, 0.2, 0.35, 0.1), (0.5, None, 0.2, None, 0.1), (None,) * 5]:
+        columns = [F.lit(v).cast("double") for v in terms]
+        expected = [r[0] for r in rows.select(commission.linear_commission_rate(F.col("x"), *columns)).collect()]
+        assert commission.linear_rates(ratios, *terms) == pytest.approx([np.nan if v is None else v for v in expected], nan_ok=True)
+
+
+def test_joint_risk_makes_no_row_for_each_line_and_scenario(spark):
+    rows = [(f"t{i}", b, 1000.0, 400.0, 700.0, 280.0, 0.7, 0.3) for i in range(40) for b in ("B001", "B002")]
+    motor = treaty.treaty_lines(_lines(spark, "자동차", rows), "자동차")
+    general = treaty.with_linear_terms(treaty.treaty_lines(_lines(spark, "일반", []), "일반"), spark.createDataFrame([], SCHEMAS["commission_terms"]))
+    plan = portfolio.portfolio_risk(general, motor)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Generate explode") == 1  # of the kinds of business, after the sums
+    assert "sequence(" not in plan
