@@ -8,7 +8,7 @@ from statistics import median
 import pytest
 
 from solvent.operators import triangle
-from solvent.operators.outliers import exact_medians
+from solvent.operators.outliers import exact_medians, premium_outliers
 from solvent.operators.reinsurer_groups import alias_cycles, alias_ends
 from solvent.operators.valuation import interpolated_curve
 from solvent.plans.publication_diff import compare_runs, publish_run
@@ -76,6 +76,18 @@ def test_medians_are_exact(spark):
     assert {r.g: r.MEDIAN_AMT for r in exact_medians(rows, "g", "x").collect()} == {g: median(xs) for g, xs in values.items()}
 
 
+def test_outliers_are_found_without_sorting_rows_by_line(spark):
+    rows = [("a line", i, "202412", f"p{i}", "01" if i % 9 else "02", 10.0 + i % 5) for i in range(900)] + [("a line", 900, "202412", "far", "01", 5000.0)]
+    kind = "LINE_KIND string, RCV_SEQ long, CLS_YM string, POLICY_NO string, BOZ_CD string, ELP_PRM_AMT double"
+    found = premium_outliers(spark.createDataFrame(rows, kind))
+    assert [(r.RCV_SEQ, r.MEDIAN_AMT) for r in found.collect()] == [(900, 12.0)]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:  # the same where tables are too large for Spark to choose a broadcast by itself
+        assert "SortMergeJoin" not in premium_outliers(spark.createDataFrame(rows, kind))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_comparison_of_runs(spark, tmp_path):
     kind = "RCV_SEQ long, CLS_YM string, UPRM_AMT double"
     old = spark.createDataFrame([(1, "a", 1.0), (2, "a", None), (3, "a", 3.0), (4, None, 4.0)], kind)
