@@ -263,6 +263,18 @@ def test_scenario_grid_matches_risk(spark, terms):
     assert sum(max(g - mean, 0.0) for g in gross) / len(gross) == pytest.approx(54.997757, abs=5e-7)
 
 
+def test_scenarios_of_equal_distributions_follow_each_other(spark):
+    amounts = (2000.0, 800.0, 1400.0, 560.0, 1000.0, 400.0, 700.0, 280.0)
+    rows = [
+        (f"t{i}", "202412", "2020", "2020", "made-up treaty", K.MOTOR, b, *amounts, 0.5 + i / 100, 0.3, 0.2)
+        for b in ("B001", "B002", "B003") for i in range(40)
+    ]
+    lines = treaty.treaty_lines(spark.createDataFrame(rows, SCHEMAS["treaty_position"]), K.MOTOR)
+    ratios = [r[0] for r in treaty.scenarios(lines, treaty.banded_rate_of).where("SCEN_NO = 1").select("LOSS_RATIO_SCEN").collect()]
+    assert len(ratios) == 120
+    assert sum(a != b for a, b in zip(ratios, ratios[1:])) == 39
+
+
 def test_ceded_default_loss_sums_before_applying_rates(spark):
     from solvent.operators import exposure
 
