op10_piece_tokens: cut runs where no piece can go on, and merge them together

Symptom: encoding documents took 1,079 CPU seconds for each GB of input, 980 of them in Python.
Evidence: in a profile, nearly all time went into merging distinct runs. Each word with a full stop or line break behind it, and the word after the break, made a run of its own, and runs with a line break were merged one at a time in plain Python.
Fix: runs now also end between bytes that are neighbours in no piece, so words are merged once whatever signs surround them. All short runs of a batch are merged together over flat arrays, and characters without a piece are written as bytes there too. Half as many runs are remembered, since merging them again costs little.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1146 -> 470 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 95 -> 35 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 9287 -> 3456 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 209 -> 86 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 317 -> 214 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 25 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -1,9 +1,9 @@
 """Encode and decode texts with a SentencePiece BPE model, keeping track of where each piece came from.
 
 A text is normalised by always replacing the longest prefix that the model's compiled character map knows,
-and each normalised character remembers its source byte. No piece has a space inside or at its
-end, so the text falls into runs of spaces with what follows them, and each distinct run is merged only once.
-Merging works on all runs of a batch together: every round joins the best pair of each run.
+and each normalised character remembers its source byte. The text is cut into runs wherever no piece can reach
+across: in front of spaces, and between bytes that are neighbours in no piece, as those around a line break.
+Each distinct run is merged only once, and all short runs of a batch are merged together.
 """
 
 from __future__ import annotations
@@ -23,11 +23,12 @@ from pyspark.sql.functions import arrow_udf
 
 from solvent.llm import text_arrays as ta
 from solvent.llm.near_duplicates import _ragged
+from solvent.llm.pair_merging import NO_PAIR, PairTable
 
 SPACE = "▁"
 _NORMAL, _UNKNOWN, _CONTROL, _BYTE = 1, 2, 3, 6
-_WIDTHS = (0, 12, 24, 64)  # characters of the runs that are merged together; longer runs are merged one by one
-_KEPT_RUNS, _AT_ONCE = 800_000, 10_000  # distinct runs that are remembered, and that are merged together
+_SHORT = 64  # characters of the runs that are merged together; longer runs are merged one by one
+_KEPT_RUNS, _AT_ONCE = 400_000, 10_000  # distinct runs that are remembered, and that are merged together
 _IDS_AT_ONCE, _BYTES_AT_ONCE = 200_000, 1 << 18
 
 codecs.register_error("each_byte", lambda e: ("�" * (e.end - e.start), e.end))
@@ -98,6 +99,7 @@ class PieceModel:
         self.unknown = kinds.index(_UNKNOWN)
         ids = {p: i for i, (p, k) in enumerate(zip(self.pieces, kinds)) if k == _NORMAL}
         self.bytes = {int(p[3:5], 16): i for i, (p, k) in enumerate(zip(self.pieces, kinds)) if k == _BYTE}
+        self.of_byte = np.array([self.bytes.get(b, self.unknown) for b in range(256)], np.int32)
         # Characters that occur in pieces without being one get numbers behind the pieces.
         for c in sorted({c for p in ids for c in p} - set(ids)):
             ids[c] = len(self.pieces) + len(ids)
@@ -107,14 +109,18 @@ class PieceModel:
                 self.of_character[ord(p)] = i
         self.of_character[0x20] = self.of_character[ord(SPACE)]
         pairs = {ids[p[:cut]] << 32 | ids[p[cut:]]: i for p, i in ids.items() for cut in range(1, len(p)) if p[:cut] in ids and p[cut:] in ids}
-        self.pairs = np.array(sorted(pairs), np.int64)
-        self.joined = np.array([pairs[k] for k in self.pairs.tolist()], np.int32)
-        self.score = np.array(scores, np.float32)
+        order = np.unique(-np.array(scores, np.float32), return_inverse=True)[1]  # equal scores share a rank
+        self.pairs = PairTable(pairs, order)
+        self.neighbours = np.zeros((256, 256), bool)  # bytes that can follow one another within a piece
+        self.neighbours[:, 0x80:0xC0] = True  # inside a character
+        for p in ids:
+            for raw in (p.encode(), p.replace(SPACE, " ").encode()):
+                self.neighbours[[*raw[:-1]], [*raw[1:]]] = True
         text = [p.replace(SPACE, " ").encode() if k == _NORMAL else b"" if k == _CONTROL else b" \xe2\x81\x87 " if k == _UNKNOWN else bytes([int(p[3:5], 16)]) for p, k in zip(self.pieces, kinds)]
         self.text = np.frombuffer(b"".join(text), np.uint8)
         self.text_length = np.array([len(t) for t in text])
         self.text_start = np.cumsum(self.text_length) - self.text_length
-        self.pair_notes: dict[tuple[int, int], tuple[int, float]] = {}
+        self.pair_notes: dict[tuple[int, int], tuple[int, int]] = {}
         self._forget()
 
     def _forget(self) -> None:
@@ -152,45 +158,12 @@ class PieceModel:
             ends.append(len(out))
         return np.frombuffer(bytes(out), np.uint8), np.array(ends), np.array([*source, len(data)])
 
-    def _pair(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """What each pair joins to (-1: nothing) and how good that is."""
-        key = left.astype(np.int64) << 32 | np.maximum(right, 0)
-        at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-        joined = np.where((self.pairs[at] == key) & (left >= 0) & (right >= 0), self.joined[at], -1)
-        return joined, np.where(joined >= 0, self.score[joined], -np.inf)
-
-    def _merge_short(self, symbols: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Join pairs until none is left; rows of symbols, -2 behind the end. Also characters in each symbol."""
-        sizes = (np.arange(symbols.shape[1]) < lengths[:, None]).astype(np.int32)
-        done, done_sizes, rows = symbols.copy(), sizes.copy(), np.arange(len(symbols))
-        joined, score = self._pair(symbols[:, :-1], symbols[:, 1:])
-        columns = np.arange(symbols.shape[1])
-        while len(rows):
-            at = score.argmax(1)
-            live = score[np.arange(len(rows)), at] > -np.inf
-            done[rows[~live]], done_sizes[rows[~live]] = symbols[~live], sizes[~live]
-            rows, symbols, sizes, joined, score, at = (x[live] for x in (rows, symbols, sizes, joined, score, at))
-            if not len(rows):
-                break
-            i = np.arange(len(rows))
-            symbols[i, at] = joined[i, at]
-            sizes[i, at] += sizes[i, at + 1]
-            take = np.minimum(columns + (columns > at[:, None]), symbols.shape[1] - 1)
-            symbols, sizes = np.take_along_axis(symbols, take, 1), np.take_along_axis(sizes, take, 1)
-            symbols[:, -1], sizes[:, -1] = -2, 0
-            joined, score = np.take_along_axis(joined, take[:, :-1].clip(max=joined.shape[1] - 1), 1), np.take_along_axis(score, take[:, :-1].clip(max=joined.shape[1] - 1), 1)
-            joined[:, -1], score[:, -1] = -1, -np.inf
-            for near in (at - 1, at):
-                ok = (near >= 0) & (near < joined.shape[1])
-                joined[i[ok], near[ok]], score[i[ok], near[ok]] = self._pair(symbols[i[ok], near[ok]], symbols[i[ok], near[ok] + 1])
-        return done, done_sizes
-
     def _merge_long(self, symbols: list[int]) -> tuple[list[int], list[int]]:
-        """The same for one long run, with a queue of pairs."""
+        """Join pairs of one long run, with a queue of them, until none is left. Also characters in each symbol."""
         n = len(symbols)
         after, before, sizes, queue = [*range(1, n), -1], [*range(-1, n - 1)], [1] * n, []
-        joined, score = (x.tolist() for x in self._pair(np.array(symbols[:-1]), np.array(symbols[1:])))
-        queue = [(-s, i, a, b, j) for i, (s, j, a, b) in enumerate(zip(score, joined, symbols, symbols[1:])) if j >= 0]
+        joined, rank = (x.tolist() for x in self.pairs.look_up(np.array(symbols[:-1]), np.array(symbols[1:])))
+        queue = [(r, i, a, b, j) for i, (r, j, a, b) in enumerate(zip(rank, joined, symbols, symbols[1:])) if r < NO_PAIR]
         heapq.heapify(queue)
         known = self.pair_notes
         if len(known) > 100_000:
@@ -208,10 +181,10 @@ class PieceModel:
                 if left >= 0 and after[left] >= 0:
                     pair = symbols[left], symbols[after[left]]
                     if pair not in known:
-                        new, value = self._pair(np.array([pair[0]]), np.array([pair[1]]))
-                        known[pair] = int(new[0]), float(value[0])
+                        new, value = self.pairs.look_up(np.array([pair[0]]), np.array([pair[1]]))
+                        known[pair] = int(new[0]), int(value[0])
                     if known[pair][0] >= 0:
-                        heapq.heappush(queue, (-known[pair][1], left, *pair, known[pair][0]))
+                        heapq.heappush(queue, (known[pair][1], left, *pair, known[pair][0]))
         kept = [i for i in range(n) if sizes[i]]
         return [symbols[i] for i in kept], [sizes[i] for i in kept]
 
@@ -222,47 +195,30 @@ class PieceModel:
         characters = np.flatnonzero((raw & 0xC0) != 0x80)
         until = np.append(characters, len(raw))  # bytes before each character
         symbols = self.of_character[np.frombuffer(raw.tobytes().decode().encode("utf-32-le"), np.uint32)]
-        first = np.searchsorted(characters, np.cumsum(n) - n)
-        lengths = np.diff(np.append(first, len(characters)))
-        merged, sizes = np.full((len(n), _WIDTHS[-1]), -2, np.int32), np.zeros((len(n), _WIDTHS[-1]), np.int32)
-        for low, high in zip(_WIDTHS, _WIDTHS[1:]):
-            own, grid = np.flatnonzero((lengths > low) & (lengths <= high)), np.arange(high)
-            rows = np.where(grid < lengths[own, None], symbols[np.minimum(first[own, None] + grid, len(symbols) - 1)], np.int32(-2))
-            merged[own, :high], sizes[own, :high] = self._merge_short(rows, lengths[own])
-        plain = (lengths <= _WIDTHS[-1]) & ((merged == -2) | ((merged >= 0) & (merged < len(self.pieces)))).all(1)
-        used = (merged != -2) & plain[:, None]
-        count = used.sum(1)
-        last = first[:, None] + np.cumsum(sizes, 1)
-        ids, spans = merged[used], (until[last] - until[last - sizes])[used].astype(np.int32)
-        hard = np.flatnonzero(~plain)
-        if len(hard):
-            places, others = np.cumsum(count)[hard], []
-            for i in hard.tolist():
-                own = symbols[first[i] : first[i] + lengths[i]].tolist()
-                text = raw[until[first[i]] : until[first[i] + lengths[i]]].tobytes().decode()
-                others.append(self._spell(text, *(self._merge_long(own) if len(own) > 1 else (own, [1]))))
-                count[i] = len(others[-1][0])
-            places = np.repeat(places, count[hard])
-            ids = np.insert(ids, places, np.concatenate([x for x, _ in others]))
-            spans = np.insert(spans, places, np.concatenate([x for _, x in others]))
-        return ids, spans, count
-
-    def _spell(self, text: str, symbols: list[int], sizes: list[int]) -> tuple[np.ndarray, np.ndarray]:
-        """Count bytes instead of characters, and write characters without a piece as bytes."""
-        ids, spans, at = [], [], 0
-        for symbol, size in zip(symbols, sizes):
-            source = text[at : at + size].encode()
-            at += size
-            if 0 <= symbol < len(self.pieces):
-                ids.append(symbol)
-                spans.append(len(source))
-            elif self.bytes:
-                ids += [self.bytes[b] for b in source]
-                spans += [1] * len(source)
-            else:
-                ids.append(self.unknown)
-                spans.append(len(source))
-        return np.array(ids, np.int32), np.array(spans, np.int32)
+        first = np.searchsorted(characters, np.append(0, np.cumsum(n)))
+        lengths = np.diff(first)
+        short = np.flatnonzero(np.repeat(lengths <= _SHORT, lengths))
+        ids, places = self.pairs.merge(symbols[short], lengths[lengths <= _SHORT])
+        found = [(ids, short[places])]
+        for i in np.flatnonzero(lengths > _SHORT).tolist():
+            ids, sizes = map(np.array, self._merge_long(symbols[first[i] : first[i + 1]].tolist()))
+            found.append((ids, first[i] + np.cumsum(sizes) - sizes))
+        ids, places = (np.concatenate(x) for x in zip(*found))
+        order = np.argsort(places)
+        begin = until[places[order]]
+        ids, spans = self._spell(raw, ids[order], begin, np.diff(begin, append=len(raw)))
+        return ids, spans, np.diff(np.searchsorted(np.cumsum(spans) - spans, np.append(0, np.cumsum(n))))
+
+    def _spell(self, raw: np.ndarray, ids: np.ndarray, begin: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Write characters without a piece as bytes, or as the unknown piece if the model has none for bytes."""
+        strange = (ids < 0) | (ids >= len(self.pieces))
+        if not self.bytes:
+            return np.where(strange, self.unknown, ids).astype(np.int32), spans.astype(np.int32)
+        each = np.where(strange, spans, 1)
+        as_bytes = np.repeat(strange, each)
+        ids, sizes = np.repeat(ids, each), np.repeat(np.where(strange, 1, spans), each)
+        ids[as_bytes] = self.of_byte[raw[_ragged(begin[strange], spans[strange])]]
+        return ids.astype(np.int32), sizes.astype(np.int32)
 
     def encode(self, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """Ids of all rows of a chunk, where each row's ids start (and end), and each id's first and end source byte."""
@@ -278,7 +234,10 @@ class PieceModel:
             space[mark + i] = True
         first = np.zeros(len(data) + 1, bool)
         first[rows] = True
-        starts = np.flatnonzero(first[:-1] | (space & ~np.concatenate(([False], space[:-1]))[: len(space)]))
+        cut = first[:-1] | space
+        cut[1:] |= ~self.neighbours[data[:-1], data[1:]]
+        cut[1:] &= first[1:-1] | ~(space[:-1] & space[1:])  # neighbouring spaces stay together
+        starts = np.flatnonzero(cut)
         ends = np.append(starts[1:], len(data))[: len(starts)]
         keys, where, which = np.unique(ta.hash_spans(data, starts, ends), return_index=True, return_inverse=True)
         self._learn(keys, data, starts[where], ends[where])
