op13_byte_tokens: encode each text once, and merge new pre-tokens together

Symptom: encoding and decoding documents took 980 CPU seconds for each GB of input, 829 of them in Python.
Evidence: the plan called the encoder twice for each text, once for the ids and once inside the Python function that decoded them. In a profile, half of the first call went into merging distinct pre-tokens one at a time.
Fix: ids are decoded by Spark's own functions, so the encoder runs once. The new pre-tokens of a group of texts are merged together over flat arrays.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 948 -> 724 s, shuffle 0.32 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 53 -> 33 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9697 -> 5851 s, shuffle 3.24 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 194 -> 92 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 0.6 GB of input CPU 447 -> 298 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 32 -> 18 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -13,6 +13,7 @@ import heapq
 import os
 import re
 from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import accumulate, chain
 
@@ -24,16 +25,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from solvent.llm.frames import free_name
-from solvent.llm.near_duplicates import _ragged
+from solvent.llm.pair_merging import PairTable
 
 # The split pattern that belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The same for texts of ASCII characters only, where splitting by it is twice as fast.
 ASCII_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+"""
 SEEN_AHEAD = 3  # characters behind a pre-token's start that decide whether one starts there
-KEPT_PIECES, IDS_AT_ONCE = 500_000, 1_000_000
-SHORT = 64  # bytes of pre-tokens whose pairs are kept in a plain list
-NO_PAIR = 1 << 62
+KEPT_PIECES = 500_000
+SHORT = 64  # bytes of pre-tokens that are merged together; longer ones are merged one by one
+CHARACTERS_AT_ONCE = 1 << 19  # of the texts whose new pre-tokens are merged together
 
 _CHUNK = "struct<ids: array<int>, heads: array<int>, head_ids: array<int>, tails: array<int>, tail_ids: array<int>>"
 
@@ -45,42 +46,35 @@ class Vocabulary(dict):
         super().__init__()
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.split_any, self.split_ascii = regex.compile(PATTERN).findall, re.compile(ASCII_PATTERN, re.ASCII).findall
-        self.single = [self.ranks[bytes([b])] for b in range(256)]
+        self.single = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
         halves = ((rank, self.ranks.get(token[:i]), self.ranks.get(token[i:])) for token, rank in self.ranks.items() for i in range(1, len(token)))
-        self.pairs = {a << 32 | b: rank for rank, a, b in halves if a is not None and b is not None}
-        tokens = [b""] * (1 + max(self.ranks.values()))
+        pairs = {a << 32 | b: rank for rank, a, b in halves if a is not None and b is not None}
+        self.tokens = [b""] * (1 + max(self.ranks.values()))
+        self.pairs = PairTable(pairs, np.arange(len(self.tokens)))
+        self.numbers = np.arange(len(self.tokens)).astype(object)  # one Python number for each id, which all pre-tokens share
         for token, rank in self.ranks.items():
-            tokens[rank] = token
-        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
-        self.length = np.array([len(t) for t in tokens])
-        self.start = np.cumsum(self.length) - self.length
+            self.tokens[rank] = token
 
     def split(self, text: str) -> list[str]:
         return self.split_ascii(text) if text.isascii() else self.split_any(text)
 
     def __missing__(self, piece: str) -> tuple[int, ...]:
-        if len(self) > KEPT_PIECES:
-            self.clear()
         raw = piece.encode()
-        self[piece] = found = (self.ranks[raw],) if raw in self.ranks else self.merge(raw) if len(raw) <= SHORT else self.merge_long(raw)
+        self[piece] = found = (self.ranks[raw],) if raw in self.ranks else self.merge(raw)
         return found
 
+    def learn(self, pieces: set[str]) -> None:
+        """Work out all short pre-tokens that are new, together."""
+        if len(self) > KEPT_PIECES:
+            self.clear()
+        new = {piece: raw for piece in pieces if piece not in self and len(raw := piece.encode()) <= SHORT and raw not in self.ranks}
+        lengths = np.array([len(raw) for raw in new.values()], np.int64)
+        tokens, places = self.pairs.merge(self.single[np.frombuffer(b"".join(new.values()), np.uint8)], lengths)
+        ids, ends = self.numbers[tokens].tolist(), np.searchsorted(places, np.cumsum(lengths)).tolist()
+        self.update((piece, tuple(ids[start:end])) for piece, start, end in zip(new, [0, *ends], ends))
+
     def merge(self, raw: bytes) -> tuple[int, ...]:
         """Join neighbouring parts, those with the lowest rank first and the left ones of equals, until no pair is a token."""
-        joined, ids = self.pairs.get, [self.single[b] for b in raw]
-        pairs = [joined(a << 32 | b, NO_PAIR) for a, b in zip(ids, ids[1:])]  # what each part and the next make together
-        while pairs and (least := min(pairs)) < NO_PAIR:
-            i = pairs.index(least)
-            ids[i] = least
-            del ids[i + 1], pairs[i]
-            if i < len(pairs):
-                pairs[i] = joined(least << 32 | ids[i + 1], NO_PAIR)
-            if i:
-                pairs[i - 1] = joined(ids[i - 1] << 32 | least, NO_PAIR)
-        return tuple(ids)
-
-    def merge_long(self, raw: bytes) -> tuple[int, ...]:
-        """The same with a queue of pairs."""
         n, ranks = len(raw), self.ranks
         end, before = list(range(1, n + 1)), list(range(-1, n))  # of the part that starts at each byte; end 0: it is no start
         queue = [(ranks[raw[i : i + 2]], i, i + 2) for i in range(n - 1) if raw[i : i + 2] in ranks]
@@ -104,15 +98,13 @@ class Vocabulary(dict):
             i = end[i]
         return tuple(ids)
 
-    def encode(self, text: str) -> chain:
-        return chain.from_iterable(map(self.__getitem__, self.split(text)))
-
-    def decode(self, ids: np.ndarray, ends: np.ndarray) -> pa.Array:
-        """The bytes of rows of ids."""
-        length = self.length[ids]
-        data = self.bytes[_ragged(self.start[ids], length)]
-        until = np.concatenate(([0], np.cumsum(length)))[ends]
-        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(ends) - 1, [None, pa.py_buffer(until.astype(np.int64)), pa.py_buffer(data)]).cast(pa.binary())
+    def encode(self, texts: Iterable[str]) -> Iterator[chain]:
+        """The ids of each text."""
+        for group in _groups(texts):
+            split = list(map(self.split, group))
+            self.learn(set().union(*split))
+            for pieces in split:
+                yield chain.from_iterable(map(self.__getitem__, pieces))
 
 
 @lru_cache(1)
@@ -127,6 +119,18 @@ def read_ranks(path: str | None = None) -> bytes:
         return f.read()
 
 
+def _groups(texts: Iterable[str]) -> Iterator[list[str]]:
+    """The texts in lists of about CHARACTERS_AT_ONCE; a longer text ends its list."""
+    group, size = [], 0
+    for text in texts:
+        group.append(text)
+        size += len(text)
+        if size >= CHARACTERS_AT_ONCE:
+            yield group
+            group, size = [], 0
+    yield group
+
+
 def _lists(rows) -> pa.Array:
     """Rows of ids, each taken up before the next is made."""
     ids, ends = array("i"), array("i", [0])
@@ -172,6 +176,7 @@ def _encode_long(rows: DataFrame, ranks: bytes, size: int, overlap: int) -> Data
         known, parts = load(ranks), [[], [], [], [], []]
         for chunk, before, after in zip(chunks, shared.to_pylist(), following.to_pylist()):
             pieces = known.split(chunk.as_py())
+            known.learn(set(pieces))
             ids = list(map(known.__getitem__, pieces))
             starts = np.fromiter(accumulate(map(len, pieces), initial=0), np.int32)
             at = np.fromiter(accumulate(map(len, ids), initial=0), np.int32)
@@ -212,7 +217,7 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", into: str =
 
     @arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        return _lists(map(load(ranks).encode, (t.as_py() for t in texts)))
+        return _lists(load(ranks).encode(t.as_py() for t in texts))
 
     short = rows.where(F.length("text") <= size).select("others", encode("text").alias("ids"))
     coded = short.union(_encode_long(rows.where(F.length("text") > size), ranks, size, overlap))
@@ -220,17 +225,12 @@ def encode_texts(docs: DataFrame, ranks: bytes, text: str = "text", into: str =
 
 
 def decode_ids(ids: Column, ranks: bytes) -> Column:
-    """The bytes that ids stand for, one after another; they need not be valid text. Null and empty rows give none."""
-
-    @arrow_udf("binary")
-    def decode(rows: pa.Array) -> pa.Array:
-        rows = rows.fill_null(pa.scalar([], rows.type))
-        ends = np.concatenate(([0], np.cumsum(pa.compute.list_value_length(rows).to_numpy(zero_copy_only=False)))).astype(np.int64)
-        ids, parts, row = rows.flatten().to_numpy(zero_copy_only=False), [], 0
-        while row < len(rows):  # a bounded number of ids at once, or one row
-            end = max(row + 1, int(np.searchsorted(ends, ends[row] + IDS_AT_ONCE, "right")) - 1)
-            parts.append(load(ranks).decode(ids[ends[row] : ends[end]], ends[row : end + 1] - ends[row]))
-            row = end
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.binary())
-
-    return decode(ids)
+    """The bytes that ids stand for, one after another; they need not be valid text. Null and empty rows give none.
+
+    This is built from Spark's own functions: a Python function over the ids would have Spark encode every text twice, once
+    for the ids and once more inside that function's call. Tokens are looked up as Latin-1 text, a character for each byte.
+    """
+    between = "\u0100"  # no Latin-1 character
+    tokens = F.split(F.lit(between.join(t.decode("latin-1") for t in load(ranks).tokens)), between)
+    text = F.array_join(F.transform(ids, lambda i: F.get(tokens, i)), "")
+    return F.encode(F.coalesce(text, F.lit("")), "ISO-8859-1")

@@ -47,3 +47,29 @@ def test_without_rows(spark):
     assert byte_tokens.encode_texts(document_rows(spark, []), ranks).count() == 0
     only_text = document_rows(spark, ["ab", None]).select("text")
     assert sorted(len(r.token_ids) for r in byte_tokens.encode_texts(only_text, ranks).collect()) == [0, 1]
+
+
+def test_texts_are_encoded_once_for_ids_and_bytes(spark):
+    ranks = byte_tokens.read_ranks()
+    coded = byte_tokens.encode_texts(document_rows(spark, ["ab cd", None, ""]), ranks, into="ids").select("ids", byte_tokens.decode_ids(F.col("ids"), ranks).alias("back"))
+    plan = coded._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("encode(coalesce(text") == 1  # the call for short texts
+    assert sorted(bytes(r.back) for r in coded.collect()) == [b"", b"", b"ab cd"]
+
+
+def test_any_ids_are_decoded(spark):
+    ranks = byte_tokens.read_ranks()
+    known = byte_tokens.load(ranks)
+    broken = [known.ranks[bytes([b])] for b in (0xE2, 0x96, 0x41, 0x00, 0xFF)]  # made up: no valid text
+    rows = spark.createDataFrame([(broken,), ([],), (None,), (list(range(len(known.tokens))),)], "ids array<int>")
+    found = [bytes(r.b) for r in rows.select(byte_tokens.decode_ids(F.col("ids"), ranks).alias("b")).collect()]
+    assert found == [b"\xe2\x96A\x00\xff", b"", b"", b"".join(known.tokens)]
+
+
+def test_new_words_are_merged_together():
+    known = byte_tokens.load(byte_tokens.read_ranks())
+    known.clear()
+    words = {" unheardof", "zqxjk", "the", "é" * 10, "q" * 90}
+    known.learn(words)
+    assert set(known) == {" unheardof", "zqxjk", "é" * 10}  # tokens and long words are looked up on their own
+    assert {w: known[w] for w in set(known)} == {w: known.merge(w.encode()) for w in set(known)}
